@@ -137,7 +137,7 @@ def collect_game_stats(spark: SparkSession, stored: DataFrame, responses: DataFr
     rows = stats.stats_rows(responses, pending)
     rows = rows.join(read_runs(spark, store_dir, STATS_STORE, run).select("steam_appid"), "steam_appid", "left_anti")
     write_run(rows, store_dir, run)
-    new_ids = spark.read.parquet(os.path.join(store_dir, f"run={run}")).select("steam_appid")
+    new_ids = spark.read.schema(STATS_STORE).parquet(os.path.join(store_dir, f"run={run}")).select("steam_appid")
     write_run(pending.join(new_ids, "steam_appid", "left_semi").select("steam_appid", "name"), ledger_dir, run)
     return read_runs(spark, ledger_dir, STATS_LEDGER)
 

@@ -133,3 +133,19 @@ def export_clean_tables(tables: dict[str, DataFrame], folder: str) -> dict[str,
         write_csv_table(df, target)
         paths[name] = target
     return paths
+
+
+def read_grouped_document_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Documents of files that each hold one JSON object whose member values are lists of documents.
+
+    Each file is read whole (it is a single JSON value); its lists are
+    concatenated in member order and every document is parsed with ``schema``.
+    Columns: source, position, then the schema's fields.
+    """
+    from ludex.operators.documents import flatten_grouped_documents
+
+    files = spark.read.option("wholetext", "true").text(path).select("value", F.col("_metadata.file_path").alias("source"))
+    docs = flatten_grouped_documents(files)
+    return docs.select("source", "position", F.from_json("document", schema, JSON_OPTIONS).alias("_d")).select(
+        "source", "position", "_d.*"
+    )
