@@ -72,8 +72,11 @@ def stats_missing(worklist: DataFrame, stats: DataFrame) -> DataFrame:
     return worklist.join(stats.select("steam_appid"), "steam_appid", "left_anti")
 
 
-def owners_estimate(stats: DataFrame, bound: str = "mid") -> DataFrame:
-    """Owner-count range text to (owners_low, owners_high, owners_estimate).
+_RANGE = r"^([+-]?[0-9]+)\.\.([+-]?[0-9]+)$"
+
+
+def owners_columns(owners="owners", bound: str = "mid") -> dict:
+    """Column expressions (owners_low, owners_high, owners_estimate) for an owner-count text.
 
     Commas and spaces are removed; ``a..b`` gives a, b and the estimate a,
     (a + b) div 2 or b; a plain integer gives itself three times; anything
@@ -81,28 +84,42 @@ def owners_estimate(stats: DataFrame, bound: str = "mid") -> DataFrame:
     """
     if bound not in ("low", "mid", "high"):
         raise ValueError("bound must be low, mid or high")
-    text = F.regexp_replace(F.col("owners"), r"[,\s]", "")
-    range_re = r"^([+-]?[0-9]+)\.\.([+-]?[0-9]+)$"
-    is_range = text.rlike(range_re)
-    low = F.when(is_range, F.regexp_extract(text, range_re, 1).try_cast("bigint")).otherwise(text.try_cast("bigint"))
-    high = F.when(is_range, F.regexp_extract(text, range_re, 2).try_cast("bigint")).otherwise(text.try_cast("bigint"))
-    staged = stats.select("steam_appid", low.alias("owners_low"), high.alias("owners_high"))
-    staged = staged.withColumn(
-        "owners_low", F.when(F.col("owners_high").isNotNull(), F.col("owners_low"))
-    ).withColumn("owners_high", F.when(F.col("owners_low").isNotNull(), F.col("owners_high")))
-    estimate = {
-        "low": F.col("owners_low"),
-        "high": F.col("owners_high"),
-        "mid": F.expr("(owners_low + owners_high) div 2"),
-    }[bound]
-    return staged.select("steam_appid", "owners_low", "owners_high", estimate.cast("bigint").alias("owners_estimate"))
+    text = F.regexp_replace(F.col(owners) if isinstance(owners, str) else owners, r"[,\s]", "")
+    is_range = text.rlike(_RANGE)
+    low = F.when(is_range, F.regexp_extract(text, _RANGE, 1).try_cast("bigint")).otherwise(text.try_cast("bigint"))
+    high = F.when(is_range, F.regexp_extract(text, _RANGE, 2).try_cast("bigint")).otherwise(text.try_cast("bigint"))
+    both = low.isNotNull() & high.isNotNull()
+    low, high = F.when(both, low), F.when(both, high)
+    total = low + high
+    # floor division by two, exact for counts below 2**53
+    mid = (total - F.pmod(total, F.lit(2))) / F.lit(2)
+    estimate = {"low": low, "high": high, "mid": mid}[bound]
+    return {"owners_low": low, "owners_high": high, "owners_estimate": estimate.cast("bigint")}
+
+
+def owners_estimate(stats: DataFrame, bound: str = "mid") -> DataFrame:
+    """Owner-count range text to (steam_appid, owners_low, owners_high, owners_estimate)."""
+    cols = owners_columns("owners", bound)
+    return stats.select("steam_appid", *[c.alias(n) for n, c in cols.items()])
+
+
+def ratio_column():
+    """positive / (positive + negative) as a fraction; null when a count is null or both are 0."""
+    total = F.col("positive") + F.col("negative")
+    return F.when(total != 0, F.col("positive").cast("double") / total.cast("double"))
 
 
 def positive_ratio(stats: DataFrame) -> DataFrame:
     """(steam_appid, positive, negative, positive_ratio); null ratio without reviews."""
-    total = F.col("positive") + F.col("negative")
-    ratio = F.when(total != 0, F.col("positive").cast("double") / total.cast("double"))
-    return stats.select("steam_appid", "positive", "negative", ratio.alias("positive_ratio"))
+    return stats.select("steam_appid", "positive", "negative", ratio_column().alias("positive_ratio"))
+
+
+def stats_summary(stats: DataFrame, bound: str = "mid") -> DataFrame:
+    """(steam_appid, owners, positive, negative, positive_ratio) from one projection of the statistics."""
+    return stats.select(
+        "steam_appid", owners_columns("owners", bound)["owners_estimate"].alias("owners"),
+        "positive", "negative", ratio_column().alias("positive_ratio"),
+    )
 
 
 def merge_stats(documents: DataFrame, stats: DataFrame) -> DataFrame:

@@ -159,9 +159,7 @@ class Catalogue:
 
     @cached_property
     def stats_summary(self) -> DataFrame:
-        est = stats.owners_estimate(self.stats, "mid").select("steam_appid", F.col("owners_estimate").alias("owners"))
-        ratio = stats.positive_ratio(self.stats)
-        return ratio.join(est, "steam_appid").select("steam_appid", "owners", "positive", "negative", "positive_ratio")
+        return stats.stats_summary(self.stats, "mid")
 
     # ------------------------------------------------------------ cleaned report tables
 

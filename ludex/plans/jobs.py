@@ -14,6 +14,7 @@ import os
 import re
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,10 +98,15 @@ def collect_game_details(
     run = (max(done) + 1) if done else 0
     earlier = prior_ledger.select("appid", "name", "status").unionByName(read_runs(spark, ledger_dir, DETAIL_LEDGER, run))
     pending = details.pending_ids(apps, earlier)
-    classified = details.classify_responses(details.resolve_attempts(responses.join(pending.select("appid"), "appid", "left_semi")))
-    stored_before = read_runs(spark, store_dir, STORE_SCHEMA, run)
-    write_run(details.new_games(classified, pending, stored_before), store_dir, run)
-    write_run(details.ledger_rows(classified, pending), ledger_dir, run)
+    resolved = details.resolve_attempts(responses.join(pending.select("appid"), "appid", "left_semi"))
+    # parsed once for both writes; a lost block is recomputed from the landed responses
+    classified = details.classify_responses(resolved).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stored_before = read_runs(spark, store_dir, STORE_SCHEMA, run)
+        write_run(details.new_games(classified, pending, stored_before), store_dir, run)
+        write_run(details.ledger_rows(classified, pending), ledger_dir, run)
+    finally:
+        classified.unpersist()
     full_ledger = prior_ledger.select("appid", "name", "status").unionByName(read_runs(spark, ledger_dir, DETAIL_LEDGER))
     progress = details.ingest_progress(read_runs(spark, store_dir, STORE_SCHEMA), full_ledger, apps)
     replace_table(progress, os.path.join(state_dir, "progress"))

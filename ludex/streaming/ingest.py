@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,9 +66,13 @@ def detail_stream(
         decided = earlier_ledger.unionByName(read_runs(spark, ledger_dir, DETAIL_LEDGER, batch_id).select("appid"))
         pending = details.pending_ids(app_list, decided)
         responses = batch.join(pending.select("appid"), "appid", "left_semi")
-        classified = details.classify_responses(details.resolve_attempts(responses))
-        write_run(details.new_games(classified, pending, before), store_dir, batch_id)
-        write_run(details.ledger_rows(classified, pending), ledger_dir, batch_id)
+        # parsed once for both writes; a lost block is recomputed from the replayable batch
+        classified = details.classify_responses(details.resolve_attempts(responses)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_run(details.new_games(classified, pending, before), store_dir, batch_id)
+            write_run(details.ledger_rows(classified, pending), ledger_dir, batch_id)
+        finally:
+            classified.unpersist()
 
     source = (
         spark.readStream.schema(DETAIL_RESPONSES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
