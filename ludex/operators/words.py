@@ -45,15 +45,16 @@ def cloud_weights(texts: DataFrame, col: str, stopwords: Iterable[str] = (), max
     if stop:
         tokens = tokens.where(~F.col("term").isin(stop))
     counts = tokens.groupBy("term").agg(F.count(F.lit(1)).alias("count"))
-    singular = F.expr("substring(term, 1, length(term) - 1)")
-    candidates = counts.withColumn(
-        "_singular", F.when(F.col("term").endswith("s") & ~F.col("term").endswith("ss"), singular)
+    # A plural and its singular share one key; a key group holds at most those two terms.
+    plural = F.col("term").endswith("s") & ~F.col("term").endswith("ss")
+    keyed = counts.withColumn("_key", F.when(plural, F.expr("substring(term, 1, length(term) - 1)")).otherwise(F.col("term")))
+    groups = keyed.groupBy("_key").agg(
+        F.sum("count").cast("bigint").alias("count"),
+        F.max(F.col("term") == F.col("_key")).alias("_has_singular"),
+        F.max("term").alias("_term"),
     )
-    vocab = counts.select(F.col("term").alias("_singular"), F.lit(True).alias("_known"))
-    merged = candidates.join(vocab, "_singular", "left").select(
-        F.when(F.col("_known"), F.col("_singular")).otherwise(F.col("term")).alias("term"), "count"
-    )
-    totals = merged.groupBy("term").agg(F.sum("count").cast("bigint").alias("count"))
+    # with the singular present both terms count as it; otherwise the group is the plural alone
+    totals = groups.select(F.when(F.col("_has_singular"), F.col("_key")).otherwise(F.col("_term")).alias("term"), "count")
     top = ranked_top(totals, max_terms, [F.col("count").desc(), F.col("term").asc()])
     # the window runs over at most max_terms rows
     best = F.max("count").over(Window.partitionBy())

@@ -386,3 +386,38 @@ def top_uncommon(folder, k=15):
         per[lang].append((y, n))
     ranked = sorted(per.items(), key=lambda kv: (-len(kv[1]), min(y for y, _ in kv[1]), kv[0]))[:k]
     return [(i + 1, lang, len(v), min(y for y, _ in v), sum(n for _, n in v)) for i, (lang, v) in enumerate(ranked)]
+
+
+def cloud_weights(texts, stopwords=(), max_terms=200):
+    import regex
+
+    stop = {s.lower() for s in stopwords}
+    counts = Counter()
+    for text in texts:
+        if text is None:
+            continue
+        for tok in regex.findall(r"[\p{L}\p{Nd}_][\p{L}\p{Nd}_']+", text):
+            if tok.lower().endswith("'s"):
+                tok = tok[:-2]
+            if regex.fullmatch(r"\p{Nd}+", tok):
+                continue
+            tok = tok.lower()
+            if tok not in stop:
+                counts[tok] += 1
+    merged = Counter()
+    for term, n in counts.items():
+        if term.endswith("s") and not term.endswith("ss") and term[:-1] in counts:
+            merged[term[:-1]] += n
+        else:
+            merged[term] += n
+    top = sorted(merged.items(), key=lambda kv: (-kv[1], kv[0]))[:max_terms]
+    best = top[0][1] if top else 1
+    return [(t, n, n / best) for t, n in top]
+
+
+def tag_texts(folder):
+    return [t for _, t, _ in tags_table(folder) if t is not None]
+
+
+def title_texts(folder):
+    return [r[1] for r in overall(folder)]

@@ -57,3 +57,74 @@ def test_reports(spark, folder):
     check(q.tag_frequency(spark, folder), bf.tag_frequency(folder).items())
     check(q.language_year_counts(spark, folder), bf.language_year_counts(folder))
     check(q.top_uncommon_languages(spark, folder), bf.top_uncommon(folder))
+
+
+def test_word_clouds(spark, folder):
+    check(q.tag_cloud_weights(spark, folder), bf.cloud_weights(bf.tag_texts(folder)))
+    check(q.title_cloud_weights(spark, folder), bf.cloud_weights(bf.title_texts(folder), ["playtest", "game"]))
+
+
+def _overall(folder):
+    cols = ["steam_appid", "name", "release_date", "coming_soon", "is_free", "currency", "price_final", "owners",
+            "positive", "negative", "positive_ratio", "price_usd", "revenue"]
+    return [dict(zip(cols, r)) for r in bf.overall(folder)]
+
+
+def _histogram(values, n):
+    import numpy as np
+
+    if not values:
+        return []
+    counts, edges = np.histogram(np.array(values, dtype=float), bins=n)
+    lo, hi = edges[0], edges[-1]
+    width = (hi - lo) / n
+    return [(b, lo + b * width, lo + b * width + width, int(c)) for b, c in enumerate(counts)]
+
+
+def test_distributions(spark, folder):
+    import numpy as np
+
+    rows = _overall(folder)
+    paid200 = [r["price_usd"] for r in rows if r["is_free"] is False and r["price_usd"] is not None and 0 < r["price_usd"] <= 200]
+    paid50 = [r["price_usd"] for r in rows if r["is_free"] is False and r["price_usd"] is not None and 0 < r["price_usd"] <= 50]
+    pct = [r["positive_ratio"] * 100 for r in rows if r["negative"] is not None and r["negative"] > 0 and r["positive_ratio"] is not None]
+    check(q.price_histogram_200(spark, folder), _histogram(paid200, 200))
+    check(q.price_histogram_50(spark, folder), _histogram(paid50, 50))
+    check(q.rating_histogram(spark, folder), _histogram(pct, 100))
+    nonfree = [r["price_usd"] for r in rows if r["is_free"] is False and r["price_usd"] is not None]
+    check(q.price_summary(spark, folder), [(len(nonfree), float(np.mean(nonfree)), float(np.median(nonfree)))])
+    check(q.rating_summary(spark, folder), [(round(float(np.mean(pct)), 2), round(float(np.median(pct)), 2))])
+    a = np.array(pct)
+    check(q.rating_describe(spark, folder), [(len(a), float(a.mean()), float(a.std(ddof=1)), float(a.min()),
+                                              *[float(np.percentile(a, p)) for p in (25, 50, 75)], float(a.max()))])
+
+
+def test_rankings(spark, folder):
+    rows = _overall(folder)
+
+    def top(filtered, key, k, cols):
+        ranked = sorted(filtered, key=key)[:k]
+        return [(i + 1, *[r[c] for c in cols]) for i, r in enumerate(ranked)]
+
+    by_revenue = top(rows, lambda r: (r["revenue"] is None, -(r["revenue"] or 0), r["steam_appid"]), 50,
+                     ["steam_appid", "name", "owners", "price_usd", "revenue"])
+    check(q.top_revenue_games(spark, folder), [(*r[:5], None if r[5] is None else r[5] / 1e6) for r in by_revenue])
+    check(q.most_expensive_games(spark, folder), top(rows, lambda r: (r["price_usd"] is None, -(r["price_usd"] or 0), r["steam_appid"]), 10,
+                                                     ["steam_appid", "name", "price_usd"]))
+    cols = ["steam_appid", "name", "positive", "negative", "positive_ratio"]
+    rated = [r for r in rows if r["positive"] is not None and r["positive"] > 3000]
+    check(q.highest_rated_games(spark, folder), top(rated, lambda r: (r["positive_ratio"] is None, -(r["positive_ratio"] or 0), r["steam_appid"]), 25, cols))
+    loved = [r for r in rows if r["negative"] is not None and r["negative"] > 0]
+    check(q.most_loved_games(spark, folder), top(loved, lambda r: (-r["positive"], r["steam_appid"]), 25, cols))
+
+
+def test_reconciliation(spark, folder):
+    listed = bf.valid_apps(folder)
+    ledger, stored = bf.detail_run(folder)
+    prior = set(bf.load(folder, "prior_ledger").appid)
+    processed = prior | {s[1] for s in stored if s[1] is not None}
+    check(q.pending_detail_ids(spark, folder), [(a, n) for a, n in listed.items() if a not in processed])
+    ledgered = prior | {r[0] for r in ledger}
+    check(q.missing_detail_ids(spark, folder), [(a, n) for a, n in listed.items() if a not in ledgered])
+    rows = len(bf.load(folder, "prior_ledger")) + len(ledger)
+    check(q.detail_ingest_progress(spark, folder), [(len(stored), rows, len(listed), round(100 * rows / len(listed), 2))])
