@@ -56,9 +56,9 @@ def project_stats(responses: DataFrame) -> DataFrame:
 def stats_rows(responses: DataFrame, worklist: DataFrame) -> DataFrame:
     """One statistics row per distinct worklist game with a qualifying response."""
     wanted = worklist.select("steam_appid").where(F.col("steam_appid").isNotNull())
-    candidates = qualifying_responses(responses).join(wanted.distinct(), "steam_appid", "left_semi")
-    first = first_per_key(candidates, ["steam_appid"], ["fetched_at", "response_id"])
-    return project_stats(first).select(*STATS_COLUMNS)
+    # reduce to one response per id first (partial, before any shuffle), then keep worklist ids
+    first = first_per_key(qualifying_responses(responses), ["steam_appid"], ["fetched_at", "response_id"])
+    return project_stats(first.join(wanted, "steam_appid", "left_semi")).select(*STATS_COLUMNS)
 
 
 def stats_pending(worklist: DataFrame, stats: DataFrame) -> DataFrame:

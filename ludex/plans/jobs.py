@@ -98,7 +98,8 @@ def collect_game_details(
     run = (max(done) + 1) if done else 0
     earlier = prior_ledger.select("appid", "name", "status").unionByName(read_runs(spark, ledger_dir, DETAIL_LEDGER, run))
     pending = details.pending_ids(apps, earlier)
-    resolved = details.resolve_attempts(responses.join(pending.select("appid"), "appid", "left_semi"))
+    # one deciding response per id first (partial, before any shuffle), then keep pending ids
+    resolved = details.resolve_attempts(responses).join(pending.select("appid"), "appid", "left_semi")
     # parsed once for both writes; a lost block is recomputed from the landed responses
     classified = details.classify_responses(resolved).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -65,9 +65,9 @@ def detail_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         decided = earlier_ledger.unionByName(read_runs(spark, ledger_dir, DETAIL_LEDGER, batch_id).select("appid"))
         pending = details.pending_ids(app_list, decided)
-        responses = batch.join(pending.select("appid"), "appid", "left_semi")
+        resolved = details.resolve_attempts(batch).join(pending.select("appid"), "appid", "left_semi")
         # parsed once for both writes; a lost block is recomputed from the replayable batch
-        classified = details.classify_responses(details.resolve_attempts(responses)).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = details.classify_responses(resolved).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_run(details.new_games(classified, pending, before), store_dir, batch_id)
             write_run(details.ledger_rows(classified, pending), ledger_dir, batch_id)
