@@ -20,7 +20,7 @@ Statuses, first match wins::
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludex.functions.json import is_object_text, is_valid_json, members
@@ -133,3 +133,11 @@ def ingest_progress(stored: DataFrame, ledger: DataFrame, listed: DataFrame) ->
     )
     pct = F.round(F.try_divide(F.col("ledger_rows") * F.lit(100.0), F.col("listed").cast("double")), 2)
     return counts.select("stored_games", "ledger_rows", "listed", pct.cast("double").alias("percent_complete"))
+
+
+def status_summary(ledger: DataFrame) -> DataFrame:
+    """(status, rows, percent) of a ledger: how requests ended, to watch error rates between runs."""
+    counts = ledger.groupBy("status").agg(F.count(F.lit(1)).alias("rows"))
+    # one row per distinct status text: the window runs over that small set only
+    total = F.sum("rows").over(Window.partitionBy())
+    return counts.select("status", "rows", F.round(F.col("rows") * F.lit(100.0) / total, 2).alias("percent"))

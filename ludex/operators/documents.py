@@ -60,9 +60,45 @@ def parse_languages(markup: Column | str) -> Column:
     )
 
 
-def parsed_languages(pruned: DataFrame) -> DataFrame:
-    """(appid, full_audio_languages, interface_languages) per document."""
-    return pruned.select("appid", parse_languages("supported_languages").alias("_l")).select("appid", "_l.*")
+_FOOTNOTE = r"(?s)<br\s*/?>.*$"
+_STAR = r"<strong>\*</strong>"
+_WRAPPED = r"<strong>[^<\n]*[^*<\n][^<\n]*</strong>"
+
+
+def parse_languages_marked(markup: Column | str) -> Column:
+    """Read the markup as the store means it: starred or bold names have full audio.
+
+    Everything from the first ``<br>`` (the footnote) is dropped.  Each
+    comma-separated entry, with tags and ``*`` removed and trimmed, is an
+    interface language; an entry followed by ``<strong>*</strong>`` or wrapped
+    in ``<strong>`` is also an audio language.  Both lists are distinct and
+    sorted by code point; empty names are left out.
+    """
+    m = F.col(markup) if isinstance(markup, str) else markup
+    body = F.regexp_replace(F.coalesce(m, F.lit("")), _FOOTNOTE, "")
+    entries = F.transform(
+        F.split(body, ","),
+        lambda e: F.struct(
+            strip_ws(F.regexp_replace(F.regexp_replace(e, _TAG, ""), r"\*", "")).alias("name"),
+            (e.rlike(_STAR) | e.rlike(_WRAPPED)).alias("audio"),
+        ),
+    )
+    named = F.filter(entries, lambda e: e["name"] != F.lit(""))
+    audio = F.filter(named, lambda e: e["audio"])
+    return F.struct(
+        F.array_sort(F.array_distinct(F.transform(audio, lambda e: e["name"]))).alias("full_audio_languages"),
+        F.array_sort(F.array_distinct(F.transform(named, lambda e: e["name"]))).alias("interface_languages"),
+    )
+
+
+def parsed_languages(pruned: DataFrame, markers: bool = False) -> DataFrame:
+    """(appid, full_audio_languages, interface_languages) per document.
+
+    ``markers=False`` is the literal parse of ``parse_languages``;
+    ``markers=True`` reads stars and bold names as audio markers.
+    """
+    parse = parse_languages_marked if markers else parse_languages
+    return pruned.select("appid", parse("supported_languages").alias("_l")).select("appid", "_l.*")
 
 
 def clean_documents(pruned: DataFrame) -> DataFrame:

@@ -74,6 +74,11 @@ def detail_ingest_progress(spark: SparkSession, src: str) -> DataFrame:
     return details.ingest_progress(cat.stored, cat.full_ledger, cat.app_list)
 
 
+def detail_status_summary(spark: SparkSession, src: str) -> DataFrame:
+    """Ledger rows per status after this run (earlier ledger plus new rows), with their share."""
+    return details.status_summary(catalogue(spark, src).full_ledger)
+
+
 def collect_game_details(spark: SparkSession, src: str) -> DataFrame:
     """Whole detail-collection job in a fresh state folder; returns the full ledger."""
     cat = Catalogue(spark, src, new_run_dir(spark, "collect-details"))
@@ -95,6 +100,11 @@ def parse_supported_languages(spark: SparkSession, src: str) -> DataFrame:
     return documents.parsed_languages(catalogue(spark, src).pruned)
 
 
+def parse_supported_languages_markers(spark: SparkSession, src: str) -> DataFrame:
+    """Audio and interface languages read from the store's markers: starred or bold names have audio."""
+    return documents.parsed_languages(catalogue(spark, src).pruned, markers=True)
+
+
 def clean_game_details(spark: SparkSession, src: str) -> DataFrame:
     """Whole cleaning job: pruned documents with parsed languages, written as a document file."""
     cat = catalogue(spark, src)

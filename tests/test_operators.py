@@ -298,3 +298,23 @@ def test_flatten_grouped_documents(spark):
 def test_null_counts(spark):
     t = spark.createDataFrame([(1, None, None), (None, "a", 2)], "steam_appid bigint, tag string, votes bigint")
     assert sorted(rows(reports.null_counts(t))) == [("steam_appid", 1), ("tag", 1), ("votes", 1)]
+
+
+@pytest.mark.parametrize("markup, audio, interface", [
+    ("English<strong>*</strong>, French, German<strong>*</strong><br><strong>*</strong>voice-over available",
+     ["English", "German"], ["English", "French", "German"]),
+    ("<strong>English</strong>, Thai", ["English"], ["English", "Thai"]),
+    ("English\r\nGerman, ,English", [], ["English", "English\r\nGerman"]),
+    (None, [], []),
+])
+def test_parse_languages_with_markers(spark, markup, audio, interface):
+    df = spark.createDataFrame([(markup,)], "m string")
+    out = df.select(documents.parse_languages_marked("m").alias("p")).first()["p"]
+    assert out["full_audio_languages"] == audio
+    assert out["interface_languages"] == interface
+
+
+def test_status_summary(spark):
+    ledger = spark.createDataFrame([(1, "", "HTTP 500"), (2, "a", "Success"), (3, "b", "Success"), (4, "", "Success")],
+                                   "appid bigint, name string, status string")
+    assert sorted(rows(details.status_summary(ledger))) == [("HTTP 500", 1, 25.0), ("Success", 3, 75.0)]
