@@ -1,7 +1,10 @@
 """DuckDB reference SQL for queries whose result plain SQL can state.
 
 Each ``<query>.sql`` file reads the landed tables registered as views under
-their table names.  Tests run them next to the Spark queries and compare.
+their table names.  A file whose first line is ``-- with: <fragment>`` is
+appended to the CTEs of ``<fragment>.sql`` (fragment names start with an
+underscore and are not queries).  Tests run them next to the Spark queries
+and compare.
 """
 
 from __future__ import annotations
@@ -9,10 +12,24 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
-    """Query name -> SQL text, for every ``.sql`` file in this package."""
+def _texts() -> dict[str, str]:
     out = {}
     for item in resources.files(__package__).iterdir():
         if item.name.endswith(".sql"):
             out[item.name[: -len(".sql")]] = item.read_text(encoding="utf-8")
+    return out
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name -> complete SQL text, for every query file in this package."""
+    texts = _texts()
+    out = {}
+    for name, text in texts.items():
+        if name.startswith("_"):
+            continue
+        first, _, rest = text.partition("\n")
+        if first.startswith("-- with: "):
+            fragment = texts[first[len("-- with: "):].strip()].rstrip()
+            text = fragment + "\n" + rest
+        out[name] = text
     return dict(sorted(out.items()))
