@@ -57,15 +57,23 @@ WITH pages AS (
             ELSE 'Success'
         END AS status,
         json_extract_string(e, '$.data.name') AS doc_name,
-        CASE WHEN json_type(e, '$.data.steam_appid') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(e, '$.data.steam_appid') AS BIGINT) END AS doc_appid
+        CASE WHEN json_type(e, '$.data.steam_appid') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(e, '$.data.steam_appid') AS BIGINT) END AS doc_appid,
+        json_extract(e, '$.data') AS data
     FROM entry
 ), new_ledger AS (
     SELECT c.appid, CASE WHEN c.status = 'Success' THEN coalesce(c.doc_name, '') ELSE '' END AS name, c.status
     FROM classified c JOIN pending p ON c.appid = p.appid
 ), stored AS (
-    SELECT c.appid, c.doc_appid, c.landed_at, c.doc_name
+    SELECT c.appid, c.doc_appid, c.landed_at, c.doc_name, c.data
     FROM classified c JOIN pending p ON c.appid = p.appid
     WHERE c.status = 'Success'
+), games AS (
+    SELECT doc_appid AS steam_appid, data
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY doc_appid ORDER BY landed_at, appid) AS rn
+        FROM stored WHERE doc_appid IS NOT NULL
+    )
+    WHERE rn = 1 AND json_type(data, '$.type') = 'VARCHAR' AND json_extract_string(data, '$.type') = 'game'
 ), worklist AS (
     SELECT doc_appid AS steam_appid, doc_name AS name FROM stored
 ), qualifying AS (
@@ -104,4 +112,51 @@ WITH pages AS (
              WHEN json_type(jb, '$.tags') = 'ARRAY' AND json_array_length(jb, '$.tags') = 0 THEN MAP {}::MAP(VARCHAR, BIGINT)
         END AS tags
     FROM first_stats
+), pricing AS (
+    SELECT steam_appid,
+           coalesce(CASE WHEN json_type(data, '$.is_free') = 'BOOLEAN' THEN json_extract_string(data, '$.is_free') = 'true' END, false) AS is_free,
+           coalesce(CASE WHEN json_type(data, '$.price_overview') = 'OBJECT' THEN json_extract_string(data, '$.price_overview.currency') END, 'N/A') AS currency,
+           CASE WHEN json_type(data, '$.price_overview.final') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(data, '$.price_overview.final') AS BIGINT) END AS final_price
+    FROM games
+), converted AS (
+    SELECT p.steam_appid, p.is_free,
+           CASE WHEN r.rate IS NOT NULL AND p.final_price > 0 THEN 'USD' ELSE p.currency END AS currency,
+           CASE WHEN r.rate IS NOT NULL AND p.final_price > 0
+                THEN CAST(round(CAST(p.final_price AS DECIMAL(19, 0)) * r.rate, 0) AS BIGINT) ELSE p.final_price END AS price_final
+    FROM pricing p LEFT JOIN currency_rates r ON p.currency = r.currency
+)
+, owners AS (
+    SELECT steam_appid, positive, negative,
+           CASE WHEN positive + negative <> 0 THEN CAST(positive AS DOUBLE) / (positive + negative) END AS positive_ratio,
+           regexp_replace(owners, '[,\s]', '', 'g') AS t
+    FROM stats
+), owner_parts AS (
+    SELECT *,
+        CASE WHEN regexp_matches(t, '^[+-]?[0-9]+\.\.[+-]?[0-9]+$') THEN TRY_CAST(regexp_extract(t, '^([+-]?[0-9]+)\.\.', 1) AS BIGINT)
+             WHEN regexp_matches(t, '^[+-]?[0-9]+$') THEN TRY_CAST(t AS BIGINT) END AS lo,
+        CASE WHEN regexp_matches(t, '^[+-]?[0-9]+\.\.[+-]?[0-9]+$') THEN TRY_CAST(regexp_extract(t, '\.\.([+-]?[0-9]+)$', 1) AS BIGINT)
+             WHEN regexp_matches(t, '^[+-]?[0-9]+$') THEN TRY_CAST(t AS BIGINT) END AS hi
+    FROM owners
+), info AS (
+    SELECT steam_appid,
+           coalesce(json_extract_string(data, '$.name'), 'N/A') AS name,
+           regexp_extract(regexp_replace(json_extract_string(data, '$.release_date.date'), '[\s\x{1c}-\x{1f}\x{85}\p{Z}]+', ' ', 'g'),
+                          '^([A-Za-z]{3}) ([0-9]{1,2}), ([0-9]{4})$', ['mon', 'day', 'yr']) AS d,
+           coalesce(CASE WHEN json_type(data, '$.release_date.coming_soon') = 'BOOLEAN' THEN json_extract_string(data, '$.release_date.coming_soon') = 'true' END, false) AS coming_soon
+    FROM games
+), wide AS (
+    SELECT i.steam_appid, i.name,
+           CASE WHEN list_position(['jan', 'feb', 'mar', 'apr', 'may', 'jun', 'jul', 'aug', 'sep', 'oct', 'nov', 'dec'], lower(i.d.mon)) > 0
+                THEN CAST(try_strptime(i.d.yr || '-' || CAST(list_position(['jan', 'feb', 'mar', 'apr', 'may', 'jun', 'jul', 'aug', 'sep', 'oct', 'nov', 'dec'], lower(i.d.mon)) AS VARCHAR) || '-' || i.d.day, '%Y-%m-%d') AS DATE)
+           END AS release_date,
+           i.coming_soon, c.is_free, c.currency, c.price_final,
+           CASE WHEN o.lo IS NOT NULL AND o.hi IS NOT NULL THEN CAST(floor((o.lo + o.hi) / 2) AS BIGINT) END AS owners,
+           o.positive, o.negative, o.positive_ratio,
+           c.price_final / 100.0 AS price_usd
+    FROM info i JOIN converted c ON i.steam_appid = c.steam_appid
+    LEFT JOIN owner_parts o ON i.steam_appid = o.steam_appid
+)
+, overall AS (SELECT steam_appid, name, release_date, coming_soon, is_free, currency, price_final, owners, positive, negative,
+       positive_ratio, CAST(price_usd AS DOUBLE) AS price_usd, CAST(price_usd AS DOUBLE) * owners AS revenue
+FROM wide
 )
