@@ -19,7 +19,6 @@ CSV_OPTIONS = {
     "escape": '"',
     "quote": '"',
     "nullValue": "\\N",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
