@@ -77,7 +77,13 @@ def keep_top_languages(counts: DataFrame, top: DataFrame) -> DataFrame:
 def language_year_pivot(counts: DataFrame, languages: list[str]) -> DataFrame:
     """Year by language matrix, one column per given language in the given order, gaps filled with 0."""
     wide = counts.groupBy("release_year").pivot("supported_language", languages).agg(F.sum("game_count"))
-    return wide.na.fill(0, subset=languages).orderBy("release_year")
+    # names are data: quote them so dots or backticks in a language name are not read as paths
+    filled = [F.coalesce(F.col(_quoted(name)), F.lit(0)).cast("bigint").alias(name) for name in languages]
+    return wide.select("release_year", *filled).orderBy("release_year")
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def trend_endpoints(trend: DataFrame, top: DataFrame) -> DataFrame:

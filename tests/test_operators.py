@@ -318,3 +318,11 @@ def test_status_summary(spark):
     ledger = spark.createDataFrame([(1, "", "HTTP 500"), (2, "a", "Success"), (3, "b", "Success"), (4, "", "Success")],
                                    "appid bigint, name string, status string")
     assert sorted(rows(details.status_summary(ledger))) == [("HTTP 500", 1, 25.0), ("Success", 3, 75.0)]
+
+
+def test_pivot_keeps_awkward_language_names(spark):
+    counts = spark.createDataFrame(
+        [(2020, "a.b", 1), (2021, "x`y", 2), (2021, "a.b", 3)], "release_year int, supported_language string, game_count bigint")
+    pivot = trends.language_year_pivot(counts, ["a.b", "x`y"])
+    assert pivot.columns == ["release_year", "a.b", "x`y"]
+    assert rows(pivot) == [(2020, 1, 0), (2021, 3, 2)]
