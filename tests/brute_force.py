@@ -421,3 +421,46 @@ def tag_texts(folder):
 
 def title_texts(folder):
     return [r[1] for r in overall(folder)]
+
+
+def collection(folder):
+    """(appid, steam_appid, ingest_seq, chunk) of stored documents numbered by (landed_at, appid)."""
+    _, stored = detail_run(folder)
+    arrival = sorted(stored, key=lambda s: (s[2], s[0]))
+    return [(appid, _int(data.get("steam_appid")), i, i // 1000) for i, (appid, _d, _l, data) in enumerate(arrival)]
+
+
+def duplicate_groups(folder):
+    seqs = defaultdict(list)
+    for _appid, sid, seq, _chunk in collection(folder):
+        if sid is not None:
+            seqs[sid].append(seq)
+    return [(sid, len(v), sorted(v), len(v) - 1) for sid, v in seqs.items() if len(v) > 1]
+
+
+def parsed_languages(folder):
+    _, stored = detail_run(folder)
+    return [(appid, *parse_languages(prune(data)["supported_languages"])) for appid, _d, _l, data in stored]
+
+
+def gametype_all(g):
+    out = []
+    for sid, d in g.items():
+        cats, genres = d["categories"], d["genres"]
+        if not cats or not genres:
+            continue
+        total = (d["recommendations"] or {}).get("total")
+        for cpos, c in enumerate(cats):
+            if c is None or c["id"] in (None, 0):
+                continue
+            for gpos, ge in enumerate(genres):
+                if ge is None or ge["id"] in (None, "", "0"):
+                    continue
+                gid = int(ge["id"]) if re.fullmatch(r"\s*[+-]?[0-9]+\s*", ge["id"]) else None
+                out.append((sid, cpos, c["id"], c["description"], gid, ge["description"], total, gpos))
+    return out
+
+
+def invalid_languages(folder):
+    valid = set(load(folder, "language_names").language)
+    return [r for r in languages_table(folder) if r[3] is not None and r[3] not in valid]

@@ -128,3 +128,47 @@ def test_reconciliation(spark, folder):
     check(q.missing_detail_ids(spark, folder), [(a, n) for a, n in listed.items() if a not in ledgered])
     rows = len(bf.load(folder, "prior_ledger")) + len(ledger)
     check(q.detail_ingest_progress(spark, folder), [(len(stored), rows, len(listed), round(100 * rows / len(listed), 2))])
+
+
+def test_collection_and_duplicates(spark, folder):
+    check(q.load_document_collection(spark, folder), bf.collection(folder))
+    check(q.duplicate_game_groups(spark, folder), bf.duplicate_groups(folder))
+    check(q.duplicate_game_keys(spark, folder), [(sid, n) for sid, n, _docs, _d in bf.duplicate_groups(folder)])
+
+
+def test_documents(spark, folder):
+    check(q.parse_supported_languages(spark, folder), bf.parsed_languages(folder))
+    _, stored = bf.detail_run(folder)
+    flat = ["steam_appid", "type", "name", "is_free", "supported_languages", "developers", "publishers"]
+    expected = [(appid, *[bf.prune(data)[c] for c in flat]) for appid, _d, _l, data in stored]
+    check(q.prune_game_documents(spark, folder).select("appid", *flat), expected)
+    genre_ids = [(appid, None if bf.prune(data)["genres"] is None else [g and g["id"] for g in bf.prune(data)["genres"]])
+                 for appid, _d, _l, data in stored]
+    check(q.prune_game_documents(spark, folder).selectExpr("appid", "transform(genres, g -> g.id)"), genre_ids)
+
+
+def test_more_tables_and_reports(spark, folder):
+    g = bf.games(folder)
+    check(q.gametype_info_all_genres(spark, folder), bf.gametype_all(g))
+    check(q.invalid_language_report(spark, folder), bf.invalid_languages(folder))
+    langs = {r[3] for r in bf.languages_table(folder, remap=True) if r[3] is not None}
+    check(q.distinct_language_count(spark, folder), [(len(langs),)])
+    freq = bf.tag_frequency(folder)
+    by_tag_desc = sorted(freq.items(), key=lambda kv: kv[0], reverse=True)
+    rarest = sorted(by_tag_desc, key=lambda kv: kv[1])[:25]
+    check(q.rarest_tags(spark, folder), [(i + 1, t, n) for i, (t, n) in enumerate(rarest)])
+    words = sorted(bf.title_word_counts(folder).items(), key=lambda kv: (-kv[1], kv[0]))[:25]
+    check(q.top_title_words(spark, folder), [(i + 1, w, n) for i, (w, n) in enumerate(words)])
+    stats = bf.stats_rows(folder)
+    _, stored = bf.detail_run(folder)
+    first = {}
+    for appid, _d, landed, data in sorted(stored, key=lambda s: (s[2], s[0])):
+        doc = bf.prune(data)
+        if doc["steam_appid"] is not None and doc["steam_appid"] not in first:
+            first[doc["steam_appid"]] = doc["name"]
+    merged = []
+    for sid, name in first.items():
+        s = stats.get(sid, {})
+        merged.append((sid, name, s.get("positive"), s.get("negative"), s.get("owners"), s.get("median_forever"),
+                       s.get("median_2weeks"), s.get("ccu"), s.get("tags")))
+    check(q.stats_merge(spark, folder), merged)
