@@ -80,8 +80,12 @@ def classify_responses(resolved: DataFrame) -> DataFrame:
 
 
 def pending_ids(worklist: DataFrame, processed: DataFrame, key: str = "appid") -> DataFrame:
-    """Worklist rows whose id is not processed yet (anti join); null ids never match."""
-    return worklist.join(processed.select(key), key, "left_anti")
+    """Worklist rows whose id is not processed yet (anti join); null ids never match.
+
+    The processed side is reduced to distinct ids first (combined map-side), so
+    an id repeated many times in an append-only ledger is not shuffled whole.
+    """
+    return worklist.join(processed.select(key).distinct(), key, "left_anti")
 
 
 def ledger_rows(classified: DataFrame, pending: DataFrame) -> DataFrame:
@@ -103,7 +107,8 @@ def new_games(classified: DataFrame, pending: DataFrame, stored: DataFrame | Non
         .select("appid", "doc_appid", "landed_at", "game_json")
     )
     if stored is not None:
-        games = games.join(stored.select("doc_appid").where(F.col("doc_appid").isNotNull()), "doc_appid", "left_anti")
+        known = stored.select("doc_appid").where(F.col("doc_appid").isNotNull()).distinct()
+        games = games.join(known, "doc_appid", "left_anti")
         games = games.select("appid", "doc_appid", "landed_at", "game_json")
     return games
 
@@ -116,7 +121,7 @@ def processed_ids(ledger: DataFrame, stored: DataFrame) -> DataFrame:
 
 def missing_ids(expected: DataFrame, ledger: DataFrame, key: str = "appid") -> DataFrame:
     """Expected rows whose id has no ledger row; stored documents do not count."""
-    return expected.join(ledger.select(key), key, "left_anti")
+    return expected.join(ledger.select(key).distinct(), key, "left_anti")
 
 
 def ingest_progress(stored: DataFrame, ledger: DataFrame, listed: DataFrame) -> DataFrame:

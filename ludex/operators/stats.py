@@ -63,13 +63,14 @@ def stats_rows(responses: DataFrame, worklist: DataFrame) -> DataFrame:
 
 def stats_pending(worklist: DataFrame, stats: DataFrame) -> DataFrame:
     """Distinct worklist games without statistics, named by their first worklist row (nulls last)."""
-    missing = worklist.where(F.col("steam_appid").isNotNull()).join(stats.select("steam_appid"), "steam_appid", "left_anti")
+    done = stats.select("steam_appid").distinct()
+    missing = worklist.where(F.col("steam_appid").isNotNull()).join(done, "steam_appid", "left_anti")
     return missing.groupBy("steam_appid").agg(F.min("name").alias("name"))
 
 
 def stats_missing(worklist: DataFrame, stats: DataFrame) -> DataFrame:
     """Worklist rows whose id is absent from the statistics ledger; repeats stay."""
-    return worklist.join(stats.select("steam_appid"), "steam_appid", "left_anti")
+    return worklist.join(stats.select("steam_appid").distinct(), "steam_appid", "left_anti")
 
 
 _RANGE = r"^([+-]?[0-9]+)\.\.([+-]?[0-9]+)$"
