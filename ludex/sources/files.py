@@ -85,30 +85,25 @@ def write_json_documents(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
 
 
-def write_json_chunks(df: DataFrame, path: str, seq_col: str = "ingest_seq", size: int = 1000) -> DataFrame:
+def write_json_chunks(df: DataFrame, path: str, seq_col: str = "ingest_seq", size: int = 1000) -> None:
     """Write documents as JSON-array files of ``size`` consecutive documents each.
 
     ``seq_col`` must be a dense 0-based number; chunk ``c`` holds numbers
     ``c*size .. c*size+size-1`` and lands in its own ``chunk=<c>`` folder, zero
-    padded so that paths sort in chunk order.  Returns (chunk, files) as written.
+    padded so that paths sort in chunk order.  A chunk is at most ``size``
+    documents, so gathering one chunk into one task is bounded.
     """
-    doc_cols = [c for c in df.columns]
+    doc = F.to_json(F.struct(*df.columns), JSON_OPTIONS)
     chunks = (
         df.withColumn("_chunk", F.floor(F.col(seq_col) / F.lit(size)).cast("bigint"))
         .groupBy("_chunk")
-        .agg(
-            F.count(F.lit(1)).alias("documents"),
-            F.array_sort(F.collect_list(F.struct(F.col(seq_col).alias("seq"), F.to_json(F.struct(*doc_cols), JSON_OPTIONS).alias("doc")))).alias("docs"),
-        )
+        .agg(F.array_sort(F.collect_list(F.struct(F.col(seq_col).alias("seq"), doc.alias("doc")))).alias("docs"))
         .select(
             F.lpad(F.col("_chunk").cast("string"), 6, "0").alias("chunk"),
-            F.col("documents"),
             F.concat(F.lit("["), F.array_join(F.transform("docs", lambda d: d["doc"]), ","), F.lit("]")).alias("value"),
         )
     )
-    chunks.select("chunk", "value").write.mode("overwrite").partitionBy("chunk").text(path)
-    spark = df.sparkSession
-    return spark.read.text(path).select(F.col("chunk").cast("bigint").alias("chunk")).groupBy("chunk").count()
+    chunks.write.mode("overwrite").partitionBy("chunk").text(path)
 
 
 def load_collection(spark: SparkSession, chunk_dir: str, schema: str | StructType, collection_path: str) -> DataFrame:
