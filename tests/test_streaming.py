@@ -34,12 +34,13 @@ def detail_rows():
 
 
 def land(spark, rows, schema, folder, name, mtime):
-    path = os.path.join(folder, name)
-    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path + "-tmp")
-    part = [p for p in os.listdir(path + "-tmp") if p.startswith("part-")][0]
+    """Land one Parquet file in ``folder``; Spark writes it in a staging folder outside it first."""
+    staging = os.path.join(os.path.dirname(folder), "staging", name)
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(staging)
+    part = [p for p in os.listdir(staging) if p.startswith("part-")][0]
     os.makedirs(folder, exist_ok=True)
     target = os.path.join(folder, name + ".parquet")
-    with open(os.path.join(path + "-tmp", part), "rb") as src, open(target, "wb") as dst:
+    with open(os.path.join(staging, part), "rb") as src, open(target, "wb") as dst:
         dst.write(src.read())
     os.utime(target, (mtime, mtime))
 
