@@ -1,8 +1,9 @@
 """Session construction and the shared working folder.
 
 Jobs that materialise layers or cut lineage write below the cluster's shared
-checkpoint folder (``spark.checkpoint.dir``).  When a session has none, as in
-local tests, a fresh folder is created and registered for that session only.
+checkpoint folder (``spark.checkpoint.dir``).  Only a local-mode session
+without one (tests, a laptop) gets a fresh temporary folder; a cluster session
+without a shared folder is refused, since executors cannot share a local one.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ def build_session(
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, registering a local one if unset."""
+    """Return the session's checkpoint folder; a local-mode session without one gets a temporary one."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -57,6 +58,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach (HDFS, object store)")
     local = tempfile.mkdtemp(prefix="ludex-ckpt-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s", local)
     sc.setCheckpointDir(local)
