@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 import os
 import re
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -225,12 +226,23 @@ def clean_report_tables(
     return tables.table_row_counts(written)
 
 
-def write_reports(named: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write each report as its own table and return (report_name, row_count)."""
-    counts = []
-    for name, df in named.items():
+def write_reports(named: dict[str, DataFrame], out_dir: str, parallel: int = 4) -> DataFrame:
+    """Write each report as its own table and return (report_name, row_count).
+
+    The reports are independent, so up to ``parallel`` of their write jobs are
+    submitted at once; small reports then share the executors instead of
+    running one after another.
+    """
+
+    def write(item: tuple[str, DataFrame]) -> DataFrame:
+        name, df = item
         stored = replace_table(df, os.path.join(out_dir, name))
-        counts.append(stored.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias("report_name"), "row_count"))
+        return stored.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
+            F.lit(name).alias("report_name"), "row_count"
+        )
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = list(pool.map(write, named.items()))
     return reduce(DataFrame.unionByName, counts)
 
 

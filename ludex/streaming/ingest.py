@@ -10,7 +10,8 @@ Responses land as Parquet files in arrival order (``landed_at`` for details,
    ``run=<batch_id>`` with overwrite.
 
 The ledger folders are the only state, so no state store or watermark is
-needed.  A batch that is replayed after a failure reads the same earlier
+needed.  Micro-batches take at most ``max_files_per_trigger`` landed files,
+so a backlog is worked off in bounded batches.  A batch that is replayed after a failure reads the same earlier
 batches and overwrites its own folders, and copies of a delivery never count
 twice because an id, once ledgered, is never revisited.  Insert-if-absent for
 detail documents is checked against the store as it was when the stream
@@ -49,7 +50,7 @@ def detail_stream(
     prior_ledger: DataFrame,
     state_dir: str,
     initial_store: DataFrame | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
 ) -> DataFrame:
     """Consume every landed detail response; returns the ledger rows written by the stream.
 
@@ -91,7 +92,7 @@ def stats_stream(
     landing_dir: str,
     worklist: DataFrame,
     state_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
 ) -> DataFrame:
     """Consume every landed statistics response; returns the statistics rows written by the stream.
 

@@ -53,10 +53,10 @@ def test_detail_stream_equals_one_batch_run(spark, tmp_path):
     base = 1_700_000_000
     land(spark, rows[:3], DETAIL, landing, "a", base)
     land(spark, rows[3:6], DETAIL, landing, "b", base + 10)
-    detail_stream(spark, landing, apps, prior, state)
+    detail_stream(spark, landing, apps, prior, state, max_files_per_trigger=1)
     land(spark, rows[6:], DETAIL, landing, "c", base + 20)
     land(spark, rows[3:6], DETAIL, landing, "b-again", base + 30)
-    streamed = detail_stream(spark, landing, apps, prior, state)
+    streamed = detail_stream(spark, landing, apps, prior, state, max_files_per_trigger=1)
 
     everything = spark.createDataFrame(rows, DETAIL)
     pending = details.pending_ids(apps, prior)
@@ -80,11 +80,11 @@ def test_stats_stream_retries_failures_later(spark, tmp_path):
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
     base = 1_700_000_000
     land(spark, rows[:2], STATS, landing, "a", base)
-    first = stats_stream(spark, landing, worklist, state)
+    first = stats_stream(spark, landing, worklist, state, max_files_per_trigger=1)
     assert sorted(r["steam_appid"] for r in first.collect()) == [2]
     land(spark, rows[2:], STATS, landing, "b", base + 10)
     land(spark, rows[:2], STATS, landing, "a-again", base + 20)
-    streamed = stats_stream(spark, landing, worklist, state)
+    streamed = stats_stream(spark, landing, worklist, state, max_files_per_trigger=1)
     batch = stats.stats_rows(spark.createDataFrame(rows, STATS), worklist)
     assert spark_rows(streamed) == spark_rows(batch)
     got = {r["steam_appid"]: r for r in streamed.collect()}
