@@ -12,7 +12,6 @@ from __future__ import annotations
 import logging
 import os
 import re
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -26,6 +25,7 @@ from ludex.sources.files import (
     load_collection,
     read_json_documents,
     replace_table,
+    replace_tables,
     write_json_chunks,
     write_json_documents,
 )
@@ -192,7 +192,7 @@ def build_game_tables(collection: DataFrame, out_dir: str) -> dict[str, DataFram
         "language_info": tables.language_info(games),
         "content_info": tables.content_info(games),
     }
-    return {name: replace_table(df, os.path.join(out_dir, name)) for name, df in built.items()}
+    return replace_tables(built, out_dir)
 
 
 # ---------------------------------------------------------------- report tables
@@ -215,34 +215,28 @@ def clean_report_tables(
     (table_name, row_count) for the three tables.
     """
     repaired = languages.remap_languages(language_rows, aliases)
-    written = {
-        "overall": replace_table(overall, os.path.join(out_dir, "overall")),
-        "tags": replace_table(tags, os.path.join(out_dir, "tags")),
-        "languages": replace_table(repaired.select("steam_appid", "supported_language"), os.path.join(out_dir, "languages")),
-    }
-    replace_table(languages.invalid_languages(language_rows, valid_names), os.path.join(out_dir, "invalid_languages"))
-    replace_table(pricing.conversion_outcomes(pricing_table, rates), os.path.join(out_dir, "conversion_report"))
+    stored = replace_tables(
+        {
+            "overall": overall,
+            "tags": tags,
+            "languages": repaired.select("steam_appid", "supported_language"),
+            "invalid_languages": languages.invalid_languages(language_rows, valid_names),
+            "conversion_report": pricing.conversion_outcomes(pricing_table, rates),
+        },
+        out_dir,
+    )
+    written = {name: stored[name] for name in ("overall", "tags", "languages")}
     export_clean_tables(written, os.path.join(out_dir, "export"))
     return tables.table_row_counts(written)
 
 
-def write_reports(named: dict[str, DataFrame], out_dir: str, parallel: int = 4) -> DataFrame:
-    """Write each report as its own table and return (report_name, row_count).
-
-    The reports are independent, so up to ``parallel`` of their write jobs are
-    submitted at once; small reports then share the executors instead of
-    running one after another.
-    """
-
-    def write(item: tuple[str, DataFrame]) -> DataFrame:
-        name, df = item
-        stored = replace_table(df, os.path.join(out_dir, name))
-        return stored.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
-            F.lit(name).alias("report_name"), "row_count"
-        )
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        counts = list(pool.map(write, named.items()))
+def write_reports(named: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write each report as its own table (writes submitted concurrently); returns (report_name, row_count)."""
+    stored = replace_tables(named, out_dir)
+    counts = [
+        df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias("report_name"), "row_count")
+        for name, df in stored.items()
+    ]
     return reduce(DataFrame.unionByName, counts)
 
 

@@ -9,6 +9,8 @@ that ``''`` stays an empty string.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,13 +121,31 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def export_clean_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
+WRITE_PARALLELISM = 4
+
+
+def run_concurrently(work: dict[str, Callable[[], object]], parallel: int = WRITE_PARALLELISM) -> dict[str, object]:
+    """Run independent write jobs with up to ``parallel`` submitted at once; results by name.
+
+    Each job is its own Spark job; submitting several lets small writes share
+    the executors instead of queueing one after another.  The first failure is
+    raised after the others finish.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in work.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def replace_tables(tables: dict[str, DataFrame], folder: str, parallel: int = WRITE_PARALLELISM) -> dict[str, DataFrame]:
+    """``replace_table`` for each named table under ``folder``, writes submitted concurrently."""
+    work = {name: (lambda df=df, name=name: replace_table(df, os.path.join(folder, name))) for name, df in tables.items()}
+    return run_concurrently(work, parallel)
+
+
+def export_clean_tables(tables: dict[str, DataFrame], folder: str, parallel: int = WRITE_PARALLELISM) -> dict[str, str]:
     """Export each table as headed CSV named ``<name>_cleaned`` under ``folder``."""
-    paths = {}
-    for name, df in tables.items():
-        target = os.path.join(folder, f"{name}_cleaned")
-        write_csv_table(df, target)
-        paths[name] = target
+    paths = {name: os.path.join(folder, f"{name}_cleaned") for name in tables}
+    run_concurrently({name: (lambda df=df, name=name: write_csv_table(df, paths[name])) for name, df in tables.items()}, parallel)
     return paths
 
 
