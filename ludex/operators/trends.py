@@ -53,6 +53,15 @@ def language_year_counts(released: DataFrame) -> DataFrame:
     )
 
 
+def drop_languages(counts: DataFrame, names: Iterable[str] = COMMON_LANGUAGES) -> DataFrame:
+    """Yearly counts without the given languages (the uncommon trend's input).
+
+    Counting excludes nothing but whole (year, language) groups, so dropping
+    names from the counts equals counting without them.
+    """
+    return counts.where(~F.col("supported_language").isin(list(names)))
+
+
 def top_languages(counts: DataFrame, k: int = 15, by: str = "years") -> DataFrame:
     """(rank, supported_language, years, first_year, total) ranked by years present or by total."""
     if by not in ("years", "games"):

@@ -13,6 +13,7 @@ Layer order::
     games -> overall_info, pricing_info, gametype_info, language_info, content_info
     stored -> stats_worklist; stats_responses -> stats
     games + rates + stats -> overall; stats -> tags; language_info -> languages -> remapped
+    overall + languages -> language_year_counts
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.config import new_run_dir
-from ludex.operators import applist, details, documents, languages, pricing, reports, stats, tables
+from ludex.operators import applist, details, documents, languages, pricing, reports, stats, tables, trends
 from ludex.plans import jobs
 from ludex.sources.files import replace_table
 from ludex.sources.landed import folder_fingerprint, read_landed
@@ -34,6 +35,16 @@ _CACHE: dict[tuple, "Catalogue"] = {}
 _LOCK = threading.Lock()
 
 
+class layer(cached_property):
+    """A layer built once per catalogue; threads asking for it at the same time wait for one build."""
+
+    def __get__(self, instance, owner=None):
+        if instance is None:
+            return self
+        with instance._layer_lock:
+            return super().__get__(instance, owner)
+
+
 class Catalogue:
     """Every layer of the catalogue for one landed folder."""
 
@@ -41,6 +52,7 @@ class Catalogue:
         self.spark = spark
         self.source_dir = source_dir
         self.work_dir = work_dir or new_run_dir(spark, "catalogue")
+        self._layer_lock = threading.RLock()
 
     # ------------------------------------------------------------ plumbing
 
@@ -55,64 +67,64 @@ class Catalogue:
 
     # ------------------------------------------------------------ application list
 
-    @cached_property
+    @layer
     def app_list(self) -> DataFrame:
         table, self.unparsed_pages = jobs.ingest_app_list(self.landed("app_envelopes"), self.path("app_list"))
         return table
 
-    @cached_property
+    @layer
     def app_list_valid_entries(self) -> DataFrame:
         return applist.valid_entries(applist.app_list_entries(self.landed("app_envelopes")))
 
     # ------------------------------------------------------------ detail collection (one run)
 
-    @cached_property
+    @layer
     def resolved(self) -> DataFrame:
         return details.resolve_attempts(self.landed("detail_responses"))
 
-    @cached_property
+    @layer
     def classified(self) -> DataFrame:
         return self._store("classified", details.classify_responses(self.resolved))
 
-    @cached_property
+    @layer
     def prior_ledger(self) -> DataFrame:
         return self.landed("prior_ledger").select("appid", "name", "status")
 
-    @cached_property
+    @layer
     def pending(self) -> DataFrame:
         return details.pending_ids(self.app_list, self.prior_ledger)
 
-    @cached_property
+    @layer
     def new_ledger(self) -> DataFrame:
         return details.ledger_rows(self.classified, self.pending)
 
-    @cached_property
+    @layer
     def stored(self) -> DataFrame:
         return self._store("stored_games", details.new_games(self.classified, self.pending))
 
-    @cached_property
+    @layer
     def full_ledger(self) -> DataFrame:
         return self.prior_ledger.unionByName(self.new_ledger)
 
     # ------------------------------------------------------------ documents
 
-    @cached_property
+    @layer
     def pruned(self) -> DataFrame:
         return documents.prune_documents(self.stored)
 
-    @cached_property
+    @layer
     def cleaned(self) -> DataFrame:
         return jobs.clean_game_details(self.stored, self.path("cleaned_documents"), carry=["landed_at"])
 
-    @cached_property
+    @layer
     def collection(self) -> DataFrame:
         return jobs.load_document_collection(self.cleaned, self.path("chunks"), self.path("collection"))
 
-    @cached_property
+    @layer
     def deduped(self) -> DataFrame:
         return self._store("deduplicated", documents.first_document_per_game(self.collection))
 
-    @cached_property
+    @layer
     def games(self) -> DataFrame:
         return tables.games_only(self.deduped)
 
@@ -127,69 +139,75 @@ class Catalogue:
             "content_info": self.content_info,
         }
 
-    @cached_property
+    @layer
     def overall_info(self) -> DataFrame:
         return tables.overall_info(self.games)
 
-    @cached_property
+    @layer
     def pricing_info(self) -> DataFrame:
         return tables.pricing_info(self.games)
 
-    @cached_property
+    @layer
     def gametype_info(self) -> DataFrame:
         return tables.gametype_info(self.games)
 
-    @cached_property
+    @layer
     def language_info(self) -> DataFrame:
         return tables.language_info(self.games)
 
-    @cached_property
+    @layer
     def content_info(self) -> DataFrame:
         return tables.content_info(self.games)
 
     # ------------------------------------------------------------ statistics
 
-    @cached_property
+    @layer
     def stats_worklist(self) -> DataFrame:
         return stats.stats_worklist(self.stored)
 
-    @cached_property
+    @layer
     def stats(self) -> DataFrame:
         return self._store("stats", stats.stats_rows(self.landed("stats_responses"), self.stats_worklist))
 
-    @cached_property
+    @layer
     def stats_summary(self) -> DataFrame:
         return stats.stats_summary(self.stats, "mid")
 
     # ------------------------------------------------------------ cleaned report tables
 
-    @cached_property
+    @layer
     def rates(self) -> DataFrame:
         return self.landed("currency_rates")
 
-    @cached_property
+    @layer
     def converted(self) -> DataFrame:
         prices = self.pricing_info.select("steam_appid", "currency", F.col("final_price").alias("price_final"))
         return pricing.convert_to_usd(prices, self.rates)
 
-    @cached_property
+    @layer
     def overall(self) -> DataFrame:
         facts = tables.game_facts(self.games)
         return self._store("overall", pricing.build_overall(facts, self.rates, self.stats_summary))
 
-    @cached_property
+    @layer
     def tags(self) -> DataFrame:
         return self._store("tags", reports.build_tags(self.stats))
 
-    @cached_property
+    @layer
     def languages_split(self) -> DataFrame:
         return self._store("languages_split", languages.split_multiline_languages(self.language_info))
 
-    @cached_property
+    @layer
     def languages(self) -> DataFrame:
         return self._store("languages", languages.remap_languages(self.languages_split, self.landed("language_aliases")))
 
-    @cached_property
+    @layer
+    def language_year_counts(self) -> DataFrame:
+        """Language rows of released games per (year, language): small, and read by every trend report."""
+        released = trends.released_game_languages(self.overall, self.languages)
+        return self._store("language_year_counts", trends.language_year_counts(released))
+
+    @layer
     def language_names(self) -> DataFrame:
         return self.landed("language_names")
 

@@ -9,6 +9,7 @@ session's shared work area each time.
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from ludex.operators import applist, details, distribution, documents, languages
 from ludex.plans import jobs
 from ludex.plans.catalogue import Catalogue, catalogue
 from ludex.schemas import GAME_FIELDS
+from ludex.sources.files import run_concurrently
 
 # ---------------------------------------------------------------- application list
 
@@ -426,11 +428,11 @@ def released_game_languages(spark: SparkSession, src: str, exclude: tuple[str, .
 
 def language_year_counts(spark: SparkSession, src: str) -> DataFrame:
     """Language rows per release year and language."""
-    return trends.language_year_counts(released_game_languages(spark, src))
+    return catalogue(spark, src).language_year_counts
 
 
 def _uncommon_counts(spark: SparkSession, src: str) -> DataFrame:
-    return trends.language_year_counts(released_game_languages(spark, src, tuple(trends.COMMON_LANGUAGES)))
+    return trends.drop_languages(catalogue(spark, src).language_year_counts, trends.COMMON_LANGUAGES)
 
 
 def top_uncommon_languages(spark: SparkSession, src: str, k: int = 15, by: str = "years") -> DataFrame:
@@ -460,28 +462,33 @@ def trend_endpoints(spark: SparkSession, src: str, k: int = 15, by: str = "years
 
 
 def catalogue_reports(spark: SparkSession, src: str) -> DataFrame:
-    """Whole reporting job in a fresh folder; returns (report_name, row_count) per written report."""
-    named = {
-        "top_tags": top_tags(spark, src),
-        "rarest_tags": rarest_tags(spark, src),
-        "top_title_words": top_title_words(spark, src),
-        "tag_cloud_weights": tag_cloud_weights(spark, src),
-        "title_cloud_weights": title_cloud_weights(spark, src),
-        "top_revenue_games": top_revenue_games(spark, src),
-        "most_expensive_games": most_expensive_games(spark, src),
-        "price_histogram_200": price_histogram_200(spark, src),
-        "price_histogram_50": price_histogram_50(spark, src),
-        "price_summary": price_summary(spark, src),
-        "rating_histogram": rating_histogram(spark, src),
-        "rating_summary": rating_summary(spark, src),
-        "rating_describe": rating_describe(spark, src),
-        "highest_rated_games": highest_rated_games(spark, src),
-        "most_loved_games": most_loved_games(spark, src),
-        "language_year_counts": language_year_counts(spark, src),
-        "top_uncommon_languages": top_uncommon_languages(spark, src),
-        "uncommon_language_trend": uncommon_language_trend(spark, src),
-        "language_year_pivot": language_year_pivot(spark, src),
-        "trend_endpoints": trend_endpoints(spark, src),
-    }
+    """Whole reporting job in a fresh folder; returns (report_name, row_count) per written report.
+
+    Some reports take a small eager step while being planned (histogram
+    bounds, median numbering, pivot columns), so the reports are planned
+    concurrently, then written concurrently.
+    """
+    reports_in_order = (
+        top_tags,
+        rarest_tags,
+        top_title_words,
+        tag_cloud_weights,
+        title_cloud_weights,
+        top_revenue_games,
+        most_expensive_games,
+        price_histogram_200,
+        price_histogram_50,
+        price_summary,
+        rating_histogram,
+        rating_summary,
+        rating_describe,
+        highest_rated_games,
+        most_loved_games,
+        language_year_counts,
+        top_uncommon_languages,
+        uncommon_language_trend,
+        language_year_pivot,
+        trend_endpoints,
+    )
+    named = run_concurrently({fn.__name__: partial(fn, spark, src) for fn in reports_in_order})
     return jobs.write_reports(named, new_run_dir(spark, "reports"))
-

@@ -273,6 +273,22 @@ def test_language_trend(spark):
     assert rows(pivot) == [(2020, 1, 50), (2021, 1, 0)]
 
 
+def test_dropping_languages_after_counting_equals_counting_without_them(spark):
+    overall = spark.createDataFrame(
+        [(1, dt.date(2015, 3, 1), False), (2, dt.date(2016, 1, 1), False), (3, dt.date(2016, 7, 1), False)],
+        "steam_appid bigint, release_date date, coming_soon boolean",
+    )
+    langs = spark.createDataFrame(
+        [(1, 0, 0, "English"), (1, 1, 0, "Thai"), (1, 2, 0, "Thai"), (2, 0, 0, None), (2, 1, 0, "French"),
+         (2, 2, 0, "Korean"), (3, 0, 0, ""), (3, 1, 0, "Korean")],
+        "steam_appid bigint, pos int, piece int, supported_language string",
+    )
+    common = trends.COMMON_LANGUAGES
+    direct = trends.language_year_counts(trends.released_game_languages(overall, langs, common))
+    dropped = trends.drop_languages(trends.language_year_counts(trends.released_game_languages(overall, langs)), common)
+    assert sorted(rows(dropped)) == sorted(rows(direct)) == [(2015, "Thai", 2), (2016, "", 1), (2016, "Korean", 2)]
+
+
 def test_dense_index_follows_global_order(spark):
     df = spark.range(0, 5000, 1, 7).select(((F.col("id") * 7919) % 5000).alias("k"))
     numbered = documents.number_arrivals(df, ["k"], "seq", 1000)
