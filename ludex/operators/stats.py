@@ -55,7 +55,8 @@ def project_stats(responses: DataFrame) -> DataFrame:
 
 def stats_rows(responses: DataFrame, worklist: DataFrame) -> DataFrame:
     """One statistics row per distinct worklist game with a qualifying response."""
-    wanted = worklist.select("steam_appid").where(F.col("steam_appid").isNotNull())
+    # the worklist repeats a game once per stored copy: reduce it to distinct ids (combined map-side)
+    wanted = worklist.select("steam_appid").where(F.col("steam_appid").isNotNull()).distinct()
     # reduce to one response per id first (partial, before any shuffle), then keep worklist ids
     first = first_per_key(qualifying_responses(responses), ["steam_appid"], ["fetched_at", "response_id"])
     return project_stats(first.join(wanted, "steam_appid", "left_semi")).select(*STATS_COLUMNS)
@@ -64,8 +65,9 @@ def stats_rows(responses: DataFrame, worklist: DataFrame) -> DataFrame:
 def stats_pending(worklist: DataFrame, stats: DataFrame) -> DataFrame:
     """Distinct worklist games without statistics, named by their first worklist row (nulls last)."""
     done = stats.select("steam_appid").distinct()
-    missing = worklist.where(F.col("steam_appid").isNotNull()).join(done, "steam_appid", "left_anti")
-    return missing.groupBy("steam_appid").agg(F.min("name").alias("name"))
+    # one row per game first (partial aggregation before the shuffle), then the anti join
+    named = worklist.where(F.col("steam_appid").isNotNull()).groupBy("steam_appid").agg(F.min("name").alias("name"))
+    return named.join(done, "steam_appid", "left_anti")
 
 
 def stats_missing(worklist: DataFrame, stats: DataFrame) -> DataFrame:
