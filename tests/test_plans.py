@@ -73,3 +73,27 @@ def test_heavy_steps_have_no_single_partition_exchange(spark, sf001):
     ]
     for df in heavy:
         assert "SinglePartition" not in plan_text(df)
+
+
+def hot_worklist(spark, rows_total=3000):
+    """A statistics worklist where one game id holds a third of all rows (made up for the test)."""
+    data = [(7 if i % 3 == 0 else 1000 + i, f"g{i}") for i in range(rows_total)]
+    return spark.createDataFrame(data, "steam_appid bigint, name string")
+
+
+def test_hot_worklist_id_is_reduced_before_the_shuffle(spark):
+    worklist = hot_worklist(spark).repartition(7)
+    done = spark.createDataFrame([(1001,)], "steam_appid bigint")
+    pending = stats.stats_pending(worklist, done)
+    plan = plan_text(pending)
+    assert "partial_min(" in plan and plan.index("Exchange") < plan.index("partial_min(")
+    names = {r["steam_appid"]: r["name"] for r in pending.collect()}
+    assert names[7] == "g0" and 1001 not in names and len(names) == 2000
+
+    body = json.dumps({"positive": 1, "negative": 0, "owners": "0 .. 20,000", "tags": {}})
+    responses = spark.createDataFrame(
+        [(i, 7, dt.datetime(2025, 1, 1) + dt.timedelta(seconds=i), 200, body) for i in range(3)],
+        "response_id bigint, steam_appid bigint, fetched_at timestamp, http_status int, body string",
+    )
+    got = stats.stats_rows(responses, worklist).collect()
+    assert [(r["steam_appid"], r["positive"], r["owners"]) for r in got] == [(7, 1, "0 .. 20,000")]
