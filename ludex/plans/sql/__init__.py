@@ -3,7 +3,7 @@
 Each ``<query>.sql`` file reads the landed tables registered as views under
 their table names.  A file whose first line is ``-- with: <fragment>`` is
 appended to the CTEs of ``<fragment>.sql`` (fragment names start with an
-underscore and are not queries).  Tests run them next to the Spark queries
+underscore and are not queries); a fragment may itself name another.  Tests run them next to the Spark queries
 and compare.
 """
 
@@ -20,16 +20,15 @@ def _texts() -> dict[str, str]:
     return out
 
 
+def _resolved(name: str, texts: dict[str, str]) -> str:
+    text = texts[name]
+    first, _, rest = text.partition("\n")
+    if first.startswith("-- with: "):
+        return _resolved(first[len("-- with: "):].strip(), texts).rstrip() + "\n" + rest
+    return text
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> complete SQL text, for every query file in this package."""
     texts = _texts()
-    out = {}
-    for name, text in texts.items():
-        if name.startswith("_"):
-            continue
-        first, _, rest = text.partition("\n")
-        if first.startswith("-- with: "):
-            fragment = texts[first[len("-- with: "):].strip()].rstrip()
-            text = fragment + "\n" + rest
-        out[name] = text
-    return dict(sorted(out.items()))
+    return {name: _resolved(name, texts) for name in sorted(texts) if not name.startswith("_")}
