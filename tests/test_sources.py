@@ -82,3 +82,33 @@ def test_replace_table_gives_the_same_table_on_rerun(spark, tmp_path):
     first = spark_rows(files.replace_table(df, path))
     second = spark_rows(files.replace_table(df, path))
     assert first == second == spark_rows(df)
+
+
+def test_replace_tables_writes_every_table_concurrently(spark, tmp_path):
+    ledger = spark.createDataFrame(AWKWARD, LEDGER)
+    named = {f"part{i}": ledger.where(F.col("appid") % 3 == i) for i in range(3)}
+    named["all"] = ledger
+    stored = files.replace_tables(named, str(tmp_path / "tables"), parallel=3)
+    assert sorted(stored) == sorted(named)
+    for name, df in named.items():
+        assert spark_rows(stored[name]) == spark_rows(df)
+    assert sorted(os.listdir(tmp_path / "tables")) == sorted(named)
+
+
+def test_concurrent_writes_report_a_failure_after_the_rest_finish(spark, tmp_path):
+    ledger = spark.createDataFrame(AWKWARD, LEDGER)
+    done = []
+
+    def good():
+        files.write_csv_table(ledger, str(tmp_path / "good"))
+        done.append("good")
+
+    def bad():
+        raise ValueError("cannot write")
+
+    try:
+        files.run_concurrently({"bad": bad, "good": good}, parallel=2)
+        raised = False
+    except ValueError:
+        raised = True
+    assert raised and done == ["good"]
