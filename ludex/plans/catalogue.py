@@ -29,7 +29,7 @@ from ludex.config import new_run_dir
 from ludex.operators import applist, details, documents, languages, pricing, reports, stats, tables, trends
 from ludex.plans import jobs
 from ludex.sources.files import replace_table
-from ludex.sources.landed import folder_fingerprint, read_landed
+from ludex.sources.landed import folder_fingerprint, qualified_folder, read_landed
 
 _CACHE: dict[tuple, "Catalogue"] = {}
 _LOCK = threading.Lock()
@@ -214,7 +214,7 @@ class Catalogue:
 
 def catalogue(spark: SparkSession, source_dir: str) -> Catalogue:
     """The shared catalogue of a landed folder for this session, rebuilt when the inputs change."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), folder_fingerprint(source_dir))
+    key = (spark.sparkContext.applicationId, qualified_folder(spark, source_dir), folder_fingerprint(spark, source_dir))
     with _LOCK:
         found = _CACHE.get(key)
         if found is None:

@@ -22,14 +22,26 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def folder_fingerprint(folder: str, names=LANDED_TABLES) -> tuple:
-    """Size and modification time of each landed table, to detect changed inputs."""
+def qualified_folder(spark: SparkSession, folder: str) -> str:
+    """The folder as a fully qualified URI of its file system (local, HDFS, object store)."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return str(path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString())
+
+
+def folder_fingerprint(spark: SparkSession, folder: str, names=LANDED_TABLES) -> tuple:
+    """Size and modification time of each landed table (file or folder), to detect changed inputs.
+
+    One status call per table on the table's own file system; nothing is
+    listed recursively, so the check stays cheap however many files land.
+    """
+    conf = spark._jsc.hadoopConfiguration()
     marks = []
     for name in names:
-        path = os.path.join(folder, f"{name}.parquet")
-        try:
-            st = os.stat(path)
-            marks.append((name, st.st_size, int(st.st_mtime)))
-        except OSError:
+        path = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, f"{name}.parquet"))
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            status = fs.getFileStatus(path)
+            marks.append((name, int(status.getLen()), int(status.getModificationTime())))
+        else:
             marks.append((name, None, None))
     return tuple(marks)
