@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,8 +23,19 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def _local(folder: str) -> str | None:
+    """The plain path of a local folder (no scheme or ``file:``), else None."""
+    parsed = urlparse(folder)
+    if parsed.scheme in ("", "file"):
+        return parsed.path if parsed.scheme else folder
+    return None
+
+
 def qualified_folder(spark: SparkSession, folder: str) -> str:
     """The folder as a fully qualified URI of its file system (local, HDFS, object store)."""
+    local = _local(folder)
+    if local is not None:
+        return "file:" + os.path.abspath(local)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return str(path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString())
 
@@ -31,9 +43,13 @@ def qualified_folder(spark: SparkSession, folder: str) -> str:
 def folder_fingerprint(spark: SparkSession, folder: str, names=LANDED_TABLES) -> tuple:
     """Size and modification time of each landed table (file or folder), to detect changed inputs.
 
-    One status call per table on the table's own file system; nothing is
-    listed recursively, so the check stays cheap however many files land.
+    One status call per table on the table's own file system (a local stat
+    for local folders); nothing is listed recursively, so the check stays
+    cheap however many files land.
     """
+    local = _local(folder)
+    if local is not None:
+        return tuple(_local_mark(name, os.path.join(local, f"{name}.parquet")) for name in names)
     conf = spark._jsc.hadoopConfiguration()
     marks = []
     for name in names:
@@ -45,3 +61,11 @@ def folder_fingerprint(spark: SparkSession, folder: str, names=LANDED_TABLES) ->
         else:
             marks.append((name, None, None))
     return tuple(marks)
+
+
+def _local_mark(name: str, path: str) -> tuple:
+    try:
+        st = os.stat(path)
+    except OSError:
+        return (name, None, None)
+    return (name, st.st_size, int(st.st_mtime * 1000))
