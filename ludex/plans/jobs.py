@@ -26,6 +26,7 @@ from ludex.sources.files import (
     read_json_documents,
     replace_table,
     replace_tables,
+    run_concurrently,
     write_json_chunks,
     write_json_documents,
 )
@@ -70,12 +71,17 @@ def write_run(df: DataFrame, folder: str, run: int) -> None:
 
 
 def ingest_app_list(envelopes: DataFrame, out_path: str) -> tuple[DataFrame, int]:
-    """Write the valid-application table (replacing it) and count pages that failed to parse."""
-    failures = applist.unparsed_envelopes(envelopes).count()
-    if failures:
-        log.warning("%d application-list pages are not valid JSON", failures)
-    table = replace_table(applist.valid_apps(envelopes), out_path)
-    return table, failures
+    """Write the valid-application table (replacing it) and count pages that failed to parse.
+
+    The count and the write are independent passes, submitted together.
+    """
+    done = run_concurrently({
+        "failures": lambda: applist.unparsed_envelopes(envelopes).count(),
+        "table": lambda: replace_table(applist.valid_apps(envelopes), out_path),
+    })
+    if done["failures"]:
+        log.warning("%d application-list pages are not valid JSON", done["failures"])
+    return done["table"], done["failures"]
 
 
 # ---------------------------------------------------------------- game details
