@@ -11,7 +11,9 @@
         FROM span WHERE lo0 IS NOT NULL
     )
 ), guess AS (
-    SELECT x, lo, hi, step, least(CAST(floor((x - lo) * norm) AS INTEGER), 199) AS b FROM v, p
+    SELECT x, (SELECT lo FROM p) AS lo, (SELECT hi FROM p) AS hi, (SELECT step FROM p) AS step,
+           least(CAST(floor((x - (SELECT lo FROM p)) * (SELECT norm FROM p)) AS INTEGER), 199) AS b
+    FROM v
 ), down AS (
     SELECT x, lo, hi, step, CASE WHEN x < (CASE WHEN b >= 200 THEN hi ELSE b * step + lo END) THEN b - 1 ELSE b END AS b FROM guess
 ), placed AS (
@@ -19,6 +21,8 @@
     FROM down
 ), counts AS (
     SELECT bin, count(*) AS c FROM placed GROUP BY bin
+), bins AS (
+    SELECT unnest(range(200)) AS i, lo, step FROM p
 )
-SELECT r.i AS bin, r.i * p.step + p.lo AS lo, r.i * p.step + p.lo + p.step AS hi, coalesce(c.c, 0) AS count
-FROM p CROSS JOIN range(200) AS r(i) LEFT JOIN counts c ON c.bin = r.i
+SELECT b.i AS bin, b.i * b.step + b.lo AS lo, b.i * b.step + b.lo + b.step AS hi, coalesce(c.c, 0) AS count
+FROM bins b LEFT JOIN counts c ON c.bin = b.i

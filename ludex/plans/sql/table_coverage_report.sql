@@ -1,8 +1,9 @@
 -- with: _game_tables
 -- Games covered by the game-type and language tables, and how many flattening lost.
-, total AS (SELECT count(*) AS total_games FROM games)
-SELECT 'gametype_info' AS table_name, g.unique_games, t.total_games, t.total_games - g.unique_games AS games_lost
-FROM (SELECT count(DISTINCT steam_appid) AS unique_games FROM gametype_info) g, total t
-UNION ALL
-SELECT 'language_info', l.unique_games, t.total_games, t.total_games - l.unique_games
-FROM (SELECT count(DISTINCT steam_appid) AS unique_games FROM language_info) l, total t
+, covered AS (
+    SELECT 'gametype_info' AS table_name, count(DISTINCT steam_appid) AS unique_games FROM gametype_info
+    UNION ALL
+    SELECT 'language_info', count(DISTINCT steam_appid) FROM language_info
+)
+SELECT table_name, unique_games, (SELECT count(*) FROM games) AS total_games, (SELECT count(*) FROM games) - unique_games AS games_lost
+FROM covered
