@@ -112,3 +112,17 @@ def test_concurrent_writes_report_a_failure_after_the_rest_finish(spark, tmp_pat
     except ValueError:
         raised = True
     assert raised and done == ["good"]
+
+
+def test_landed_folder_key_and_fingerprint(spark, tmp_path):
+    from ludex.sources.landed import folder_fingerprint, qualified_folder
+
+    folder = tmp_path / "landed"
+    files.replace_table(spark.createDataFrame(AWKWARD, LEDGER), str(folder / "prior_ledger.parquet"))
+    plain, uri = str(folder), "file:" + str(folder)
+    assert qualified_folder(spark, plain) == qualified_folder(spark, uri) == qualified_folder(spark, plain + "/")
+    before = folder_fingerprint(spark, plain)
+    assert before == folder_fingerprint(spark, uri)
+    assert dict((n, s) for n, s, _ in before)["currency_rates"] is None
+    files.write_csv_table(spark.createDataFrame([("EUR", 1.1)], "currency string, rate double"), str(folder / "currency_rates.parquet"))
+    assert folder_fingerprint(spark, plain) != before
