@@ -1,7 +1,3 @@
--- with: _collection_run
+-- with: _game_tables
 -- Age ratings per game; null where any enclosing level is missing.
-SELECT steam_appid,
-       CASE WHEN json_type(data, '$.ratings.esrb') = 'OBJECT' THEN json_extract_string(data, '$.ratings.esrb.rating') END AS esrb_rating,
-       CASE WHEN json_type(data, '$.ratings.esrb') = 'OBJECT' THEN json_extract_string(data, '$.ratings.esrb.descriptors') END AS esrb_descriptors,
-       CASE WHEN json_type(data, '$.ratings.pegi') = 'OBJECT' THEN json_extract_string(data, '$.ratings.pegi.rating') END AS pegi_rating
-FROM games
+SELECT * FROM content_info

@@ -1,9 +1,3 @@
--- with: _collection_run
+-- with: _game_tables
 -- Price block per game in hundredths, with defaults for games without one.
-SELECT steam_appid,
-       coalesce(CASE WHEN json_type(data, '$.is_free') = 'BOOLEAN' THEN json_extract_string(data, '$.is_free') = 'true' END, false) AS is_free,
-       coalesce(CASE WHEN json_type(data, '$.price_overview') = 'OBJECT' THEN json_extract_string(data, '$.price_overview.currency') END, 'N/A') AS currency,
-       coalesce(CASE WHEN json_type(data, '$.price_overview.discount_percent') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(data, '$.price_overview.discount_percent') AS BIGINT) END, 0) AS discount_percent,
-       CASE WHEN json_type(data, '$.price_overview.initial') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(data, '$.price_overview.initial') AS BIGINT) END AS initial_price,
-       CASE WHEN json_type(data, '$.price_overview.final') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(data, '$.price_overview.final') AS BIGINT) END AS final_price
-FROM games
+SELECT * FROM pricing_info
