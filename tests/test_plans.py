@@ -97,3 +97,32 @@ def test_hot_worklist_id_is_reduced_before_the_shuffle(spark):
     )
     got = stats.stats_rows(responses, worklist).collect()
     assert [(r["steam_appid"], r["positive"], r["owners"]) for r in got] == [(7, 1, "0 .. 20,000")]
+
+
+def test_a_layer_asked_for_by_many_threads_is_built_once():
+    import threading
+    import time
+    from concurrent.futures import ThreadPoolExecutor
+
+    from ludex.plans.catalogue import layer
+
+    class Layers:
+        def __init__(self):
+            self._layer_lock = threading.RLock()
+            self.builds = 0
+
+        @layer
+        def base(self):
+            self.builds += 1
+            time.sleep(0.05)
+            return object()
+
+        @layer
+        def derived(self):
+            return (self.base, object())
+
+    layers = Layers()
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        got = list(pool.map(lambda _: layers.derived, range(16)))
+    assert layers.builds == 1
+    assert all(g is got[0] for g in got)
