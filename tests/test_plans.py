@@ -126,3 +126,9 @@ def test_a_layer_asked_for_by_many_threads_is_built_once():
         got = list(pool.map(lambda _: layers.derived, range(16)))
     assert layers.builds == 1
     assert all(g is got[0] for g in got)
+
+
+@pytest.mark.parametrize("name", ["top_uncommon_languages", "uncommon_language_trend", "language_year_counts"])
+def test_trend_reports_read_the_shared_yearly_counts(spark, sf001, name):
+    read = getattr(q, name)(spark, sf001).inputFiles()
+    assert read and all("/language_year_counts/" in path for path in read)
