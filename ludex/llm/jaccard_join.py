@@ -12,6 +12,9 @@ triangle inequality. The join uses it with two kinds of pivots:
    cell, documents divide into Voronoi regions of some pivots, boundary documents are copied by the
    triangle inequality, and regions are joined recursively.
 
+Documents first come to their cells as short bit strings, whose Hamming distance never exceeds the number of
+shingles that two sets don't share. Only documents with a possible partner follow with their whole sets.
+
 Rarity comes from a table of fixed size that counts the shingles of all documents by hash. Any such order is
 exact; a good one keeps phrases that many documents share from making large regions.
 """
@@ -34,6 +37,8 @@ from ludex.llm.shingles import mix, shingle_sets
 RARITY_BITS, BLOCK_BITS = 22, 16
 #: Shingles of one cell that a task joins in memory; larger cells are split first.
 CELL_SHINGLES = 2_000_000
+#: What a document weighs besides its shingles.
+DOCUMENT_WEIGHT = 100
 #: Regions of at most so many documents are joined pair by pair.
 LEAF_DOCUMENTS = 48
 PIVOTS = 8
@@ -56,8 +61,9 @@ def near_duplicate_groups(
     as 64-bit hashes.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    scanned = cut(texts.mapInArrow(_profiles(width), "doc_id long, n_shingles long, key long, block int, counts binary"))
+    scanned = cut(texts.mapInArrow(_profiles(width), _PROFILE))
     profiles = scanned.where("block is null").select("doc_id", "n_shingles", "key")
+    bits = scanned.where("bits is not null").select("key", "bits").dropDuplicates(["key"])
     rarity = texts.sparkSession.sparkContext.broadcast(_rarity(scanned.where("block is not null")))
 
     anchors = texts.select("text").mapInArrow(_anchors(width, percent, rarity), "anchor long, key long, n int")
@@ -65,14 +71,19 @@ def near_duplicate_groups(
         anchors.repartition("anchor").sortWithinPartitions("anchor", "key")
         .mapInArrow(_cells, "cell long, key long, n int").distinct()
     )
-    wanted = small_or_shuffled(cut(members.select("key").distinct()))
-    sets = (
-        texts.select("text").mapInArrow(_sets(width), "key long, shingles binary")
-        .join(wanted, "key", "left_semi").dropDuplicates(["key"])
+
+    def sets_of(keys: DataFrame) -> DataFrame:
+        wanted = small_or_shuffled(cut(keys.select("key").distinct()))
+        sets = texts.select("text").mapInArrow(_sets(width), "key long, shingles binary")
+        return sets.join(wanted, "key", "left_semi").dropDuplicates(["key"])
+
+    members, links = _split_large_cells(members, sets_of, percent, cell_shingles)
+    members = cut(
+        members.join(bits, "key").select("cell", "key", "n", "bits")
+        .groupBy("cell").applyInArrow(_possible(percent), "cell long, key long")
     )
-    members, links = _split_large_cells(members, sets, percent, cell_shingles)
     found = (
-        members.join(sets, "key").select("cell", "key", "shingles")
+        members.join(sets_of(members), "key").select("cell", "key", "shingles")
         .groupBy("cell").applyInArrow(_join_cell(percent), "a long, b long")
     )
     groups = connected_components(found.union(links) if links else found)
@@ -92,26 +103,40 @@ def _key(shingles: np.ndarray) -> int:
         return int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))]))[0].view(np.int64))
 
 
+_PROFILE = "doc_id long, n_shingles long, key long, bits binary, block int, counts binary"
+
+
+def _bits(shingles: np.ndarray) -> bytes:
+    """For each residue of the hashes, whether an odd number of shingles has it: a bit or two for a shingle."""
+    length = max(64, 1 << int(len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(length - 1)).astype(np.int64), minlength=length) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
 def _profiles(width: int) -> Callable:
+    """A row for each document, and at the end of a task its blocks of the rarity table."""
+    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("key", pa.int64()), ("bits", pa.binary()), ("block", pa.int32()), ("counts", pa.binary())])
+
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << RARITY_BITS, dtype=np.uint32)
+        seen: set[int] = set()
         for batch in batches:
-            sizes, keys = [], []
+            sizes, keys, bits = [], [], []
             for s in shingle_sets(batch["text"], width):
-                sizes.append(len(s))
-                keys.append(_key(s) if len(s) else None)
                 np.add.at(counts, (s >> np.uint64(64 - RARITY_BITS)).astype(np.int64), 1)
-            none = pa.nulls(len(sizes))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), none.cast(pa.int32()), none.cast(pa.binary())],
-                ["doc_id", "n_shingles", "key", "block", "counts"],
+                key = _key(s) if len(s) else None
+                sizes.append(len(s))
+                keys.append(key)
+                bits.append(None if key is None or key in seen else _bits(s))
+                seen.add(key)
+            none = [None] * len(sizes)
+            yield pa.RecordBatch.from_pydict(
+                {"doc_id": batch["doc_id"], "n_shingles": sizes, "key": keys, "bits": bits, "block": none, "counts": none}, schema
             )
-        blocks = [(i, b) for i, b in enumerate(counts.reshape(-1, 1 << BLOCK_BITS)) if b.any()]
-        none = pa.nulls(len(blocks), pa.int64())
-        packed = [zstandard.compress(b.tobytes(), 1) for _, b in blocks]
-        yield pa.RecordBatch.from_arrays(
-            [none, none, none, pa.array([i for i, _ in blocks], pa.int32()), pa.array(packed, pa.binary())],
-            ["doc_id", "n_shingles", "key", "block", "counts"],
+        blocks = {i: zstandard.compress(b.tobytes(), 1) for i, b in enumerate(counts.reshape(-1, 1 << BLOCK_BITS)) if b.any()}
+        none = [None] * len(blocks)
+        yield pa.RecordBatch.from_pydict(
+            {"doc_id": none, "n_shingles": none, "key": none, "bits": none, "block": list(blocks), "counts": list(blocks.values())}, schema
         )
 
     return profiles
@@ -199,6 +224,33 @@ def _sets(width: int) -> Callable:
     return sets
 
 
+def _possible(percent: int) -> Callable:
+    """Of the documents in a cell, those whose bit strings allow a partner within the radius."""
+
+    def possible(cell: pa.Table) -> pa.Table:
+        n = cell["n"].to_numpy().astype(np.int64)
+        order = np.argsort(n, kind="stable")
+        n = n[order]
+        raw = cell["bits"].to_pylist()
+        words = [np.frombuffer(raw[i], dtype=np.uint64) for i in order]
+        lengths = np.array([len(w) for w in words])
+        keep = np.zeros(len(n), dtype=bool)
+        for length in np.unique(lengths):
+            # Sets within the radius have strings as long or half as long; a long one folds to half its length.
+            at = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+            table = np.stack([w if len(w) == length else w[:length] ^ w[length:] for w in (words[i] for i in at)])
+            for k, i in enumerate(at[lengths[at] == length]):
+                to = np.searchsorted(n[at], 100 * n[i] // percent, side="right")
+                apart = np.bitwise_count(table[k + 1 : to] ^ table[k]).sum(axis=1, dtype=np.int64)
+                # With a share of percent in common, at most (100 - p) / (100 + p) of all their shingles differ.
+                near = at[k + 1 : to][apart * (100 + percent) <= (100 - percent) * (n[i] + n[at[k + 1 : to]])]
+                keep[near] = True
+                keep[i] |= len(near) > 0
+        return cell.select(["cell", "key"]).take(pa.array(order[keep]))
+
+    return possible
+
+
 class _Region:
     """The sets of one cell, with distances between them and the groups that links have made."""
 
@@ -259,19 +311,22 @@ def _join_cell(percent: int) -> Callable:
     return join_cell
 
 
-def _split_large_cells(members: DataFrame, sets: DataFrame, percent: int, limit: int) -> tuple[DataFrame, DataFrame | None]:
+def _split_large_cells(
+    members: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, limit: int
+) -> tuple[DataFrame, DataFrame | None]:
     """Split cells of more than `limit` shingles into parts that a task can join; also return links found on the way.
 
     Each round links all documents of a large cell that lie within the radius of a pivot: they are one group,
     whatever the distances between them. Pivots are taken from outside the group while that shrinks the rest.
     Then every part of the group meets the rest, and every part of the rest every other.
     """
-    weights = members.groupBy("cell").agg(F.sum("n").alias("weight")).where(F.col("weight") > limit)
+    weight = F.col("n") + DOCUMENT_WEIGHT
+    weights = members.groupBy("cell").agg(F.sum(weight).alias("weight")).where(F.col("weight") > limit)
     large = cut(weights.select("cell"))
     if large.isEmpty():
         return members, None
     small = members.join(large, "cell", "left_anti")
-    sets = cut(sets.join(members.join(large, "cell").select("key").distinct(), "key", "left_semi"))
+    sets = cut(sets_of(members.join(large, "cell")))
     state = members.join(large, "cell").withColumn("grouped", F.lit(False)).withColumn("used", F.lit(False))
     links, rest = None, None
     while True:
@@ -299,8 +354,8 @@ def _split_large_cells(members: DataFrame, sets: DataFrame, percent: int, limit:
     # What has been a pivot is compared with all; what is in the group needs no comparison within it.
     state = state.where("grouped or not used")
     parts = state.groupBy("cell").agg(
-        F.ceil(F.sum(F.when(F.col("grouped"), F.col("n")).otherwise(0)) * 2 / limit).alias("groups"),
-        F.ceil(F.sum(F.when(F.col("grouped"), 0).otherwise(F.col("n"))) * 4 / limit).alias("rests"),
+        F.ceil(F.sum(F.when(F.col("grouped"), weight).otherwise(0)) * 2 / limit).alias("groups"),
+        F.ceil(F.sum(F.when(F.col("grouped"), 0).otherwise(weight)) * 4 / limit).alias("rests"),
     ).where("rests > 0")
     part = F.pmod(F.xxhash64("key"), F.when(F.col("grouped"), F.greatest("groups", F.lit(1))).otherwise(F.col("rests")))
     placed = state.join(parts, "cell").withColumn("part", part)

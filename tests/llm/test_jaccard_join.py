@@ -46,7 +46,7 @@ def rows(seed):
     return [*out, (None, texts[70]), out[3], out[3]]
 
 
-@pytest.mark.parametrize("cell_shingles", [2_000_000, 900])
+@pytest.mark.parametrize("cell_shingles", [2_000_000, 4_000])
 def test_groups_equal_those_of_all_pairs(spark, cell_shingles):
     data = rows(1)
     docs = spark.createDataFrame([(i, t, 0, "x") for i, t in data], "doc_id long, text string, key int, cell string")
