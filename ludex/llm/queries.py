@@ -5,14 +5,37 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ludex.config import new_run_dir
 from ludex.llm.jaccard_join import near_duplicate_groups
+from ludex.llm.packing import pack_documents
+from ludex.llm.token_files import read_token_files, write_token_files
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by 80 percent or more."""
     return near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def token_id_files(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each document's ids lie in freshly written token files, with a checksum of the ids read back."""
+    out = new_run_dir(spark, "token-files")
+    write_token_files(_table(spark, folder, "documents"), out, tokenizer or _tokenizer("word_bpe_49k.json"))
+    return read_token_files(spark, out).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """The place of every piece of every document in training sequences of 1,024 tokens."""
+    packed = pack_documents(_table(spark, folder, "documents"), tokenizer or _tokenizer("byte_bpe_50k.json"))
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
