@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.config import new_run_dir
+from ludex.llm.decontamination import benchmark_leaks
 from ludex.llm.jaccard_join import near_duplicate_groups
 from ludex.llm.packing import pack_documents
+from ludex.llm.secrets import findings_by_path, scan_blobs
 from ludex.llm.token_files import read_token_files, write_token_files
 
 
@@ -39,3 +41,32 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = N
     return packed.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold half of a benchmark item or more, with the item and the share found."""
+    return benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+#: The order of the rules whose spans the secrets report counts.
+SECRET_KINDS = ("assign", "access", "hex")
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of each document by kind, with a digest of the places of the three main kinds."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    found = findings_by_path(documents, scan_blobs(documents))
+    rank = lambda f: F.coalesce(F.nullif(F.array_position(F.array(*map(F.lit, SECRET_KINDS)), f["rule"]), F.lit(0)), F.lit(99))
+    ordered = F.array_sort(F.transform("findings", lambda f: F.struct(
+        f["start"].alias("start"), rank(f).alias("rank"), f["rule"].alias("rule"), f["end"].alias("end"))))
+    base = F.filter("found", lambda f: f["rank"] < 99)
+    return found.select("doc_id", ordered.alias("found")).select(
+        "doc_id",
+        *(F.size(F.filter("found", lambda f, k=k: f["rule"] == k)).cast("long").alias(f"n_{k}") for k in SECRET_KINDS),
+        F.sha2(_joined(base, "rule"), 256).alias("base_sha256"),
+        _joined(F.col("found"), "rule").alias("spans"),
+    )
+
+
+def _joined(spans: Column, kind: str) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s[kind], s["start"], s["end"])), ",")
