@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from ludex.config import new_run_dir
 from ludex.llm.decontamination import benchmark_leaks
+from ludex.llm.html_text import extract_main_text
 from ludex.llm.jaccard_join import near_duplicate_groups
+from ludex.llm.language import identify_language, learn_languages
 from ludex.llm.packing import pack_documents
+from ludex.llm.personal_data import PERSONAL_KINDS, find_personal_data
 from ludex.llm.secrets import findings_by_path, scan_blobs
 from ludex.llm.token_files import read_token_files, write_token_files
 
@@ -62,11 +65,42 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("found", lambda f: f["rank"] < 99)
     return found.select("doc_id", ordered.alias("found")).select(
         "doc_id",
-        *(F.size(F.filter("found", lambda f, k=k: f["rule"] == k)).cast("long").alias(f"n_{k}") for k in SECRET_KINDS),
+        *(_count("found", "rule", k).alias(f"n_{k}") for k in SECRET_KINDS),
         F.sha2(_joined(base, "rule"), 256).alias("base_sha256"),
         _joined(F.col("found"), "rule").alias("spans"),
     )
 
 
+def _count(spans: str, field: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s[field] == kind)).cast("long")
+
+
 def _joined(spans: Column, kind: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s[kind], s["start"], s["end"])), ",")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of each document by kind, with a digest of the places of the four main kinds."""
+    found = find_personal_data(_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    base = F.filter("spans", lambda s: s["kind"].isin(*PERSONAL_KINDS))
+    return found.select(
+        "doc_id",
+        *(_count("spans", "kind", k).alias(f"n_{k}") for k in PERSONAL_KINDS),
+        F.sha2(_joined(base, "kind"), 256).alias("base_sha256"),
+        _joined(F.col("spans"), "kind").alias("spans"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from two thirds of them; the others are held out for testing."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1, F.lit(False))
+    model = learn_languages(documents.where(~held_out))
+    return identify_language(documents.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted"
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(_table(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
