@@ -18,7 +18,7 @@ SLICE = 4_000
 LEVEL = 6
 #: Texts whose best and second-best sizes differ by less than this share are rejected, if they have this many bytes
 #: of letters; a shorter text can't be told to be in no language.
-LEAST_MARGIN, JUDGED_BYTES = 0.005, 400
+LEAST_MARGIN, JUDGED_BYTES = 0.002, 400
 UNKNOWN = "und"
 _OTHER = re.compile(r"[\W\d_]+")
 

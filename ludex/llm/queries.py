@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.config import new_run_dir
+from ludex.llm.chat_format import conversation_digests, format_conversations
 from ludex.llm.decontamination import benchmark_leaks
+from ludex.llm.frames import cut
 from ludex.llm.html_text import extract_main_text
 from ludex.llm.jaccard_join import near_duplicate_groups
 from ludex.llm.language import identify_language, learn_languages
+from ludex.llm.neighbours import nearest, usable
 from ludex.llm.packing import pack_documents
 from ludex.llm.personal_data import PERSONAL_KINDS, find_personal_data
 from ludex.llm.secrets import findings_by_path, scan_blobs
@@ -26,6 +29,18 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours, among all vectors, of every vector whose id is divisible by 20."""
+    vectors = cut(usable(_table(spark, folder, "embeddings")))
+    return nearest(vectors, vectors.where("id % 20 = 0"))
+
+
+def formatted_conversations(turns: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """What each conversation holds after formatting for training, read back from the token ids."""
+    tokenizer = tokenizer or _tokenizer("byte_bpe_50k.json")
+    return conversation_digests(format_conversations(turns, tokenizer), tokenizer)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by 80 percent or more."""
     return near_duplicate_groups(_table(spark, folder, "documents"))

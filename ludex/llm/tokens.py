@@ -23,12 +23,14 @@ class WordEncoder:
     """Encodes texts with a tokenizer file whose tokens never span the start of a word.
 
     That holds for byte-level BPE, whose pre-tokenizer joins one space to the word after it, and for BPE
-    that drops white space. The ids equal those of encoding each text as a whole.
+    that drops white space. The ids equal those of encoding each text as a whole. The names of special tokens in a
+    text become these tokens, or ordinary text if `special_tokens` is false.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_tokens: bool = True):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = not special_tokens
         ids = {m: self.tokenizer.encode(f" {m}", add_special_tokens=False).ids for m in _MARKS}
         self.mark = next(((m, i[0]) for m, i in ids.items() if len(i) == 1), None)
         self.after_space: dict[str, bytes] = {}
@@ -69,6 +71,6 @@ class WordEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, special_tokens: bool = True) -> WordEncoder:
     """The encoder of a file; tasks that run in one Python worker share it."""
-    return WordEncoder(path)
+    return WordEncoder(path, special_tokens)
