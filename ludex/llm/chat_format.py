@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludex.llm.frames import map_texts
 from ludex.llm.tokens import word_encoder
 
 #: Roles with reserved ids, which follow the tokenizer's vocabulary in this order; then those for other roles and ends.
@@ -54,7 +55,7 @@ def format_conversations(turns: DataFrame, tokenizer: str) -> DataFrame:
         F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
     )
     ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    return ordered.mapInArrow(_formatter(tokenizer), FORMATTED)
+    return map_texts(ordered, _formatter(tokenizer), FORMATTED)
 
 
 def _formatter(tokenizer: str) -> Callable:

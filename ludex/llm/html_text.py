@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludex.llm.frames import map_texts
+
 #: Lines of a window, and the characters it needs on pages that don't mark their article.
 WINDOW, LEAST_CHARACTERS = 3, 60
 
@@ -143,4 +145,4 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", text_column:
             yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), texts], [*names, text_column])
 
     schema = pages.select(*names).withColumn(text_column, F.lit("").cast("string")).schema
-    return pages.select(*dict.fromkeys([*names, html_column])).mapInArrow(extract, schema)
+    return map_texts(pages.select(*dict.fromkeys([*names, html_column])), extract, schema)

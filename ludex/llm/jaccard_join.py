@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludex.llm.components import connected_components
-from ludex.llm.frames import cut, small_or_shuffled
+from ludex.llm.frames import cut, map_texts, small_or_shuffled
 from ludex.llm.shingles import mix, shingle_sets
 
 #: Counters of the rarity table: 2 ** 22, sent in blocks of 2 ** 16.
@@ -61,12 +61,12 @@ def near_duplicate_groups(
     as 64-bit hashes.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    scanned = cut(texts.mapInArrow(_profiles(width), _PROFILE))
+    scanned = cut(map_texts(texts, _profiles(width), _PROFILE))
     profiles = scanned.where("block is null").select("doc_id", "n_shingles", "key")
     bits = scanned.where("bits is not null").select("key", "bits").dropDuplicates(["key"])
     rarity = texts.sparkSession.sparkContext.broadcast(_rarity(scanned.where("block is not null")))
 
-    anchors = texts.select("text").mapInArrow(_anchors(width, percent, rarity), "anchor long, key long, n int")
+    anchors = map_texts(texts.select("text"), _anchors(width, percent, rarity), "anchor long, key long, n int")
     members = cut(
         anchors.repartition("anchor").sortWithinPartitions("anchor", "key")
         .mapInArrow(_cells, "cell long, key long, n int").distinct()
@@ -74,7 +74,7 @@ def near_duplicate_groups(
 
     def sets_of(keys: DataFrame) -> DataFrame:
         wanted = small_or_shuffled(cut(keys.select("key").distinct()))
-        sets = texts.select("text").mapInArrow(_sets(width), "key long, shingles binary")
+        sets = map_texts(texts.select("text"), _sets(width), "key long, shingles binary")
         return sets.join(wanted, "key", "left_semi").dropDuplicates(["key"])
 
     members, links = _split_large_cells(members, sets_of, percent, cell_shingles)

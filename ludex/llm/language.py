@@ -11,6 +11,8 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludex.llm.frames import map_texts
+
 #: Labelled documents of a language that make its dictionary, and the characters taken from each.
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 200, 1_000
 #: Texts are compressed in slices, so that every part is measured against the dictionary and not its own past.
@@ -65,7 +67,7 @@ def identify_language(documents: DataFrame, model: LanguageModel, least_margin:
     rows = documents.drop(*added)
     schema = rows.withColumns({n: F.lit(None).cast(t) for n, t in added.items()}).schema
     shared = documents.sparkSession.sparkContext.broadcast(sorted(model.dictionaries.items()))
-    return rows.mapInArrow(_identifier(shared, least_margin, text_column), schema)
+    return map_texts(rows, _identifier(shared, least_margin, text_column), schema)
 
 
 def _identifier(shared, least_margin: float, text_column: str) -> Callable:

@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludex.llm.frames import map_texts
 from ludex.llm.tokens import word_encoder
 
 #: Pieces that are divided into windows together.
@@ -83,7 +84,7 @@ def pack_documents(
     task's number and are the same when a lost task runs again.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    return texts.mapInArrow(_packer(tokenizer, capacity, end_id), _SCHEMA)
+    return map_texts(texts, _packer(tokenizer, capacity, end_id), _SCHEMA)
 
 
 def _packer(tokenizer: str, capacity: int, end_id: int) -> Callable:

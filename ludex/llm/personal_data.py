@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludex.llm.frames import map_texts
+
 #: Kinds whose form alone is enough; the words around them only change the score.
 PERSONAL_KINDS = ("email", "ip", "card", "phone")
 #: All kinds, in the order in which a text's spans are listed.
@@ -147,4 +149,4 @@ def _with_spans(documents: DataFrame, text_column: str, spans_column: str | None
 
     rows = documents.select(*names)
     schema = rows.schema if spans_column is None else rows.withColumn(spans_column, F.lit(None).cast(SPANS)).schema
-    return rows.mapInArrow(add, schema)
+    return map_texts(rows, add, schema)

@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ludex.llm.frames import map_texts
 from ludex.llm.tokens import word_encoder
 
 MAGIC = b"TOKP"
@@ -46,7 +47,7 @@ def write_token_files(
         documents.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
         .repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"), "text")
     )
-    written = ordered.mapInArrow(_writer(folder, tokenizer, end_id), "part int, file string, n_documents long, n_tokens long")
+    written = map_texts(ordered, _writer(folder, tokenizer, end_id), "part int, file string, n_documents long, n_tokens long")
     written.write.parquet(f"{folder}/manifest")
 
 

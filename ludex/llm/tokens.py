@@ -11,7 +11,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids a Python worker remembers; beyond that it keeps those it has met in several batches.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 #: A cut before a space that something visible follows never parts a token of the tokenizers read here.
 _CUT = re.compile(r"(?= \S)")
 _ODD = re.compile(r" \s| \Z")
