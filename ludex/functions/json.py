@@ -20,13 +20,14 @@ def members(col: Column | str) -> Column:
 
 
 def is_valid_json(col: Column | str) -> Column:
-    """True when the text parses as JSON (``null`` included)."""
-    return F.try_parse_json(_c(col)).isNotNull()
-
-
-def is_object_text(col: Column | str) -> Column:
-    """True when a raw JSON member text holds an object."""
-    return F.coalesce(F.ltrim(_c(col)).startswith("{"), F.lit(False))
+    """True when the whole text is one JSON value (``null`` included).
+
+    The parser reads the first value of a text and accepts single quotes; as
+    the only element of a list, a text with anything after its value fails.
+    Repeated keys are valid.
+    """
+    alone = F.from_json(F.concat(F.lit("["), _c(col), F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(alone) == 1, F.lit(False))
 
 
 def variant_kind(variant: Column, path: str) -> Column:

@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 
 from ludex.functions.json import is_valid_json
 from ludex.operators.ordering import first_per_key
-from ludex.schemas import APP_LIST_BODY
+from ludex.schemas import APP_LIST_BODY, APP_LIST_ENTRY
 
 
 def app_list_entries(envelopes: DataFrame) -> DataFrame:
-    """All listed entries with their arrival position: (appid, name, fetched_at, envelope_id, pos)."""
-    parsed = envelopes.select("envelope_id", "fetched_at", F.from_json("body", APP_LIST_BODY).alias("page"))
+    """All listed entries with their arrival position: (appid, name, fetched_at, envelope_id, pos).
+
+    Entries are parsed one by one, so a malformed one doesn't cost its page the others.
+    """
+    valid = envelopes.where(is_valid_json("body"))
+    parsed = valid.select("envelope_id", "fetched_at", F.from_json("body", APP_LIST_BODY).alias("page"))
     return parsed.select(
-        "envelope_id", "fetched_at", F.posexplode(F.col("page.applist.apps")).alias("pos", "app")
-    ).select(
+        "envelope_id", "fetched_at", F.posexplode(F.col("page.applist.apps")).alias("pos", "entry")
+    ).withColumn("app", F.from_json("entry", APP_LIST_ENTRY)).select(
         F.col("app.appid").alias("appid"),
         F.col("app.name").alias("name"),
         "fetched_at",

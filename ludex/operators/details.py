@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludex.functions.json import is_object_text, is_valid_json, members
+from ludex.functions.json import is_valid_json, members
 from ludex.operators.ordering import first_per_key
 
 SUCCESS = "Success"
@@ -56,17 +56,20 @@ def classify_responses(resolved: DataFrame) -> DataFrame:
         F.when(status.isNull(), F.lit(NETWORK_ERROR))
         .when(status == 429, F.lit(RATE_LIMITED))
         .when(status != 200, F.concat(F.lit("HTTP "), status.cast("string")))
-        .when(F.col("_env").isNull() & ~is_valid_json("body"), F.lit(NETWORK_ERROR))
+        .when(~is_valid_json("body"), F.lit(NETWORK_ERROR))
         .when(F.col("_env").isNull() | ~F.map_contains_key(F.col("_env"), key), F.lit(NO_VALID_DATA))
         .when(~F.coalesce(F.col("_entry.success"), F.lit(False)), F.lit(INVALID_APP_ID))
-        .when(~is_object_text(F.col("_entry.data")), F.lit(NO_VALID_DATA))
+        .when(F.col("_head").isNull(), F.lit(NO_VALID_DATA))
         .when(~F.coalesce(doc_type == F.lit("game"), F.lit(False)),
               F.concat(F.lit("Not a game (Type: "), F.coalesce(doc_type, F.lit("None")), F.lit(" )")))
         .otherwise(F.lit(SUCCESS))
     )
     staged = resolved.select("appid", "http_status", "body", "landed_at", members("body").alias("_env"))
-    staged = staged.withColumn("_entry", F.from_json(F.try_element_at(F.col("_env"), key), "struct<success:boolean,data:string>"))
-    staged = staged.withColumn("_head", F.from_json(F.col("_entry.data"), "struct<type:string,steam_appid:bigint,name:string>"))
+    entry = F.try_element_at(F.col("_env"), key)
+    staged = staged.withColumn("_entry", F.from_json(entry, "struct<success:boolean,data:string>"))
+    # null unless data is an object; a JSON string that looks like one is not
+    head = F.from_json(entry, "struct<data:struct<type:string,steam_appid:bigint,name:string>>")["data"]
+    staged = staged.withColumn("_head", head)
     classified = staged.withColumn("status", verdict)
     has_doc = F.col("status").startswith("Not a game") | (F.col("status") == SUCCESS)
     return classified.select(

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludex.functions.json import members, text_int, variant_kind
+from ludex.functions.json import is_valid_json, members, text_int, variant_kind
 from ludex.operators.ordering import first_per_key
 
 COUNT_FIELDS = ["positive", "negative", "median_forever", "median_2weeks", "ccu"]
@@ -29,7 +29,7 @@ def stats_worklist(stored: DataFrame) -> DataFrame:
 def qualifying_responses(responses: DataFrame) -> DataFrame:
     """Responses with status 200 and a non-empty JSON object body."""
     keys = F.coalesce(F.size(F.json_object_keys("body")), F.lit(0))
-    return responses.where((F.col("http_status") == 200) & (keys > 0))
+    return responses.where((F.col("http_status") == 200) & (keys > 0) & is_valid_json("body"))
 
 
 def project_stats(responses: DataFrame) -> DataFrame:
@@ -87,15 +87,15 @@ def owners_columns(owners="owners", bound: str = "mid") -> dict:
     """
     if bound not in ("low", "mid", "high"):
         raise ValueError("bound must be low, mid or high")
-    text = F.regexp_replace(F.col(owners) if isinstance(owners, str) else owners, r"[,\s]", "")
+    text = F.regexp_replace(F.col(owners) if isinstance(owners, str) else owners, r"[, ]", "")
     is_range = text.rlike(_RANGE)
     low = F.when(is_range, F.regexp_extract(text, _RANGE, 1).try_cast("bigint")).otherwise(text.try_cast("bigint"))
     high = F.when(is_range, F.regexp_extract(text, _RANGE, 2).try_cast("bigint")).otherwise(text.try_cast("bigint"))
     both = low.isNotNull() & high.isNotNull()
     low, high = F.when(both, low), F.when(both, high)
-    total = low + high
-    # floor division by two, exact for counts below 2**53
-    mid = (total - F.pmod(total, F.lit(2))) / F.lit(2)
+    total = F.try_add(low, high)  # null where the sum is out of range
+    # division by two without its remainder, exact for counts below 2**53
+    mid = (total - total % F.lit(2)) / F.lit(2)
     estimate = {"low": low, "high": high, "mid": mid}[bound]
     return {"owners_low": low, "owners_high": high, "owners_estimate": estimate.cast("bigint")}
 

@@ -154,14 +154,14 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def coverage_report(children: dict[str, DataFrame], overall: DataFrame) -> DataFrame:
     """(table_name, unique_games, total_games, games_lost) for child tables against the game table."""
-    parts = []
-    for name, df in children.items():
-        parts.append(df.select(F.lit(name).alias("table_name"), "steam_appid", F.lit(0).alias("_game_row")))
-        parts.append(overall.select(F.lit(name).alias("table_name"), F.lit(None).cast("bigint").alias("steam_appid"), F.lit(1).alias("_game_row")))
-    counted = reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(
-        F.count_distinct("steam_appid").cast("bigint").alias("unique_games"),
-        F.sum("_game_row").cast("bigint").alias("total_games"),
-    )
+    games = overall.agg(F.count(F.lit(1)).cast("bigint").alias("total_games"))
+    parts = [
+        df.agg(F.count_distinct("steam_appid").cast("bigint").alias("unique_games"))
+        .select(F.lit(name).alias("table_name"), "unique_games", F.lit(1).alias("_all"))
+        for name, df in children.items()
+    ]
+    # one row for each table, even without games, joined to the one row of the game count
+    counted = reduce(DataFrame.unionByName, parts).join(games.withColumn("_all", F.lit(1)), "_all").drop("_all")
     return counted.withColumn("games_lost", F.col("total_games") - F.col("unique_games"))
 
 

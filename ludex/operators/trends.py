@@ -83,6 +83,18 @@ def keep_top_languages(counts: DataFrame, top: DataFrame) -> DataFrame:
     )
 
 
+#: Columns that a matrix of languages may have.
+MAX_LANGUAGE_COLUMNS = 5_000
+
+
+def language_columns(counts: DataFrame, limit: int = MAX_LANGUAGE_COLUMNS) -> list[str]:
+    """Every counted language in order of name; more than ``limit`` is an error, since none may be left out."""
+    names = [r[0] for r in counts.select("supported_language").distinct().orderBy("supported_language").limit(limit + 1).collect()]
+    if len(names) > limit:
+        raise ValueError(f"more than {limit} languages can't each have a column; repair the language names first")
+    return names
+
+
 def language_year_pivot(counts: DataFrame, languages: list[str]) -> DataFrame:
     """Year by language matrix, one column per given language in the given order, gaps filled with 0."""
     wide = counts.groupBy("release_year").pivot("supported_language", languages).agg(F.sum("game_count"))

@@ -179,10 +179,9 @@ class Catalogue:
     def rates(self) -> DataFrame:
         return self.landed("currency_rates")
 
-    @layer
-    def converted(self) -> DataFrame:
+    def converted(self, rounding: str = "exact") -> DataFrame:
         prices = self.pricing_info.select("steam_appid", "currency", F.col("final_price").alias("price_final"))
-        return pricing.convert_to_usd(prices, self.rates)
+        return pricing.convert_to_usd(prices, self.rates, rounding)
 
     @layer
     def overall(self) -> DataFrame:

@@ -235,9 +235,9 @@ def collect_game_stats(spark: SparkSession, src: str) -> DataFrame:
     return jobs.collect_game_stats(spark, cat.stored, cat.landed("stats_responses"), new_run_dir(spark, "collect-stats"))
 
 
-def owners_estimate(spark: SparkSession, src: str) -> DataFrame:
-    """Owner-count range as low, high and mid estimate."""
-    return stats.owners_estimate(catalogue(spark, src).stats, "mid")
+def owners_estimate(spark: SparkSession, src: str, bound: str = "mid") -> DataFrame:
+    """Owner-count range with its low, middle or high estimate."""
+    return stats.owners_estimate(catalogue(spark, src).stats, bound)
 
 
 def positive_ratio_by_game(spark: SparkSession, src: str) -> DataFrame:
@@ -254,9 +254,9 @@ def stats_merge(spark: SparkSession, src: str) -> DataFrame:
 # ---------------------------------------------------------------- cleaning
 
 
-def currency_conversion(spark: SparkSession, src: str) -> DataFrame:
-    """Prices in US cents where a rate exists."""
-    return catalogue(spark, src).converted
+def currency_conversion(spark: SparkSession, src: str, rounding: str = "exact") -> DataFrame:
+    """Prices in US cents where a rate exists, rounded exactly or truncated."""
+    return catalogue(spark, src).converted(rounding)
 
 
 def currency_conversion_report(spark: SparkSession, src: str) -> DataFrame:
@@ -446,12 +446,10 @@ def uncommon_language_trend(spark: SparkSession, src: str, k: int = 15, by: str
     return trends.keep_top_languages(counts, trends.top_languages(counts, k, by))
 
 
-def language_year_pivot(spark: SparkSession, src: str, k: int = 15, by: str = "years") -> DataFrame:
-    """Year by language matrix of the uncommon-language trend, columns in rank order."""
-    counts = _uncommon_counts(spark, src)
-    top = trends.top_languages(counts, k, by)
-    names = [r["supported_language"] for r in top.orderBy("rank").select("supported_language").collect()]
-    return trends.language_year_pivot(trends.keep_top_languages(counts, top), names)
+def language_year_pivot(spark: SparkSession, src: str) -> DataFrame:
+    """Year by language matrix of all yearly counts, columns in the order of the languages' names."""
+    counts = catalogue(spark, src).language_year_counts
+    return trends.language_year_pivot(counts, trends.language_columns(counts))
 
 
 def trend_endpoints(spark: SparkSession, src: str, k: int = 15, by: str = "years") -> DataFrame:

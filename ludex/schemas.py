@@ -8,7 +8,8 @@ converted with ``try_cast``; nested content that must be kept verbatim
 from __future__ import annotations
 
 # Body of one landed page of the public application list.
-APP_LIST_BODY = "struct<applist:struct<apps:array<struct<appid:bigint,name:string>>>>"
+APP_LIST_BODY = "struct<applist:struct<apps:array<string>>>"
+APP_LIST_ENTRY = "struct<appid:bigint,name:string>"
 
 # Landed detail responses and statistics responses.
 DETAIL_RESPONSES = (

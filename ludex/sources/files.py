@@ -92,7 +92,7 @@ def write_json_chunks(df: DataFrame, path: str, seq_col: str = "ingest_seq", siz
 
     ``seq_col`` must be a dense 0-based number; chunk ``c`` holds numbers
     ``c*size .. c*size+size-1`` and lands in its own ``chunk=<c>`` folder, zero
-    padded so that paths sort in chunk order.  A chunk is at most ``size``
+    padded so that paths of the first million sort in chunk order.  A chunk is at most ``size``
     documents, so gathering one chunk into one task is bounded.
     """
     doc = F.to_json(F.struct(*df.columns), JSON_OPTIONS)
@@ -101,7 +101,7 @@ def write_json_chunks(df: DataFrame, path: str, seq_col: str = "ingest_seq", siz
         .groupBy("_chunk")
         .agg(F.array_sort(F.collect_list(F.struct(F.col(seq_col).alias("seq"), doc.alias("doc")))).alias("docs"))
         .select(
-            F.lpad(F.col("_chunk").cast("string"), 6, "0").alias("chunk"),
+            F.format_string("%06d", "_chunk").alias("chunk"),
             F.concat(F.lit("["), F.array_join(F.transform("docs", lambda d: d["doc"]), ","), F.lit("]")).alias("value"),
         )
     )

@@ -41,11 +41,11 @@ def qualified_folder(spark: SparkSession, folder: str) -> str:
 
 
 def folder_fingerprint(spark: SparkSession, folder: str, names=LANDED_TABLES) -> tuple:
-    """Size and modification time of each landed table (file or folder), to detect changed inputs.
+    """The files, their bytes and the latest modification of each landed table, to detect changed inputs.
 
-    One status call per table on the table's own file system (a local stat
-    for local folders); nothing is listed recursively, so the check stays
-    cheap however many files land.
+    Files in partition subfolders count. Remote file systems sum up a folder in
+    one call, which gives no times below the top; there, a file replaced by one of
+    equal size goes unnoticed.
     """
     local = _local(folder)
     if local is not None:
@@ -56,16 +56,17 @@ def folder_fingerprint(spark: SparkSession, folder: str, names=LANDED_TABLES) ->
         path = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, f"{name}.parquet"))
         fs = path.getFileSystem(conf)
         if fs.exists(path):
-            status = fs.getFileStatus(path)
-            marks.append((name, int(status.getLen()), int(status.getModificationTime())))
+            total = fs.getContentSummary(path)
+            changed = fs.getFileStatus(path).getModificationTime()
+            marks.append((name, int(total.getLength()), (int(total.getFileCount()), int(changed))))
         else:
             marks.append((name, None, None))
     return tuple(marks)
 
 
 def _local_mark(name: str, path: str) -> tuple:
-    try:
-        st = os.stat(path)
-    except OSError:
+    files = [path] if os.path.isfile(path) else [os.path.join(d, f) for d, _, found in os.walk(path) for f in found]
+    if not files:
         return (name, None, None)
-    return (name, st.st_size, int(st.st_mtime * 1000))
+    stats = [os.stat(f) for f in files]
+    return (name, sum(s.st_size for s in stats), (len(stats), max(s.st_mtime_ns for s in stats)))
