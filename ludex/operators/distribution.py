@@ -7,7 +7,7 @@ empty input gives no rows.  Values are assigned as NumPy does: a first guess
 from the scaled offset, corrected against the computed bin edges.
 
 Order statistics are exact and distributed: values are range-sorted and
-numbered densely (see ``ordering.with_dense_index``), and the quantile at
+numbered densely (see ``ordering.with_rows_before``), and the quantile at
 probability p interpolates linearly between positions floor((n-1)p) and the
 next one.  Nothing is gathered into one task.
 """
@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludex.operators.ordering import with_dense_index
+from ludex.operators.ordering import with_rows_before
 
 HISTOGRAM_COLUMNS = "bin int, lo double, hi double, count bigint"
 
@@ -68,12 +68,12 @@ def _lerp(a: Column, b: Column, t: float) -> Column:
 def order_statistics(values: DataFrame, col: str, probs: dict[str, float], extra: dict[str, Column] | None = None) -> DataFrame:
     """One row: the exact linearly interpolated quantile for each named probability, plus ``extra`` aggregates over x."""
     v = _finite(values, col)
-    indexed = with_dense_index(v, ["x"], "_i")
-    n = indexed.count()
-    aggs = [expr.alias(name) for name, expr in (extra or {}).items()]
+    # equal values count as one row, so a price that most games share is no heavier than any other
+    placed = with_rows_before(v.groupBy("x").agg(F.count(F.lit(1)).alias("_n")), ["x"], "_n", "_before")
+    n = placed.agg(F.sum("_n")).first()[0] or 0
+    summary = v.agg(*[expr.alias(name) for name, expr in (extra or {}).items()], F.lit(1).alias("_all"))
     if n == 0:
-        aggs += [F.lit(None).cast("double").alias(name) for name in probs]
-        return indexed.agg(*aggs)
+        return summary.select(*(extra or {}), *[F.lit(None).cast("double").alias(name) for name in probs])
     picks: dict[int, str] = {}
     plans = []
     for name, p in probs.items():
@@ -83,8 +83,9 @@ def order_statistics(values: DataFrame, col: str, probs: dict[str, float], extra
         picks.setdefault(below, f"_v{below}")
         picks.setdefault(above, f"_v{above}")
         plans.append((name, below, above, r - below))
-    picked = [F.max(F.when(F.col("_i") == F.lit(i), F.col("x"))).alias(alias) for i, alias in picks.items()]
-    row = indexed.agg(*aggs, *picked)
+    holds = {i: (F.col("_before") <= i) & (F.col("_before") + F.col("_n") > i) for i in picks}
+    picked = placed.agg(*[F.max(F.when(holds[i], F.col("x"))).alias(alias) for i, alias in picks.items()], F.lit(1).alias("_all"))
+    row = summary.join(picked, "_all")
     quantiles = [_lerp(F.col(picks[b]), F.col(picks[a]), t).alias(name) for name, b, a, t in plans]
     keep = [F.col(name) for name in (extra or {})]
     return row.select(*keep, *quantiles)

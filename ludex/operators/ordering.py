@@ -58,6 +58,22 @@ def with_dense_index(df: DataFrame, order: Sequence[ColumnOrName], name: str = "
     return numbered.drop("_part", "_mono", "_offset")
 
 
+def with_rows_before(df: DataFrame, order: Sequence[ColumnOrName], count_col: str, name: str) -> DataFrame:
+    """Add the sum of ``count_col`` over all rows that come earlier by ``order`` (a total order).
+
+    Rows are range-sorted and checkpointed; running sums within a partition
+    start from the totals of the partitions before it.
+    """
+    tagged = df.orderBy(*order).checkpoint(eager=True).withColumn("_part", F.spark_partition_id())
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = tagged.groupBy("_part").agg(F.sum(count_col).alias("_total"))
+    offsets = totals.select("_part", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    running = F.sum(count_col).over(Window.partitionBy("_part").orderBy(*order))
+    # one row per partition of the sorted data: bounded by the partition count
+    placed = tagged.withColumn("_running", running).join(F.broadcast(offsets), "_part")
+    return placed.withColumn(name, F.col("_offset") + F.col("_running") - F.col(count_col)).drop("_part", "_running", "_offset")
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast a reference table if it has at most ``max_rows`` rows, else leave it to the planner."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
