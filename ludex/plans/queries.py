@@ -20,6 +20,7 @@ from ludex.plans import jobs
 from ludex.plans.catalogue import Catalogue, catalogue
 from ludex.schemas import GAME_FIELDS
 from ludex.sources.files import run_concurrently
+from ludex.streaming.ingest import detail_stream, stats_stream
 
 # ---------------------------------------------------------------- application list
 
@@ -107,10 +108,24 @@ def parse_supported_languages_markers(spark: SparkSession, src: str) -> DataFram
     return documents.parsed_languages(catalogue(spark, src).pruned, markers=True)
 
 
-def clean_game_details(spark: SparkSession, src: str) -> DataFrame:
-    """Whole cleaning job: pruned documents with parsed languages, written as a document file."""
+def incremental_detail_ingest(spark: SparkSession, src: str, state_dir: str | None = None) -> DataFrame:
+    """Ledger rows of the streaming detail collector, which takes the landed files it has not read yet."""
     cat = catalogue(spark, src)
-    out = os.path.join(new_run_dir(spark, "clean-details"), "documents")
+    # the pattern finds a table that is one file as well as one that is a folder
+    landed = os.path.join(src, "detail_responses.parquet*")
+    return detail_stream(spark, landed, cat.app_list, cat.prior_ledger, state_dir or new_run_dir(spark, "detail-stream"))
+
+
+def incremental_stats_ingest(spark: SparkSession, src: str, state_dir: str | None = None) -> DataFrame:
+    """Statistics rows of the streaming statistics collector, which takes the landed files it has not read yet."""
+    landed = os.path.join(src, "stats_responses.parquet*")
+    return stats_stream(spark, landed, catalogue(spark, src).stats_worklist, state_dir or new_run_dir(spark, "stats-stream"))
+
+
+def clean_game_details(spark: SparkSession, src: str, out_dir: str | None = None) -> DataFrame:
+    """Whole cleaning job: pruned documents with parsed languages, written as a document file that replaces an earlier one."""
+    cat = catalogue(spark, src)
+    out = os.path.join(out_dir or new_run_dir(spark, "clean-details"), "documents")
     return jobs.clean_game_details(cat.stored, out).select("appid", *GAME_FIELDS)
 
 
@@ -170,9 +185,9 @@ def content_info_table(spark: SparkSession, src: str) -> DataFrame:
     return catalogue(spark, src).content_info
 
 
-def build_game_tables(spark: SparkSession, src: str) -> DataFrame:
-    """Whole table-building job in a fresh folder; returns the row count of each table."""
-    built = jobs.build_game_tables(catalogue(spark, src).collection, new_run_dir(spark, "game-tables"))
+def build_game_tables(spark: SparkSession, src: str, out_dir: str | None = None) -> DataFrame:
+    """Whole table-building job, replacing earlier tables in ``out_dir``; returns the row count of each table."""
+    built = jobs.build_game_tables(catalogue(spark, src).collection, out_dir or new_run_dir(spark, "game-tables"))
     return tables.table_row_counts(built)
 
 
@@ -229,10 +244,10 @@ def stats_missing_ids(spark: SparkSession, src: str) -> DataFrame:
     return stats.stats_missing(cat.stats_worklist, cat.stats)
 
 
-def collect_game_stats(spark: SparkSession, src: str) -> DataFrame:
-    """Whole statistics job in a fresh state folder; returns its ledger."""
+def collect_game_stats(spark: SparkSession, src: str, state_dir: str | None = None) -> DataFrame:
+    """Whole statistics job, resuming from the state that ``state_dir`` holds; returns its ledger."""
     cat = catalogue(spark, src)
-    return jobs.collect_game_stats(spark, cat.stored, cat.landed("stats_responses"), new_run_dir(spark, "collect-stats"))
+    return jobs.collect_game_stats(spark, cat.stored, cat.landed("stats_responses"), state_dir or new_run_dir(spark, "collect-stats"))
 
 
 def owners_estimate(spark: SparkSession, src: str, bound: str = "mid") -> DataFrame:
@@ -307,12 +322,12 @@ def tags_null_counts(spark: SparkSession, src: str) -> DataFrame:
     return reports.null_counts(catalogue(spark, src).tags)
 
 
-def clean_report_tables(spark: SparkSession, src: str) -> DataFrame:
-    """Whole cleaning job in a fresh folder; returns the row count of each written table."""
+def clean_report_tables(spark: SparkSession, src: str, out_dir: str | None = None) -> DataFrame:
+    """Whole cleaning job, replacing earlier tables in ``out_dir``; returns the row count of each written table."""
     cat = catalogue(spark, src)
     return jobs.clean_report_tables(
         cat.overall, cat.tags, cat.languages_split, cat.pricing_info, cat.rates,
-        cat.landed("language_aliases"), cat.language_names, new_run_dir(spark, "report-tables"),
+        cat.landed("language_aliases"), cat.language_names, out_dir or new_run_dir(spark, "report-tables"),
     )
 
 
