@@ -10,6 +10,7 @@ common languages and ranks the rest by the number of years they appear in
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -96,15 +97,21 @@ def language_columns(counts: DataFrame, limit: int = MAX_LANGUAGE_COLUMNS) -> li
 
 
 def language_year_pivot(counts: DataFrame, languages: list[str]) -> DataFrame:
-    """Year by language matrix, one column per given language in the given order, gaps filled with 0."""
-    wide = counts.groupBy("release_year").pivot("supported_language", languages).agg(F.sum("game_count"))
-    # names are data: quote them so dots or backticks in a language name are not read as paths
-    filled = [F.coalesce(F.col(_quoted(name)), F.lit(0)).cast("bigint").alias(name) for name in languages]
-    return wide.select("release_year", *filled).orderBy("release_year")
+    """Year by language matrix, one column per given language in the given order, gaps filled with 0.
 
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    Column names ignore case, language names don't: of names that differ in
+    case only, the second and later ones carry their number, as ``name (2)``.
+    """
+    seen: Counter[str] = Counter()
+    columns = []
+    for name in languages:
+        seen[name.lower()] += 1
+        label = name if seen[name.lower()] == 1 else f"{name} ({seen[name.lower()]})"
+        games = F.sum(F.when(F.col("supported_language") == F.lit(name), F.col("game_count")))
+        columns.append(F.coalesce(games, F.lit(0)).cast("bigint").alias(label))
+    by_year = counts.groupBy("release_year")
+    wide = by_year.agg(*columns) if columns else counts.select("release_year").distinct()
+    return wide.orderBy("release_year")
 
 
 def trend_endpoints(trend: DataFrame, top: DataFrame) -> DataFrame:

@@ -60,6 +60,8 @@ def test_every_language_has_a_column(spark):
     assert len(names) == 30 and trends.language_year_pivot(counts, names).columns == ["release_year", *names]
     with pytest.raises(ValueError):
         trends.language_columns(counts, limit=29)
+    alike = spark.createDataFrame([(2020, "Thai", 1), (2020, "thai", 2)], "release_year int, supported_language string, game_count long")
+    assert trends.language_year_pivot(alike, trends.language_columns(alike)).first().asDict() == {"release_year": 2020, "Thai": 1, "thai (2)": 2}
 
 
 def test_a_new_file_in_a_subfolder_changes_the_fingerprint(spark, tmp_path):
