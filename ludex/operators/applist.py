@@ -17,6 +17,9 @@ from ludex.functions.json import is_valid_json
 from ludex.operators.ordering import first_per_key
 from ludex.schemas import APP_LIST_BODY, APP_LIST_ENTRY
 
+# Arrival order of listed entries.
+ARRIVAL = ["fetched_at", "envelope_id", "pos"]
+
 
 def app_list_entries(envelopes: DataFrame) -> DataFrame:
     """All listed entries with their arrival position: (appid, name, fetched_at, envelope_id, pos).
@@ -41,10 +44,14 @@ def valid_entries(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("appid").isNotNull() & F.col("name").isNotNull() & (F.col("name") != F.lit("")))
 
 
+def first_listings(valid: DataFrame) -> DataFrame:
+    """The first valid entry of each appid in arrival order, with its arrival position."""
+    return first_per_key(valid, ["appid"], ARRIVAL)
+
+
 def unique_apps(valid: DataFrame) -> DataFrame:
     """One row per appid: the name of its first valid entry in arrival order."""
-    first = first_per_key(valid, ["appid"], ["fetched_at", "envelope_id", "pos"])
-    return first.select("appid", "name")
+    return first_listings(valid).select("appid", "name")
 
 
 def valid_apps(envelopes: DataFrame) -> DataFrame:

@@ -20,11 +20,14 @@ Statuses, first match wins::
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludex.functions.json import is_valid_json, members
-from ludex.operators.ordering import first_per_key
+from ludex.operators.applist import ARRIVAL
+from ludex.operators.ordering import first_per_key, with_dense_index
 
 SUCCESS = "Success"
 NETWORK_ERROR = "Network error"
@@ -43,10 +46,10 @@ def resolve_attempts(responses: DataFrame, max_attempts: int = 3) -> DataFrame:
     return first_per_key(candidates, ["appid"], ["landed_at", "response_id"]).select(*RESOLVED_COLUMNS)
 
 
-def classify_responses(resolved: DataFrame) -> DataFrame:
+def classify_responses(resolved: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Status and returned document per resolved request.
 
-    Columns: appid, status, doc_appid, game_json, doc_name, landed_at.
+    Columns: appid, status, doc_appid, game_json, doc_name, landed_at, and those named by ``carry``.
     """
     key = F.col("appid").cast("string")
     status = F.col("http_status")
@@ -64,7 +67,7 @@ def classify_responses(resolved: DataFrame) -> DataFrame:
               F.concat(F.lit("Not a game (Type: "), F.coalesce(doc_type, F.lit("None")), F.lit(" )")))
         .otherwise(F.lit(SUCCESS))
     )
-    staged = resolved.select("appid", "http_status", "body", "landed_at", members("body").alias("_env"))
+    staged = resolved.select("appid", "http_status", "body", "landed_at", *carry, members("body").alias("_env"))
     entry = F.try_element_at(F.col("_env"), key)
     staged = staged.withColumn("_entry", F.from_json(entry, "struct<success:boolean,data:string>"))
     # null unless data is an object; a JSON string that looks like one is not
@@ -79,6 +82,7 @@ def classify_responses(resolved: DataFrame) -> DataFrame:
         F.when(has_doc, F.col("_entry.data")).alias("game_json"),
         F.when(has_doc, F.col("_head.name")).alias("doc_name"),
         "landed_at",
+        *carry,
     )
 
 
@@ -91,6 +95,12 @@ def pending_ids(worklist: DataFrame, processed: DataFrame, key: str = "appid") -
     return worklist.join(processed.select(key).distinct(), key, "left_anti")
 
 
+def request_batches(listings: DataFrame, ledger: DataFrame, size: int = 200) -> DataFrame:
+    """Listed ids without a ledger row, numbered by arrival of their listing and dealt into batches of ``size``."""
+    left = with_dense_index(pending_ids(listings, ledger), [*ARRIVAL, "appid"], "position")
+    return left.select("appid", "name", "position", F.floor(F.col("position") / size).alias("batch"))
+
+
 def ledger_rows(classified: DataFrame, pending: DataFrame) -> DataFrame:
     """One ledger row per pending appid with a resolved request: (appid, name, status)."""
     rows = classified.join(pending.select("appid"), "appid", "left_semi")

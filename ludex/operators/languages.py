@@ -41,3 +41,25 @@ def invalid_languages(languages: DataFrame, valid_names: DataFrame, col: str = "
 def distinct_count(df: DataFrame, col: str, alias: str) -> DataFrame:
     """Number of distinct non-null values of a column, compared exactly."""
     return df.agg(F.count_distinct(col).cast("bigint").alias(alias))
+
+
+def language_support(games: DataFrame, listed: DataFrame, aliases: DataFrame, valid_names: DataFrame) -> DataFrame:
+    """(steam_appid, supported_language, full_audio, known) for every language a game lists, aliases repaired.
+
+    ``listed`` holds the interface and full-audio lists of each appid.  Names
+    that are not valid stay, with ``known`` false.
+    """
+    names = F.array_union("interface_languages", "full_audio_languages")
+    rows = games.select("steam_appid", "appid").join(listed, "appid").select(
+        "steam_appid", "full_audio_languages", F.explode(names).alias("supported_language")
+    ).select("steam_appid", "supported_language", F.expr("array_contains(full_audio_languages, supported_language)").alias("full_audio"))
+    repaired = remap_languages(rows, aliases).groupBy("steam_appid", "supported_language").agg(F.bool_or("full_audio").alias("full_audio"))
+    valid = bounded_broadcast(valid_names.select(F.col("language").alias("supported_language"), F.lit(True).alias("_valid")).distinct())
+    return repaired.join(valid, "supported_language", "left").select(
+        "steam_appid", "supported_language", "full_audio", F.coalesce("_valid", F.lit(False)).alias("known")
+    )
+
+
+def unknown_languages(support: DataFrame) -> DataFrame:
+    """(supported_language, games) of the names that are not valid."""
+    return support.where(~F.col("known")).groupBy("supported_language").agg(F.count(F.lit(1)).alias("games"))

@@ -6,7 +6,7 @@ every top-k is deterministic.  Ranks run 1..k.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludex.operators.ordering import ranked_top
@@ -72,10 +72,15 @@ def paid_games(overall: DataFrame, max_price: float) -> DataFrame:
     return overall.where(cond).select("steam_appid", "price_usd")
 
 
+def rated_pct() -> Column:
+    """Share of positive reviews in percent; null unless the game has a negative review and a known ratio."""
+    return F.when(F.col("negative") > 0, F.col("positive_ratio") * F.lit(100.0))
+
+
 def rated_games(overall: DataFrame) -> DataFrame:
     """Games with a negative review and a known ratio, with ``positive_pct = positive_ratio * 100``."""
     rows = overall.where((F.col("negative") > 0) & F.col("positive_ratio").isNotNull())
-    return rows.select("steam_appid", "name", "positive", "negative", (F.col("positive_ratio") * F.lit(100.0)).alias("positive_pct"))
+    return rows.select("steam_appid", "name", "positive", "negative", rated_pct().alias("positive_pct"))
 
 
 def non_free_prices(overall: DataFrame) -> DataFrame:

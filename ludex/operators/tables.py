@@ -7,6 +7,7 @@ needs a global sort.  Defaults apply to absent and null values alike.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -67,9 +68,9 @@ def overall_info(games: DataFrame) -> DataFrame:
     return games.select(*[c.alias(n) for n, c in _overall_columns().items()])
 
 
-def pricing_info(games: DataFrame) -> DataFrame:
-    """Price block per game in hundredths of the currency unit; no conversion."""
-    return games.select(*[c.alias(n) for n, c in _pricing_columns().items()])
+def pricing_info(games: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Price block per game in hundredths of the currency unit, no conversion; ``carry`` names columns to keep."""
+    return games.select(*[c.alias(n) for n, c in _pricing_columns().items()], *carry)
 
 
 def game_facts(games: DataFrame) -> DataFrame:

@@ -25,6 +25,12 @@ RELEASE_START = dt.date(2010, 1, 1)
 RELEASE_END = dt.date(2025, 1, 1)
 
 
+def released_games(overall: DataFrame, start: dt.date = RELEASE_START, end: dt.date = RELEASE_END) -> DataFrame:
+    """(steam_appid, release_year) of games dated in [start, end) that are not marked coming soon."""
+    dated = (F.col("release_date") >= F.lit(start)) & (F.col("release_date") < F.lit(end))
+    return overall.where(~F.col("coming_soon") & dated).select("steam_appid", F.year("release_date").cast("int").alias("release_year"))
+
+
 def released_game_languages(
     overall: DataFrame,
     languages: DataFrame,
@@ -33,12 +39,7 @@ def released_game_languages(
     end: dt.date = RELEASE_END,
 ) -> DataFrame:
     """Language rows of released games with their release year, minus excluded names."""
-    released = overall.where(
-        (F.col("coming_soon") == F.lit(False))
-        & (F.col("release_date") >= F.lit(start))
-        & (F.col("release_date") < F.lit(end))
-    ).select("steam_appid", F.year("release_date").cast("int").alias("release_year"))
-    rows = languages.join(released, "steam_appid")
+    rows = languages.join(released_games(overall, start, end), "steam_appid")
     names = list(exclude)
     if names:
         rows = rows.where(~F.coalesce(F.col("supported_language").isin(names), F.lit(False)))

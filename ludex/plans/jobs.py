@@ -23,6 +23,7 @@ from ludex.schemas import CLEAN_DOCUMENT_COLUMNS, COLLECTION_COLUMNS, DETAIL_LED
 from ludex.sources.files import (
     export_clean_tables,
     load_collection,
+    read_csv_table,
     read_json_documents,
     replace_table,
     replace_tables,
@@ -121,6 +122,13 @@ def collect_game_details(
     return full_ledger
 
 
+def plan_remaining_requests(envelopes: DataFrame, ledger_csv: str, batch_size: int = 200) -> DataFrame:
+    """Batches of the detail requests left by a run that kept its ledger as headed CSV (an absent file is empty)."""
+    ledger = read_csv_table(envelopes.sparkSession, ledger_csv, DETAIL_LEDGER, missing_ok=True)
+    listings = applist.first_listings(applist.valid_entries(applist.app_list_entries(envelopes)))
+    return details.request_batches(listings, ledger, batch_size)
+
+
 def stored_games(spark: SparkSession, state_dir: str) -> DataFrame:
     """Every stored game document of a detail-collection state folder."""
     return read_runs(spark, os.path.join(state_dir, "games"), STORE_SCHEMA)
@@ -236,6 +244,13 @@ def clean_report_tables(
     return tables.table_row_counts(written)
 
 
+def write_language_support(support: DataFrame, out_dir: str) -> DataFrame:
+    """Replace the language-support table and the report of its unknown names; returns the table."""
+    written = replace_table(support, os.path.join(out_dir, "language_support"))
+    replace_table(languages.unknown_languages(written), os.path.join(out_dir, "unknown_languages"))
+    return written
+
+
 def write_reports(named: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each report as its own table (writes submitted concurrently); returns (report_name, row_count)."""
     stored = replace_tables(named, out_dir)

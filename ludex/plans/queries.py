@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.config import new_run_dir
-from ludex.operators import applist, details, distribution, documents, languages, pricing, reports, stats, tables, trends, words
+from ludex.operators import applist, details, distribution, documents, languages, market, price_history as prices, pricing
+from ludex.operators import reports, stats, tables, trends, words
 from ludex.plans import jobs
 from ludex.plans.catalogue import Catalogue, catalogue
 from ludex.schemas import GAME_FIELDS
 from ludex.sources.files import run_concurrently
 from ludex.streaming.ingest import detail_stream, stats_stream
+from ludex.streaming.monitor import request_rates
 
 # ---------------------------------------------------------------- application list
 
@@ -59,9 +61,9 @@ def detail_games_store(spark: SparkSession, src: str) -> DataFrame:
 
 
 def pending_detail_ids(spark: SparkSession, src: str) -> DataFrame:
-    """Listed ids still needing a request: not in the earlier ledger nor among stored documents."""
+    """Listed ids still needing a request after this run: neither in the ledger nor among stored documents."""
     cat = catalogue(spark, src)
-    processed = details.processed_ids(cat.prior_ledger, cat.stored)
+    processed = details.processed_ids(cat.full_ledger, cat.stored)
     return details.pending_ids(cat.app_list, processed).select("appid", "name")
 
 
@@ -82,14 +84,25 @@ def detail_status_summary(spark: SparkSession, src: str) -> DataFrame:
     return details.status_summary(catalogue(spark, src).full_ledger)
 
 
-def collect_game_details(spark: SparkSession, src: str) -> DataFrame:
-    """Whole detail-collection job in a fresh state folder; returns the full ledger."""
-    cat = Catalogue(spark, src, new_run_dir(spark, "collect-details"))
+def collect_game_details(spark: SparkSession, src: str, state_dir: str | None = None) -> DataFrame:
+    """Whole detail-collection job, resuming from the state that ``state_dir`` holds; returns the full ledger."""
+    cat = Catalogue(spark, src, state_dir or new_run_dir(spark, "collect-details"))
     return jobs.collect_game_details(
         spark, cat.landed("app_envelopes"), cat.landed("detail_responses"), cat.prior_ledger, cat.work_dir
     )
 
 
+def request_rate_monitor(spark: SparkSession, src: str, state_dir: str | None = None) -> DataFrame:
+    """Requests, rate-limited and failed ones per five minutes, from a stream of the landed files not read yet."""
+    landed = os.path.join(src, "detail_responses.parquet*")
+    return request_rates(spark, landed, state_dir or new_run_dir(spark, "request-rates"))
+
+
+def price_history(spark: SparkSession, src: str) -> DataFrame:
+    """The periods in which each game's price and discount stayed the same."""
+    return prices.price_periods(prices.observed_prices(catalogue(spark, src).landed("detail_responses")))
+
+
 # ---------------------------------------------------------------- documents
 
 
@@ -135,11 +148,8 @@ def load_document_collection(spark: SparkSession, src: str) -> DataFrame:
 
 
 def dedup_game_documents(spark: SparkSession, src: str) -> DataFrame:
-    """The first stored document per game id, with its original language markup."""
-    cat = catalogue(spark, src)
-    markup = cat.pruned.select("appid", "supported_languages")
-    first = cat.deduped.drop("supported_languages").join(markup, "appid", "left")
-    return first.select(*GAME_FIELDS, "ingest_seq", "appid")
+    """The first stored document per game id."""
+    return catalogue(spark, src).deduped.select(*GAME_FIELDS, "ingest_seq", "appid")
 
 
 def duplicate_game_keys(spark: SparkSession, src: str) -> DataFrame:
@@ -307,6 +317,14 @@ def invalid_language_report(spark: SparkSession, src: str, repaired: bool = Fals
     return languages.invalid_languages(rows, cat.language_names)
 
 
+def language_support_table(spark: SparkSession, src: str, out_dir: str | None = None) -> DataFrame:
+    """Every language a game supports, voice-over included, written with a report of unknown names."""
+    cat = catalogue(spark, src)
+    listed = documents.parsed_languages(cat.pruned, markers=True)
+    support = languages.language_support(cat.games, listed, cat.landed("language_aliases"), cat.language_names)
+    return jobs.write_language_support(support, out_dir or new_run_dir(spark, "language-support"))
+
+
 def distinct_language_count(spark: SparkSession, src: str) -> DataFrame:
     """Distinct language names after repair."""
     return languages.distinct_count(catalogue(spark, src).languages, "supported_language", "distinct_languages")
@@ -370,6 +388,30 @@ def title_cloud_weights(spark: SparkSession, src: str, stopwords: tuple[str, ...
     return words.cloud_weights(catalogue(spark, src).overall, "name", stop)
 
 
+def title_phrases(spark: SparkSession, src: str, stopwords: tuple[str, ...] = (), min_score: float = 30) -> DataFrame:
+    """Two-word phrases of titles that occur together more often than chance."""
+    stop = list(stopwords) + words.TITLE_CLOUD_STOPWORDS
+    return words.phrases(catalogue(spark, src).overall_info, "name", stop, min_score)
+
+
+def genre_market_report(spark: SparkSession, src: str) -> DataFrame:
+    """Games, prices, ratings and revenue by genre and release year, with subtotals."""
+    cat = catalogue(spark, src)
+    return market.genre_market(cat.overall, cat.games)
+
+
+def studio_portfolio_report(spark: SparkSession, src: str) -> DataFrame:
+    """Catalogue, releases and share of revenue of every developer and publisher."""
+    cat = catalogue(spark, src)
+    return market.studio_portfolios(cat.overall, cat.games)
+
+
+def tag_year_trend(spark: SparkSession, src: str) -> DataFrame:
+    """Every tag's share of each year's releases and its change from the year before."""
+    cat = catalogue(spark, src)
+    return market.tag_year_shares(cat.overall, cat.tags)
+
+
 def top_revenue_games(spark: SparkSession, src: str, k: int = 50) -> DataFrame:
     """Highest estimated revenue in millions of dollars."""
     return reports.top_revenue(catalogue(spark, src).overall, k)

@@ -31,7 +31,8 @@ from ludex.plans.jobs import STATS_LEDGER, STATS_STORE, STORE_SCHEMA, read_runs,
 from ludex.schemas import DETAIL_LEDGER, DETAIL_RESPONSES, STATS_RESPONSES
 
 
-def _run_stream(spark: SparkSession, source: DataFrame, process, checkpoint: str) -> None:
+def run_stream(source: DataFrame, process, checkpoint: str) -> None:
+    """Hand everything that has landed to ``process(batch, batch_id)``, then stop."""
     query = (
         source.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
@@ -78,7 +79,7 @@ def detail_stream(
     source = (
         spark.readStream.schema(DETAIL_RESPONSES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
     )
-    _run_stream(spark, source, process, os.path.join(state_dir, "_checkpoint"))
+    run_stream(source, process, os.path.join(state_dir, "_checkpoint"))
     return read_runs(spark, ledger_dir, DETAIL_LEDGER)
 
 
@@ -113,5 +114,5 @@ def stats_stream(
     source = (
         spark.readStream.schema(STATS_RESPONSES).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing_dir)
     )
-    _run_stream(spark, source, process, os.path.join(state_dir, "_checkpoint"))
+    run_stream(source, process, os.path.join(state_dir, "_checkpoint"))
     return read_runs(spark, store_dir, STATS_STORE)

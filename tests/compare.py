@@ -9,7 +9,8 @@ def norm(value, digits=9):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, digits)
+        # the last digits of a sum depend on its order
+        return round(float(f"{value:.12g}"), digits)
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
