@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ludex.config import new_run_dir
 from ludex.operators import applist, details, distribution, documents, languages, market, price_history as prices, pricing
-from ludex.operators import reports, stats, tables, trends, words
+from ludex.operators import reports, similar, stats, tables, trends, words
 from ludex.plans import jobs
 from ludex.plans.catalogue import Catalogue, catalogue
 from ludex.schemas import GAME_FIELDS
@@ -412,6 +412,11 @@ def tag_year_trend(spark: SparkSession, src: str) -> DataFrame:
     return market.tag_year_shares(cat.overall, cat.tags)
 
 
+def similar_games(spark: SparkSession, src: str, k: int = 10) -> DataFrame:
+    """For every game, the games whose player tags are most alike."""
+    return similar.similar_games(catalogue(spark, src).tags, k)
+
+
 def top_revenue_games(spark: SparkSession, src: str, k: int = 50) -> DataFrame:
     """Highest estimated revenue in millions of dollars."""
     return reports.top_revenue(catalogue(spark, src).overall, k)
