@@ -21,32 +21,34 @@ from ludex.llm.personal_data import redact_personal_data
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Tell rows apart by id and text, since ids may be missing or repeat."""
-    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    """Tell rows apart by id and text, since ids may be missing or repeat; the rows themselves are in `doc`."""
+    return docs.select(F.xxhash64("doc_id", "text").alias("row"), "text", F.struct("*").alias("doc"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no known language; fill in missing labels from the others'."""
-    found = identify_language(docs, learn_languages(docs)).where("accepted")
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("doc")
+    found = identify_language(docs.select("text", others), learn_languages(docs)).where("accepted")
+    changed = {"text": F.col("text"), "lang": F.coalesce("doc.lang", "lang_pred")}
+    return found.select(*(changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one of rows that are the same."""
-    groups = cut(near_duplicate_groups(_keyed(docs), id_column="_row"))
-    copies = small_or_shuffled(cut(groups.where("doc_id != component_id").select(F.col("doc_id").alias("_row")).distinct()))
-    repeated = small_or_shuffled(cut(groups.groupBy(F.col("doc_id").alias("_row")).count().where("count > 1").select("_row")))
-    kept = _keyed(docs).join(copies, "_row", "left_anti")
-    once = kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
-    return kept.join(repeated, "_row", "left_anti").union(once).select(docs.columns)
+    groups = cut(near_duplicate_groups(_keyed(docs), id_column="row"))
+    copies = small_or_shuffled(cut(groups.where("doc_id != component_id").select(F.col("doc_id").alias("row")).distinct()))
+    repeated = small_or_shuffled(cut(groups.groupBy(F.col("doc_id").alias("row")).count().where("count > 1").select("row")))
+    kept = _keyed(docs).join(copies, "row", "left_anti")
+    once = kept.join(repeated, "row", "left_semi").dropDuplicates(["row"])
+    return kept.join(repeated, "row", "left_anti").union(once).select("doc.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold half of a benchmark item or more."""
     benchmark = spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet"))
-    leaks = benchmark_leaks(_keyed(docs), benchmark, id_column="_row")
-    leaking = small_or_shuffled(cut(leaks.select(F.col("doc_id").alias("_row")).distinct()))
-    return _keyed(docs).join(leaking, "_row", "left_anti").select(docs.columns)
+    leaks = benchmark_leaks(_keyed(docs), benchmark, id_column="row")
+    leaking = small_or_shuffled(cut(leaks.select(F.col("doc_id").alias("row")).distinct()))
+    return _keyed(docs).join(leaking, "row", "left_anti").select("doc.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
