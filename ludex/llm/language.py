@@ -47,9 +47,12 @@ def learn_languages(
     ignored. Without any labelled text, every later text is unknown.
     """
     rows = labelled.select(F.col(label_column).alias("label"), F.substring(text_column, 1, characters).alias("text"))
-    ranked = rows.where(r"label is not null and text rlike '\\p{L}'").withColumn("hash", F.xxhash64("text"))
-    rank = F.row_number().over(Window.partitionBy("label").orderBy("hash", "text"))
-    sample = ranked.distinct().withColumn("rank", rank).where(F.col("rank") <= documents).orderBy("label", "rank").collect()
+    hashed = rows.where(r"label is not null and text rlike '\\p{L}'").withColumn("hash", F.xxhash64("text"))
+    # Only hashes are shuffled; the texts of the few chosen ones are read again.
+    rank = F.row_number().over(Window.partitionBy("label").orderBy("hash"))
+    chosen = hashed.select("label", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= documents)
+    found = hashed.join(F.broadcast(chosen), ["label", "hash"]).groupBy("label", "rank").agg(F.min("text").alias("text"))
+    sample = found.orderBy("label", "rank").collect()
     texts: dict[str, list[str]] = {}
     for row in sample:
         texts.setdefault(row["label"], []).append(_letters(row["text"]))
