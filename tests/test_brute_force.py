@@ -122,9 +122,9 @@ def test_reconciliation(spark, folder):
     listed = bf.valid_apps(folder)
     ledger, stored = bf.detail_run(folder)
     prior = set(bf.load(folder, "prior_ledger").appid)
-    processed = prior | {s[1] for s in stored if s[1] is not None}
-    check(q.pending_detail_ids(spark, folder), [(a, n) for a, n in listed.items() if a not in processed])
     ledgered = prior | {r[0] for r in ledger}
+    processed = ledgered | {s[1] for s in stored if s[1] is not None}
+    check(q.pending_detail_ids(spark, folder), [(a, n) for a, n in listed.items() if a not in processed])
     check(q.missing_detail_ids(spark, folder), [(a, n) for a, n in listed.items() if a not in ledgered])
     rows = len(bf.load(folder, "prior_ledger")) + len(ledger)
     check(q.detail_ingest_progress(spark, folder), [(len(stored), rows, len(listed), round(100 * rows / len(listed), 2))])
