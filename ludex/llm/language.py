@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 import zstandard
@@ -15,21 +15,30 @@ from ludex.llm.frames import map_texts
 
 #: Labelled documents of a language that make its dictionary, and the characters taken from each.
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 200, 1_000
-#: Texts are compressed in slices, so that every part is measured against the dictionary and not its own past.
-SLICE = 4_000
+#: Texts are compressed in slices, so that every part is measured against the dictionary and not its own past. What a
+#: dictionary saves is judged by slices as long as the sample texts, since it saves less of a longer one.
+SLICE, JUDGED_SLICE = 4_000, 1_000
 LEVEL = 6
-#: Texts whose best and second-best sizes differ by less than this share are rejected, if they have this many bytes
-#: of letters; a shorter text can't be told to be in no language.
-LEAST_MARGIN, JUDGED_BYTES = 0.002, 400
+#: Bytes that any compressed slice takes besides its text.
+FRAME = 9
+#: A text is in its best language if the dictionary saves this share of what it saves for nine in ten sample texts.
+LEAST_SHARE = 0.6
+#: Sample texts are measured against the others of their language, in so many parts.
+PARTS = 5
+#: What a dictionary has to save where the sample is too small to tell.
+USUAL_SAVING = 0.15
+#: Texts of fewer bytes don't compress; they are told by the words that the sample holds, and one is enough.
+SHORT = 40
 UNKNOWN = "und"
 _OTHER = re.compile(r"[\W\d_]+")
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language the text that serves as its zstandard dictionary."""
+    """For each language the text that serves as its zstandard dictionary, and the share of a text it usually saves."""
 
     dictionaries: dict[str, bytes]
+    savings: dict[str, float] = field(default_factory=dict)
 
 
 def _letters(text: str) -> str:
@@ -37,6 +46,32 @@ def _letters(text: str) -> str:
     return _OTHER.sub(" ", text.lower()).strip()
 
 
+def _encoder(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
+    if not dictionary:
+        return zstandard.ZstdCompressor(level=LEVEL, write_content_size=False)
+    words = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    words.precompute_compress(level=LEVEL)
+    return zstandard.ZstdCompressor(level=LEVEL, dict_data=words, write_content_size=False, write_dict_id=False)
+
+
+def _size(encoder: zstandard.ZstdCompressor, data: bytes, length: int = SLICE) -> int:
+    return sum(max(1, len(encoder.compress(data[i : i + length])) - FRAME) for i in range(0, len(data), length))
+
+
+def _saving(encoder: zstandard.ZstdCompressor, plain: zstandard.ZstdCompressor, data: bytes) -> float:
+    return 1 - _size(encoder, data, JUDGED_SLICE) / _size(plain, data, JUDGED_SLICE)
+
+
+def _usual_saving(texts: list[str]) -> float:
+    """What nine in ten texts of a language save at least by a dictionary of the others."""
+    plain, saved = _encoder(), []
+    for part in range(PARTS):
+        others = _encoder(" ".join(t for i, t in enumerate(texts) if i % PARTS != part).encode())
+        judged = [t.encode() for t in texts[part::PARTS] if len(t.encode()) >= SHORT]
+        saved += [_saving(others, plain, t) for t in judged]
+    return sorted(saved)[len(saved) // 10] if len(saved) >= 2 * PARTS else USUAL_SAVING
+
+
 def learn_languages(
     labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, characters: int = SAMPLE_CHARACTERS,
     text_column: str = "text", label_column: str = "lang",
@@ -56,47 +91,57 @@ def learn_languages(
     texts: dict[str, list[str]] = {}
     for row in sample:
         texts.setdefault(row["label"], []).append(_letters(row["text"]))
-    return LanguageModel({label: " ".join(t).encode() for label, t in texts.items()})
+    return LanguageModel({label: " ".join(t).encode() for label, t in texts.items()}, {label: _usual_saving(t) for label, t in texts.items()})
 
 
-def identify_language(documents: DataFrame, model: LanguageModel, least_margin: float = LEAST_MARGIN, text_column: str = "text") -> DataFrame:
+def identify_language(documents: DataFrame, model: LanguageModel, least_share: float = LEAST_SHARE, text_column: str = "text") -> DataFrame:
     """Add lang_pred, score and accepted to each row, replacing columns of these names.
 
     lang_pred is the language whose dictionary encodes the whole text in the fewest bytes, the first by name in a
     tie, or `und` for texts without letters. score is the share by which the second-best encoding is longer, from 0
-    to 1. accepted is false for `und`, and for texts long enough to judge whose score is below `least_margin`.
+    to 1. accepted is false for `und`, and for texts in a language that was not learned: the best dictionary saves
+    less than `least_share` of what it saves for texts of its own language.
     """
     added = {"lang_pred": "string", "score": "double", "accepted": "boolean"}
     rows = documents.drop(*added)
     schema = rows.withColumns({n: F.lit(None).cast(t) for n, t in added.items()}).schema
-    shared = documents.sparkSession.sparkContext.broadcast(sorted(model.dictionaries.items()))
-    return map_texts(rows, _identifier(shared, least_margin, text_column), schema)
+    learned = [(name, text, least_share * model.savings.get(name, USUAL_SAVING)) for name, text in sorted(model.dictionaries.items())]
+    return map_texts(rows, _identifier(documents.sparkSession.sparkContext.broadcast(learned), text_column), schema)
 
 
-def _identifier(shared, least_margin: float, text_column: str) -> Callable:
+def _identifier(shared, text_column: str) -> Callable:
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages = [name for name, _ in shared.value]
-        encoders = []
-        for _, text in shared.value:
-            words = zstandard.ZstdCompressionDict(text, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            words.precompute_compress(level=LEVEL)
-            encoders.append(zstandard.ZstdCompressor(level=LEVEL, dict_data=words, write_content_size=False, write_dict_id=False))
-
-        def best(text: str | None) -> tuple[str, float, bool]:
-            letters = _letters(text or "")
-            if not letters or not languages:
-                return UNKNOWN, 0.0, False
-            data = letters.encode()
-            slices = [data[i : i + SLICE] for i in range(0, len(data), SLICE)]
-            sizes = [sum(len(e.compress(s)) for s in slices) for e in encoders]
-            first = min(range(len(sizes)), key=sizes.__getitem__)
-            second = min((s for i, s in enumerate(sizes) if i != first), default=2 * sizes[first])
-            score = 1 - sizes[first] / second
-            return languages[first], score, score >= least_margin or len(data) < JUDGED_BYTES
-
+        best = _judge(shared.value)
         for batch in batches:
             found = [best(t) for t in batch[text_column].to_pylist()]
             columns = [pa.array([f[i] for f in found], t) for i, t in enumerate((pa.string(), pa.float64(), pa.bool_()))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, "lang_pred", "score", "accepted"])
 
     return identify
+
+
+def _judge(learned: list[tuple[str, bytes, float]]) -> Callable[[str | None], tuple[str, float, bool]]:
+    """A function from a text to its language, score and whether it is in that language."""
+    encoders, plain = [_encoder(text) for _, text, _ in learned], _encoder()
+    vocabularies = [frozenset(text.decode().split()) for _, text, _ in learned]
+
+    def known(letters: str, words: frozenset[str]) -> float:
+        return sum(len(w) for w in letters.split() if w in words) / len(letters.replace(" ", ""))
+
+    def best(text: str | None) -> tuple[str, float, bool]:
+        letters = _letters(text or "")
+        if not letters or not learned:
+            return UNKNOWN, 0.0, False
+        data = letters.encode()
+        sizes = [_size(e, data) for e in encoders]
+        if len(data) < SHORT:
+            sizes = [s * (2 - known(letters, v)) for s, v in zip(sizes, vocabularies, strict=True)]
+        first = min(range(len(sizes)), key=sizes.__getitem__)
+        second = min((s for i, s in enumerate(sizes) if i != first), default=2 * sizes[first])
+        if len(data) < SHORT:
+            accepted = known(letters, vocabularies[first]) > 0
+        else:
+            accepted = _saving(encoders[first], plain, data) >= learned[first][2]
+        return learned[first][0], 1 - sizes[first] / second, accepted
+
+    return best

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ludex.llm.language import LanguageModel, identify_language, learn_languages
@@ -15,6 +16,16 @@ def test_held_out_accuracy(spark, sf001):
     assert right > 0.97 and accepted > 0.99
 
 
+@pytest.mark.parametrize("left_out", ["de", "en", "es", "fr"])
+def test_texts_in_a_language_that_was_not_learned_go(spark, sf001, left_out):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).where("text is not null and lang is not null")
+    model = learn_languages(docs.where(F.col("lang") != left_out).where("doc_id % 3 != 0"))
+    pieces = docs.where("doc_id % 3 = 0 and length(text) >= 200").withColumn("size", F.explode(F.array(F.lit(200), F.lit(100_000))))
+    found = identify_language(pieces.withColumn("text", F.expr("substring(text, 1, size)")), model)
+    kept = {(r["left"], r["size"]): r["kept"] for r in found.groupBy((F.col("lang") == left_out).alias("left"), "size").agg(F.avg(F.col("accepted").cast("int")).alias("kept")).collect()}
+    assert max(kept[True, 200], kept[True, 100_000]) < 0.05 and min(kept[False, 200], kept[False, 100_000]) > 0.97
+
+
 def test_texts_without_letters_and_models_without_languages(spark):
     rows = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (3, "12 !? _", "c"), (4, "the end of the day", "d"), (5, "the " * 60_000, "e")], "doc_id int, text string, score string")
     model = LanguageModel({"en": b"the end of the day", "de": b"das ende des tages"})
