@@ -75,6 +75,17 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, free))
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers; capitals or digits that follow one look like its next group, so each shorter end is tried too."""
+    at = 0
+    while m := _IBAN.search(text, at):
+        ends = [m.end(), *(m.start() + i for i in range(len(m[0]) - 1, 0, -1) if m[0][i] == " ")]
+        end = next((e for e in ends if 15 <= len(a := text[m.start() : e].replace(" ", "")) <= 34 and mod_97(a)), None)
+        if end:
+            yield m.start(), end
+        at = end or m.start() + 2
+
+
 def _matches(pattern: re.Pattern, holds: Callable[[str], bool]) -> Callable[[str], Iterator[tuple[int, int]]]:
     return lambda text: (m.span() for m in pattern.finditer(text) if holds(m[0]))
 
@@ -84,7 +95,7 @@ _FIND = {
     "ip": _matches(_IP, lambda m: all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m.split("."))),
     "card": _matches(_CARD, lambda m: 13 <= len(d := _digits(m)) <= 19 and luhn(d)),
     "phone": _matches(_PHONE, lambda m: 9 <= len(_digits(m)) <= 15),
-    "iban": _matches(_IBAN, lambda m: 15 <= len(a := m.replace(" ", "")) <= 34 and mod_97(a)),
+    "iban": _accounts,
     "national_id": _matches(_NATIONAL_ID, lambda m: True),
     "local_phone": _matches(_LOCAL_PHONE, lambda m: True),
 }

@@ -41,6 +41,13 @@ def test_checksums_and_context():
     assert spans("call 555-123-4567 now") and not spans("part 555-123-4567 now")
 
 
+@pytest.mark.parametrize("number", ["AT61 1904 3002 3457 3201", "AT611904300234573201", "ES91 2100 0418 4502 0005 1332", "GB82 WEST 1234 5698 7654 32"])
+@pytest.mark.parametrize("after", ["", " BIC BKAUATWW", " EUR 300", " BANK ABCD, BIC"])
+def test_account_numbers_end_before_the_next_word(number, after):
+    text = f"IBAN {number}{after}"
+    assert [s[:3] for s in spans(text) if s[0] == "iban"] == [("iban", 5, 5 + len(number))]
+
+
 def test_rows_keep_their_columns(spark):
     rows = spark.createDataFrame([(1, "a@b.de, 1.2.3.4", "x", 3), (2, None, None, None), (3, "", "y", 1)], "doc_id int, text string, spans string, kind int")
     found = {r.doc_id: [s.kind for s in r.spans] for r in find_personal_data(rows).collect()}
