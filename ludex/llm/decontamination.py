@@ -18,27 +18,28 @@ UNITS = (
     "year years hour hours minute minutes second seconds metre metres meter meters mile miles litre litres liter "
     "liters gram grams euro euros dollar dollars cent cents percent degree degrees mph kph w kw v a hz gb mb kb"
 ).split()
-#: Placeholders keep what they replaced: a mark, the type, then the value.
-_MARK = "§"
+#: Placeholders keep what they replaced: a mark, the type, then the value. Separators inside a number become joints.
+_MARK, _JOINT = "§", "_"
 
 
 def _marked(text: Column) -> Column:
     """Lower-case text in which every slot is one word that starts with the mark and its type."""
-    text = F.regexp_replace(F.coalesce(text, F.lit("")), _MARK, " ")
+    text = F.regexp_replace(F.coalesce(text, F.lit("")), f"[{_MARK}{_JOINT}]", " ")
+    text = F.regexp_replace(text, "(?<=[0-9])[.,](?=[0-9])", _JOINT)
     # A capital inside a sentence starts a name; a word in capitals throughout does not.
     text = F.regexp_replace(text, r"(?<=[^\s.!?:;] )(\p{Lu}\p{Ll}+)(?!\p{L})", f"{_MARK}n$1")
     text = F.regexp_replace(text, rf"(?i)(?<=[0-9]) ?({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f" {_MARK}u$1")
-    text = F.regexp_replace(text, r"([0-9]+)", f" {_MARK}d$1 ")
+    text = F.regexp_replace(text, f"([0-9][0-9{_JOINT}]*)", f" {_MARK}d$1 ")
     return F.lower(text)
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(text, rf"[^\p{{L}}\p{{N}}{_MARK}]+"), lambda w: w != "")
+    return F.filter(F.split(text, rf"[^\p{{L}}\p{{N}}{_MARK}{_JOINT}]+"), lambda w: w != "")
 
 
 def _template(text: Column) -> Column:
     """The words with bare placeholders."""
-    return _words(F.regexp_replace(_marked(text), rf"{_MARK}(.)[\p{{L}}\p{{N}}]*", f"{_MARK}$1"))
+    return _words(F.regexp_replace(_marked(text), rf"{_MARK}(.)[\p{{L}}\p{{N}}{_JOINT}]*", f"{_MARK}$1"))
 
 
 def _windows(words: Column, length: int) -> Column:

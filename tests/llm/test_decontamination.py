@@ -12,9 +12,9 @@ ITEMS = [
 ]
 
 
-def leaks(spark, texts, **options):
+def leaks(spark, texts, given=(*ITEMS, ITEMS[1]), **options):
     docs = spark.createDataFrame([(i, t, "x", 0) for i, t in texts], "doc_id long, text string, key string, item_id int").repartition(3)
-    items = spark.createDataFrame([*ITEMS, ITEMS[1]], "item_id long, text string")
+    items = spark.createDataFrame(list(given), "item_id long, text string")
     return {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, items, **options).collect()}
 
 
@@ -33,5 +33,11 @@ def test_finds_copies_and_changed_questions_only(spark):
     assert leaks(spark, [(21, broken), (22, broken + " " + changed)]) == {(22, 1)}
 
 
+def test_numbers_gain_or_lose_separators(spark):
+    item = "a shop sells 950 pens for 3 coins each and 1,200 books for 12.5 coins each so how much does it earn"
+    changed = item.replace("950", "1,950.25").replace("for 3 ", "for 2.75 ").replace("1,200", "80").replace("12.5", "9")
+    assert leaks(spark, [(1, changed)], [(1, item)]) == {(1, 1)}
+
+
 def test_no_documents(spark):
     assert leaks(spark, []) == set()
