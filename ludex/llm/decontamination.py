@@ -1,7 +1,7 @@
 """Find benchmark questions in documents, also when their numbers, names or units were changed.
 
 Numbers, units and names become typed placeholders, so that a question and its re-parameterised copy share
-one template. Windows of template words are hashed and joined; what filled the placeholders is then compared:
+one template. A second template leaves names as they are, since they can't be told in texts of another case. Windows of template words are hashed and joined; what filled the placeholders is then compared:
 where the question repeats a value, the copy has to repeat its own.
 """
 
@@ -22,13 +22,18 @@ UNITS = (
 _MARK, _JOINT = "§", "_"
 
 
-def _marked(text: Column) -> Column:
-    """Lower-case text in which every slot is one word that starts with the mark and its type."""
+def _marked(text: Column, first: str = "n") -> Column:
+    """Lower-case text in which every slot is one word that starts with the mark and its type.
+
+    Types are d for numbers, u for units, n for names and `first` for capitalised words that start a sentence.
+    """
     text = F.regexp_replace(F.coalesce(text, F.lit("")), f"[{_MARK}{_JOINT}]", " ")
     text = F.regexp_replace(text, "(?<=[0-9])[.,](?=[0-9])", _JOINT)
-    # A capital inside a sentence starts a name; a word in capitals throughout does not.
-    text = F.regexp_replace(text, r"(?<=[^\s.!?:;] )(\p{Lu}\p{Ll}+)(?!\p{L})", f"{_MARK}n$1")
     text = F.regexp_replace(text, rf"(?i)(?<=[0-9]) ?({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f" {_MARK}u$1")
+    # A capital inside a sentence starts a name; a word in capitals throughout does not.
+    if first != "n":
+        text = F.regexp_replace(text, r"(?<=[^\s.!?:;] )(\p{Lu}\p{Ll}+)(?!\p{L})", f"{_MARK}n$1")
+    text = F.regexp_replace(text, rf"(?<![\p{{L}}\p{{N}}{_MARK}])(\p{{Lu}}\p{{Ll}}+)(?!\p{{L}})", f"{_MARK}{first}$1")
     text = F.regexp_replace(text, f"([0-9][0-9{_JOINT}]*)", f" {_MARK}d$1 ")
     return F.lower(text)
 
@@ -37,9 +42,25 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(text, rf"[^\p{{L}}\p{{N}}{_MARK}{_JOINT}]+"), lambda w: w != "")
 
 
-def _template(text: Column) -> Column:
-    """The words with bare placeholders."""
-    return _words(F.regexp_replace(_marked(text), rf"{_MARK}(.)[\p{{L}}\p{{N}}{_JOINT}]*", f"{_MARK}$1"))
+def _without_names(marked: Column) -> Column:
+    """Names as plain words, so that their case doesn't matter."""
+    return F.regexp_replace(marked, f"{_MARK}[ns]", "")
+
+
+def _template(marked: Column) -> Column:
+    """The words with bare placeholders; words that start a sentence count as names."""
+    return _words(F.regexp_replace(F.regexp_replace(marked, f"{_MARK}s", f"{_MARK}n"), rf"{_MARK}(.)[\p{{L}}\p{{N}}{_JOINT}]*", f"{_MARK}$1"))
+
+
+def _with_subjects(words: Column) -> Column:
+    """Turn first words of sentences into names if the item has them as names elsewhere, or repeats them as subjects."""
+
+    def is_name(w: Column) -> Column:
+        bare = F.substring(w, 3, 1_000)
+        repeated = (F.size(F.filter(words, lambda v: v == w)) > 1) & ~F.array_contains(words, bare)
+        return w.startswith(f"{_MARK}s") & (F.array_contains(words, F.concat(F.lit(f"{_MARK}n"), bare)) | repeated)
+
+    return F.transform(words, lambda w: F.when(is_name(w), F.concat(F.lit(f"{_MARK}n"), F.substring(w, 3, 1_000))).otherwise(w))
 
 
 def _windows(words: Column, length: int) -> Column:
@@ -52,6 +73,11 @@ def _windows(words: Column, length: int) -> Column:
     return F.get(F.transform(F.array(words), hashes), F.lit(0))
 
 
+def _both(marked: Column, length: int) -> Column:
+    """The windows with placeholders for names, then those without."""
+    return F.get(F.transform(F.array(marked), lambda m: F.array(_windows(_template(m), length), _windows(_template(_without_names(m)), length))), F.lit(0))
+
+
 def _slots(marked_words: Column, start: Column, length: int) -> Column:
     """What fills the placeholders of a window."""
     return F.filter(F.slice(marked_words, start + 1, length), lambda w: w.startswith(_MARK))
@@ -70,37 +96,46 @@ def benchmark_leaks(
     Items of fewer than `window` words, null texts and windows that are mostly placeholders take no part. Rows
     that repeat an id count as one document or item. A null id is reported like any other.
     """
-    items = benchmark.select("item_id", _words(_marked(F.col("text"))).alias("marked"), _template(F.col("text")).alias("words"))
-    asked = items.select("item_id", "marked", "words", F.posexplode(_windows(F.col("words"), window)).alias("at", "window"))
-    open_words = F.size(F.filter(F.slice("words", F.col("at") + 1, window), lambda w: w.startswith(_MARK)))
-    asked = cut(
-        asked.where(open_words <= window // 2)
-        .select("item_id", "at", "window", _slots(F.col("marked"), F.col("at"), window).alias("slots")).distinct()
+    items = benchmark.select("item_id", _marked(F.col("text"), "s").alias("text")).select(
+        "item_id", "text", F.array(_with_subjects(_words(F.col("text"))), _words(_without_names(F.col("text")))).alias("marked")
     )
-    sizes = asked.groupBy("item_id").agg(F.countDistinct("at").alias("all"))
+    asked = items.select("item_id", "marked", F.posexplode(_both(F.col("text"), window)).alias("form", "windows"))
+    asked = asked.select("item_id", "form", F.get("marked", F.col("form")).alias("marked"), F.posexplode("windows").alias("at", "window"))
+    asked = asked.select("item_id", "form", "at", "window", _slots(F.col("marked"), F.col("at"), window).alias("slots"))
+    free = F.size(F.filter("slots", lambda w: ~w.startswith(f"{_MARK}s")))
+    asked = cut(asked.where(free <= window // 2).distinct())
+    sizes = asked.groupBy("item_id", "form").agg(F.countDistinct("at").alias("all"))
 
     # Texts are known by their hash until the few with a shared window are read again.
     texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).withColumn("key", F.xxhash64("text"))
     hits = cut(
-        texts.select("key", F.posexplode(_windows(_template(F.col("text")), window)).alias("place", "window"))
-        .join(small_or_shuffled(asked), "window").select("key", "place", "item_id", "at", "slots").distinct()
+        texts.select("key", F.posexplode(_both(_marked(F.col("text")), window)).alias("form", "windows"))
+        .select("key", "form", F.posexplode("windows").alias("place", "window"))
+        .join(small_or_shuffled(asked), ["form", "window"]).select("key", "form", "place", "item_id", "at", "slots").distinct()
     )
     found = texts.join(small_or_shuffled(cut(hits.select("key").distinct())), "key", "left_semi")
-    marked = found.groupBy("key").agg(F.first("text").alias("text")).select("key", _words(_marked(F.col("text"))).alias("marked"))
+    marked = found.groupBy("key").agg(F.first("text").alias("text")).select("key", _marked(F.col("text")).alias("text")).select(
+        "key", F.array(_words(F.col("text")), _words(_without_names(F.col("text")))).alias("marked")
+    )
     # Windows of one copy lie equally far from their places in the item; a copy fills equal slots alike.
+    filled = _slots(F.get("marked", F.col("form")), F.col("place"), window)
     matched = hits.join(marked, "key").select(
-        "key", "item_id", "at", (F.col("place") - F.col("at")).alias("shift"),
-        F.arrays_zip("slots", _slots(F.col("marked"), F.col("place"), window).alias("filled")).alias("pairs"),
+        "key", "item_id", "form", "at", (F.col("place") - F.col("at")).alias("shift"),
+        F.arrays_zip("slots", filled.alias("filled")).alias("pairs"),
     )
-    copy = ["key", "item_id", "shift"]
+    # A first word of a sentence that is no name has to stay.
+    stays = lambda p: ~p["slots"].startswith(f"{_MARK}s") | (F.substring(p["slots"], 3, 1_000) == F.substring(p["filled"], 3, 1_000))
+    matched = matched.where(F.forall("pairs", stays))
+    copy = ["key", "item_id", "form", "shift"]
     unlike = (
         matched.select(*copy, F.explode("pairs").alias("p")).groupBy(*copy, "p.slots")
         .agg(F.min("p.filled").alias("least"), F.max("p.filled").alias("most")).where("least < most")
     )
     leaks = (
         matched.join(unlike.select(*copy).distinct(), copy, "left_anti")
-        .groupBy("key", "item_id").agg(F.countDistinct("at").alias("windows")).join(sizes, "item_id")
+        .groupBy("key", "item_id", "form").agg(F.countDistinct("at").alias("windows")).join(sizes, ["item_id", "form"])
         .where(F.col("windows") >= share * F.col("all"))
-        .select("key", "item_id", "windows", (F.col("windows") / F.col("all")).alias("share"))
+        .groupBy("key", "item_id").agg(F.max(F.struct((F.col("windows") / F.col("all")).alias("share"), "windows")).alias("best"))
+        .select("key", "item_id", "best.windows", "best.share")
     )
     return found.select("key", "doc_id").distinct().join(leaks, "key").drop("key").distinct()

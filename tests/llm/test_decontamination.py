@@ -39,5 +39,15 @@ def test_numbers_gain_or_lose_separators(spark):
     assert leaks(spark, [(1, changed)], [(1, item)]) == {(1, 1)}
 
 
+def test_names_at_the_start_of_sentences_and_in_any_case(spark):
+    tom = "Tom has 3 apples. Tom buys 4 more. Tom eats 2 of them. How many apples are left?"
+    german = "Der Bauer bringt Äpfel, Birnen und Pflaumen zum Markt, wo Kunden Obst, Brot und Käse für Kinder suchen."
+    texts = [
+        (1, tom.replace("Tom", "Anna").replace("3", "7")), (2, tom.lower()), (3, tom.upper()), (4, german.lower()), (5, german.upper()),
+        (6, "Tom has 3 apples. Anna buys 4 more. Eva eats 2 of them. What many apples are left?"), (7, tom.lower().replace("3", "9")),
+    ]
+    assert leaks(spark, texts, [(1, tom), (2, german)]) == {(1, 1), (2, 1), (3, 1), (4, 2), (5, 2), (7, 1)}
+
+
 def test_no_documents(spark):
     assert leaks(spark, []) == set()
