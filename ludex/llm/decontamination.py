@@ -18,6 +18,8 @@ UNITS = (
     "year years hour hours minute minutes second seconds metre metres meter meters mile miles litre litres liter "
     "liters gram grams euro euros dollar dollars cent cents percent degree degrees mph kph w kw v a hz gb mb kb"
 ).split()
+#: Shorter items are phrases that any text may hold.
+LEAST_WORDS = 3
 #: Placeholders keep what they replaced: a mark, the type, then the value. Separators inside a number become joints.
 _MARK, _JOINT = "§", "_"
 
@@ -73,12 +75,27 @@ def _windows(words: Column, length: int) -> Column:
     return F.get(F.transform(F.array(words), hashes), F.lit(0))
 
 
-def _both(marked: Column, length: int) -> Column:
-    """The windows with placeholders for names, then those without."""
-    return F.get(F.transform(F.array(marked), lambda m: F.array(_windows(_template(m), length), _windows(_template(_without_names(m)), length))), F.lit(0))
+def _forms(marked: Column, lengths: list[int], literal: int) -> Column:
+    """For each length the windows with placeholders for names, those without, and those without any placeholder.
+
+    The last are only needed by texts where a window may have fewer than `literal` words besides its placeholders.
+    """
+
+    def forms(m: Column) -> Column:
+        plain = _without_names(m)
+        slots = F.size(F.split(plain, _MARK)) - 1
+        bare = lambda n: F.when(slots > n - literal, _windows(_words(_bare(m)), n)).otherwise(F.array().cast("array<bigint>"))
+        return F.array(*(w for n in lengths for w in (_windows(_template(m), n), _windows(_template(plain), n), bare(n))))
+
+    return F.get(F.transform(F.array(marked), forms), F.lit(0))
 
 
-def _slots(marked_words: Column, start: Column, length: int) -> Column:
+def _bare(marked: Column) -> Column:
+    """The text without marks."""
+    return F.regexp_replace(marked, f"{_MARK}.", "")
+
+
+def _slots(marked_words: Column, start: Column, length: Column) -> Column:
     """What fills the placeholders of a window."""
     return F.filter(F.slice(marked_words, start + 1, length), lambda w: w.startswith(_MARK))
 
@@ -93,32 +110,40 @@ def benchmark_leaks(
 ) -> DataFrame:
     """Return doc_id, item_id, windows and share for each document that holds at least `share` of an item's windows.
 
-    Items of fewer than `window` words, null texts and windows that are mostly placeholders take no part. Rows
-    that repeat an id count as one document or item. A null id is reported like any other.
+    Windows that are mostly placeholders have to match word for word. Items of fewer than `window` words are one window
+    of their whole length; null texts and items of fewer than three words take no part. Rows that repeat an id count
+    as one document or item. A null id is reported like any other.
     """
-    items = benchmark.select("item_id", _marked(F.col("text"), "s").alias("text")).select(
-        "item_id", "text", F.array(_with_subjects(_words(F.col("text"))), _words(_without_names(F.col("text")))).alias("marked")
-    )
-    asked = items.select("item_id", "marked", F.posexplode(_both(F.col("text"), window)).alias("form", "windows"))
-    asked = asked.select("item_id", "form", F.get("marked", F.col("form")).alias("marked"), F.posexplode("windows").alias("at", "window"))
-    asked = asked.select("item_id", "form", "at", "window", _slots(F.col("marked"), F.col("at"), window).alias("slots"))
-    free = F.size(F.filter("slots", lambda w: ~w.startswith(f"{_MARK}s")))
-    asked = cut(asked.where(free <= window // 2).distinct())
-    sizes = asked.groupBy("item_id", "form").agg(F.countDistinct("at").alias("all"))
+    literal = window - window // 2
+    items = benchmark.select("item_id", _marked(F.col("text"), "s").alias("text")).withColumn("words", _words(F.col("text")))
+    items = items.where(F.size("words") >= LEAST_WORDS).withColumn("length", F.least(F.size("words"), F.lit(window)))
+    lengths = sorted({window, *(r["length"] for r in items.select("length").distinct().collect())})
+    length = F.get(F.array(*map(F.lit, lengths)), F.floor(F.col("form") / 3).cast("int"))
+    kind = F.col("form") % 3
+    items = items.withColumn("marked", F.array(_with_subjects(F.col("words")), _words(_without_names(F.col("text"))), _words(_bare(F.col("text")))))
+    asked = items.select("item_id", "length", "marked", F.posexplode(_forms(F.col("text"), lengths, literal)).alias("form", "windows"))
+    asked = asked.where(F.col("length") == length).select("item_id", "form", "marked", F.posexplode("windows").alias("at", "window"))
+    slots = lambda k: _slots(F.get("marked", k), F.col("at"), length)
+    free = lambda k: F.size(F.filter(slots(k), lambda w: ~w.startswith(f"{_MARK}s")))
+    told = F.when(kind == 2, free(F.lit(1)) > length - literal).otherwise(free(kind) <= length - literal)
+    asked = cut(asked.where(told).select("item_id", "form", "at", "window", slots(kind).alias("slots")).distinct())
+    # Windows without placeholders only count together with the others that leave names as they are.
+    sets = F.explode(F.when(kind == 0, F.array(F.lit(0))).when(kind == 1, F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(2)))).alias("set")
+    sizes = asked.select("item_id", "at", sets).groupBy("item_id", "set").agg(F.countDistinct("at").alias("all"))
 
     # Texts are known by their hash until the few with a shared window are read again.
     texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).withColumn("key", F.xxhash64("text"))
     hits = cut(
-        texts.select("key", F.posexplode(_both(_marked(F.col("text")), window)).alias("form", "windows"))
+        texts.select("key", F.posexplode(_forms(_marked(F.col("text")), lengths, literal)).alias("form", "windows"))
         .select("key", "form", F.posexplode("windows").alias("place", "window"))
         .join(small_or_shuffled(asked), ["form", "window"]).select("key", "form", "place", "item_id", "at", "slots").distinct()
     )
     found = texts.join(small_or_shuffled(cut(hits.select("key").distinct())), "key", "left_semi")
     marked = found.groupBy("key").agg(F.first("text").alias("text")).select("key", _marked(F.col("text")).alias("text")).select(
-        "key", F.array(_words(F.col("text")), _words(_without_names(F.col("text")))).alias("marked")
+        "key", F.array(_words(F.col("text")), _words(_without_names(F.col("text"))), _words(_bare(F.col("text")))).alias("marked")
     )
     # Windows of one copy lie equally far from their places in the item; a copy fills equal slots alike.
-    filled = _slots(F.get("marked", F.col("form")), F.col("place"), window)
+    filled = _slots(F.get("marked", kind), F.col("place"), length)
     matched = hits.join(marked, "key").select(
         "key", "item_id", "form", "at", (F.col("place") - F.col("at")).alias("shift"),
         F.arrays_zip("slots", filled.alias("filled")).alias("pairs"),
@@ -133,7 +158,8 @@ def benchmark_leaks(
     )
     leaks = (
         matched.join(unlike.select(*copy).distinct(), copy, "left_anti")
-        .groupBy("key", "item_id", "form").agg(F.countDistinct("at").alias("windows")).join(sizes, ["item_id", "form"])
+        .select("key", "item_id", "at", sets).groupBy("key", "item_id", "set").agg(F.countDistinct("at").alias("windows"))
+        .join(sizes, ["item_id", "set"])
         .where(F.col("windows") >= share * F.col("all"))
         .groupBy("key", "item_id").agg(F.max(F.struct((F.col("windows") / F.col("all")).alias("share"), "windows")).alias("best"))
         .select("key", "item_id", "best.windows", "best.share")

@@ -49,5 +49,14 @@ def test_names_at_the_start_of_sentences_and_in_any_case(spark):
     assert leaks(spark, texts, [(1, tom), (2, german)]) == {(1, 1), (2, 1), (3, 1), (4, 2), (5, 2), (7, 1)}
 
 
+def test_short_items_and_items_of_numbers(spark):
+    short, numbers = "What is the capital of France?", "Continue: 1, 4, 9, 16, 25, 36, 49, 64, 81"
+    texts = [
+        (1, "He asked: what is the capital of france? Nobody knew."), (2, "the capital of France is what"), (3, "WHO IS TOM"),
+        (4, "Who is Anna?"), (5, numbers), (6, "Continue: 2, 3, 5, 7, 11, 13, 17, 19, 23"), (7, "Tom is who"),
+    ]
+    assert leaks(spark, texts, [(1, short), (2, "Who is Tom?"), (3, numbers)]) == {(1, 1), (3, 2), (5, 3)}
+
+
 def test_no_documents(spark):
     assert leaks(spark, []) == set()
