@@ -2,9 +2,9 @@
 
 Markup is stripped into lines, one for each block element. Menus, adverts and the like, known by their elements
 or by what their classes, ids and roles say, leave no lines. Of the others, the number of characters outside links
-is summed over windows of neighbouring lines. From the densest window the text reaches up to the surge and
-down to the dive, where a window holds too little; what lies between is kept whole. If a page marks its
-article, only lines inside count, and any text in a window is enough.
+is summed over windows of neighbouring lines. The text reaches from the surge before the first dense window to the dive
+after the last, where a window holds nothing but links; what lies between is kept whole. If a page marks its article,
+all lines inside are kept and no others.
 """
 
 from __future__ import annotations
@@ -123,16 +123,18 @@ def main_text(html: str) -> str:
         lines, marked = (inside, True) if inside else (lines, False)
     if not lines:
         return ""
-    weights = [len(text) if marked else plain for text, plain, _ in lines]
+    if marked:
+        return " ".join(text for text, _, _ in lines)
+    weights = [plain for _, plain, _ in lines]
     blocks = [sum(weights[i : i + WINDOW]) for i in range(max(1, len(weights) - WINDOW + 1))]
-    least = 1 if marked else LEAST_CHARACTERS
-    first = last = max(range(len(blocks)), key=blocks.__getitem__)
-    while first and blocks[first - 1] >= least:
+    dense = [i for i, b in enumerate(blocks) if b >= LEAST_CHARACTERS] or [max(range(len(blocks)), key=blocks.__getitem__)]
+    first, last = dense[0], dense[-1]
+    while first and blocks[first - 1]:
         first -= 1
-    while last + 1 < len(blocks) and blocks[last + 1] >= least:
+    while last + 1 < len(blocks) and blocks[last + 1]:
         last += 1
-    kept = range(first, min(last + WINDOW, len(lines)))
-    return " ".join(lines[i][0] for i in kept if weights[i])
+    kept = [i for i in range(first, min(last + WINDOW, len(lines))) if weights[i]]
+    return " ".join(text for text, _, _ in lines[kept[0] : kept[-1] + 1]) if kept else ""
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", text_column: str = "text") -> DataFrame:

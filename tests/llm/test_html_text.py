@@ -23,6 +23,15 @@ def test_pages_without_an_article_element():
     assert main_text(f"<body>{menu}<div>{LONG}</div><div>{LONG}</div>{menu}</body>") == " ".join((LONG * 2).split())
 
 
+def test_tables_and_lists_inside_a_page_without_an_article_element():
+    menu = "".join(f"<div><a href='/{i}'>Link {i}</a></div>" for i in range(9))
+    table = "<table>" + "".join(f"<tr><td>{i}</td><td>{i * i}</td></tr>" for i in range(9)) + "</table>"
+    links = "<ul>" + "<li><a href='/x'>Source</a></li>" * 5 + "</ul>"
+    numbers = " ".join(f"{i} {i * i}" for i in range(9))
+    expected = " ".join(f"{LONG} {numbers} {LONG} {'Source ' * 5} {LONG}".split())
+    assert main_text(f"<body>{menu}<p>{LONG}</p>{table}<p>{LONG}</p>{links}<p>{LONG}</p>{menu}</body>") == expected
+
+
 def test_rows(spark):
     rows = [(1, None), (2, ""), (3, "<article><p>cut sh"), (4, "plain words"), (5, "<article><p>a</p><p cla"), (6, "<" * 5000), (7, "<article>" + "<p>w</p>" * 30_000)]
     found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame([(i, h, 0) for i, h in rows], "page_id int, html string, text int")).collect()}
