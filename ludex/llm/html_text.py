@@ -10,6 +10,7 @@ all lines inside are kept and no others.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -47,6 +48,14 @@ _SAYS_BESIDE = frozenset(
     "notices popup promo promoted promotion recommended related replies search share sharing sidebar signup skip social "
     "sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: Words that may stand beside those in a name, as in `site-footer`; with any other, as in `has-sidebar`, it says nothing.
+_NEUTRAL = frozenset(
+    "area bar block bottom box buttons container content inner left links list main outer page primary right secondary "
+    "section site top wrap wrapper".split()
+)
+#: Elements that leave an open head, or an open paragraph, as it is.
+_IN_HEAD = frozenset("base link meta noscript script style template title".split())
+_IN_PARAGRAPH = _INLINE | frozenset("button canvas audio video object select option input textarea label iframe svg".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
@@ -55,18 +64,78 @@ def _is_beside(name: str, attributes: str) -> bool:
         return True
     if name in ("html", "body", "main") or not attributes:
         return False
-    said = {w for found in _NAMED.findall(attributes) for w in _PARTS.findall("".join(found).lower())}
+    names = [frozenset(_PARTS.findall(n)) for found in _NAMED.findall(attributes) for n in "".join(found).lower().split()]
+    said = {w for n in names if n <= _SAYS_BESIDE | _NEUTRAL for w in n}
     if name == "article":
         return not said.isdisjoint(("comment", "comments", "ad", "advert", "promo", "related"))
     return not said.isdisjoint(_SAYS_BESIDE) or bool(_HIDDEN.search(attributes))
 
 
+def _left_out(html: str, tokens: list[re.Match]) -> dict[int, tuple[int, int]]:
+    """For each token that opens an element beside the article, the token and the place in the page where it has ended.
+
+    Elements also end where HTML closes them without a tag. One that holds all articles of the page is kept, and so
+    is one that holds most of the text of a page without articles, whatever it is called.
+    """
+    stack: list[tuple[str, int, bool]] = []
+    opened: Counter[str] = Counter()
+    ends: dict[int, tuple[int, int]] = {}
+    texts, articles = [0], [0]  # characters and articles before each token
+    at = 0
+
+    def close(name: str, i: int, by_tag: bool = False) -> None:
+        while stack:
+            top, start, beside = stack.pop()
+            opened[top] -= 1
+            if beside:
+                before = tokens[i].start() if i < len(tokens) else len(html)
+                ends[start] = (i + 1, tokens[i].end()) if by_tag and top == name else (i, before)
+            if top == name:
+                return
+
+    for i, token in enumerate(tokens):
+        texts.append(texts[-1] + len(html[at : token.start()].strip()))
+        at = token.end()
+        name = (token["name"] or "").lower()
+        articles.append(articles[-1] + (name in ("article", "main") and not token["close"]))
+        if not name:
+            continue
+        if token["close"]:
+            if opened[name]:
+                close(name, i, by_tag=True)
+            continue
+        if opened["head"] and name not in _IN_HEAD:
+            close("head", i)
+        if opened["p"] and name not in _IN_PARAGRAPH:
+            close("p", i)
+        if name == "li" and opened["li"] and next(n for n, _, _ in reversed(stack) if n in ("li", "ul", "ol", "menu")) == "li":
+            close("li", i)
+        if name not in _VOID:
+            stack.append((name, i, _is_beside(name, token["attributes"])))
+            opened[name] += 1
+    close("", len(tokens))
+    texts.append(texts[-1] + len(html[at:].strip()))
+    articles.append(articles[-1])
+
+    def holds_the_page(start: int, end: int) -> bool:
+        name = tokens[start]["name"].lower()
+        if name in _BESIDE and name != "form" or _HIDDEN.search(tokens[start]["attributes"]):
+            return False
+        if articles[-1]:
+            return name not in ("article", "main") and articles[end] - articles[start + 1] == articles[-1]
+        return 2 * (texts[min(end + (end == len(tokens)), len(texts) - 1)] - texts[start + 1]) > texts[-1]
+
+    return {start: end for start, end in ends.items() if not holds_the_page(start, end[0])}
+
+
 def _lines(html: str) -> tuple[list[tuple[str, int, bool]], bool]:
     """Each line's text, its characters outside links and whether an article holds it; whether there is an article."""
     lines: list[tuple[str, int, bool]] = []
     text: list[str] = []
     plain = links = articles = 0
-    beside = header = None  # name and depth of the element that is left out, or whose headings alone count
+    header = None  # depth of the element whose headings alone count
+    tokens = list(_TOKEN.finditer(html))
+    left_out, until = _left_out(html, tokens), 0
     heading = marked = False
     at = 0
 
@@ -78,8 +147,10 @@ def _lines(html: str) -> tuple[list[tuple[str, int, bool]], bool]:
         text.clear()
         plain = 0
 
-    for token in _TOKEN.finditer(html):
-        if at < token.start() and not beside and (heading or not header):
+    for i, token in enumerate(tokens):
+        if i < until:
+            continue
+        if at < token.start() and (heading or not header):
             piece = unescape(html[at : token.start()])
             text.append(piece)
             plain += 0 if links else len("".join(piece.split()))
@@ -87,17 +158,12 @@ def _lines(html: str) -> tuple[list[tuple[str, int, bool]], bool]:
         name = (token["name"] or "").lower()
         if not name:
             continue
-        closing, void = bool(token["close"]), name in _VOID
-        if beside:
-            if name == beside[0] and not void:
-                beside = (name, beside[1] + (-1 if closing else 1))
-                beside = beside if beside[1] else None
-            continue
+        closing = bool(token["close"])
         if name not in _INLINE:
             flush()
-        if not closing and not void and _is_beside(name, token["attributes"]):
+        if i in left_out:
             flush()
-            beside = (name, 1)
+            until, at = left_out[i]
         elif name == "a":
             links = 0 if closing else 1
         elif name in ("article", "main"):
@@ -108,7 +174,7 @@ def _lines(html: str) -> tuple[list[tuple[str, int, bool]], bool]:
             header = max(0, depth) or None
         elif name in _HEADINGS:
             heading = not closing and articles > 0
-    if at < len(html) and not beside and not header:
+    if at < len(html) and not header:
         text.append(unescape(html[at:]))
         plain += 0 if links else len(text[-1].strip())
     flush()

@@ -32,6 +32,16 @@ def test_tables_and_lists_inside_a_page_without_an_article_element():
     assert main_text(f"<body>{menu}<p>{LONG}</p>{table}<p>{LONG}</p>{links}<p>{LONG}</p>{menu}</body>") == expected
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'><article><p>x y</p></article></div>", "<form id='aspnetForm'><nav>Menu</nav><article>x y</article></form>",
+    "<form id='aspnetForm'><div>x y</div></form>", "<div class='widget'><main>x y</main></div>", "<p class='notice'>No<div>x y</div>",
+    "<head><title>T</title><meta name=a><body>x y", "<ul><li class='ad'>Ad<li>x y</ul>", "<article><p class='notice'>Note <b>this</b><p>x y</article>",
+    "<div class='site-footer'>Foot</div><article>x y</article>", "<article>x y<p class='ad'>Buy</article>",
+])
+def test_keeps_the_article_whatever_is_around_it(page):
+    assert main_text(page) == "x y"
+
+
 def test_rows(spark):
     rows = [(1, None), (2, ""), (3, "<article><p>cut sh"), (4, "plain words"), (5, "<article><p>a</p><p cla"), (6, "<" * 5000), (7, "<article>" + "<p>w</p>" * 30_000)]
     found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame([(i, h, 0) for i, h in rows], "page_id int, html string, text int")).collect()}
