@@ -14,9 +14,12 @@ from ludex.llm.frames import cut
 from ludex.llm.html_text import extract_main_text
 from ludex.llm.jaccard_join import near_duplicate_groups
 from ludex.llm.language import identify_language, learn_languages
+from ludex.llm.line_dedup import drop_repeated_lines
 from ludex.llm.neighbours import nearest, usable
 from ludex.llm.packing import pack_documents
+from ludex.llm.periodic_runs import collapse_runs
 from ludex.llm.personal_data import PERSONAL_KINDS, find_personal_data
+from ludex.llm.ranked_search import build_index, search_index
 from ludex.llm.secrets import findings_by_path, scan_blobs
 from ludex.llm.token_files import read_token_files, write_token_files
 
@@ -119,3 +122,35 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     return extract_main_text(_table(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repetitions(documents: DataFrame) -> DataFrame:
+    """Passages of each document that repeat themselves four times or more: how many, the one with the most repeats,
+    and digests of all their places and of the words left without them."""
+    found = collapse_runs(documents.select("doc_id", "text"))
+    # lengths over periods, compared exactly; of equal ones the first stays
+    longer = lambda best, r: best.isNull() | (r["length"] * best["period"] > best["length"] * r["period"])
+    none = F.lit(None).cast(found.schema["runs"].dataType.elementType)
+    best = F.aggregate("runs", none, lambda best, r: F.when(longer(best, r), r).otherwise(best))
+    places = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start", "best.length", "best.period",
+        F.expr("(1000 * best.length) div best.period").alias("exponent_milli"),
+        F.sha2(places, 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of each document, how many go because other documents repeat them, and a digest of the rest."""
+    cleaned = drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item, by weighted words."""
+    index = new_run_dir(spark, "word-index")
+    build_index(_table(spark, folder, "documents"), index)
+    return search_index(spark, index, _table(spark, folder, "benchmark"))
