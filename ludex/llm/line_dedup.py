@@ -34,37 +34,38 @@ _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuv
 class LineRuns:
     """Levelled runs of lines below `folder`: for each line its number of holders and the newest of them.
 
-    A run's folder is named for the batches that it covers. A merged run takes the place of its parts once it is
-    complete, so a stop at any moment leaves a usable store. `buckets` must stay the same for a folder.
+    A run's folder is named for the first and last batch that it covers and its number of buckets, which is that of
+    the session's shuffle partitions. A merged run takes the place of its parts once it is complete, so a stop at any
+    moment leaves a usable store.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 64, fan_in: int = 4):
-        self.spark, self.folder, self.buckets, self.fan_in = spark, folder, buckets, fan_in
+    def __init__(self, spark: SparkSession, folder: str, fan_in: int = 4):
+        self.spark, self.folder, self.fan_in = spark, folder, fan_in
 
-    def covered(self) -> list[tuple[int, int]]:
-        """First and last batch of each run in use, in order."""
+    def covered(self) -> list[tuple[int, int, int]]:
+        """First and last batch and buckets of each run in use, in order."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
         files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
         if not files.exists(path):
             return []
         found = [s.getPath() for s in files.listStatus(path)]
         whole = [p.getName() for p in found if files.exists(self.spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
-        runs: list[tuple[int, int]] = []
-        for first, last in sorted((tuple(map(int, name.split("-"))) for name in whole), key=lambda r: (r[0], -r[1])):
-            if not runs or first > runs[-1][1]:
-                runs.append((first, last))
+        runs: list[tuple[int, int, int]] = []
+        for run in sorted((tuple(map(int, name.split("-"))) for name in whole), key=lambda r: (r[0], -r[1])):
+            if not runs or run[0] > runs[-1][1]:
+                runs.append(run)
         return runs
 
-    def _table(self, first: int, last: int) -> str:
-        path = os.path.join(self.folder, f"{first}-{last}")
+    def _table(self, first: int, last: int, buckets: int) -> str:
+        path = os.path.join(self.folder, f"{first}-{last}-{buckets}")
         name = "line_run_" + hashlib.md5(path.encode()).hexdigest()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} (hash BINARY, holders BIGINT, newest BIGINT) USING parquet "
-            f"CLUSTERED BY (hash) SORTED BY (hash) INTO {self.buckets} BUCKETS LOCATION '{path}'"
+            f"CLUSTERED BY (hash) SORTED BY (hash) INTO {buckets} BUCKETS LOCATION '{path}'"
         )
         return name
 
-    def _merged(self, runs: list[tuple[int, int]]) -> DataFrame:
+    def _merged(self, runs: list[tuple[int, int, int]]) -> DataFrame:
         tables = [self.spark.table(self._table(*r)) for r in runs]
         return reduce(DataFrame.union, tables).groupBy("hash").agg(F.sum("holders").alias("holders"), F.max("newest").alias("newest"))
 
@@ -73,10 +74,12 @@ class LineRuns:
         runs = self.covered()
         number = runs[-1][1] + 1 if runs else 0
         counted = lines.where("first").groupBy("hash").agg(F.count("*").alias("holders"), F.max("doc_id").alias("newest"))
-        counted.repartition(self.buckets, "hash").write.insertInto(self._table(number, number), overwrite=True)
-        runs.append((number, number))
-        while len(last := runs[-self.fan_in :]) == self.fan_in and len({b - a for a, b in last}) == 1:
-            whole = (last[0][0], last[-1][1])
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        # counting deals the lines by hash into as many partitions, so one task writes all of a bucket
+        counted.write.insertInto(self._table(number, number, buckets), overwrite=True)
+        runs.append((number, number, buckets))
+        while len(last := runs[-self.fan_in :]) == self.fan_in and len({r[1] - r[0] for r in last}) == 1:
+            whole = (last[0][0], last[-1][1], buckets)
             self._merged(last).write.insertInto(self._table(*whole), overwrite=True)
             runs[-self.fan_in :] = [whole]
 

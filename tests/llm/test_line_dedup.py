@@ -59,13 +59,13 @@ def test_rows_of_one_id_or_none(spark):
 
 
 def test_runs_are_merged_by_level(spark, tmp_path):
-    runs = LineRuns(spark, str(tmp_path / "runs"), buckets=4, fan_in=3)
+    runs = LineRuns(spark, str(tmp_path / "runs"), fan_in=3)
     batch = lambda i: lines_of(spark.createDataFrame([(i, f"this line comes with all of them\nand line {i:04} comes alone")], "doc_id bigint, text string"))
     assert [r.line for r in runs.unrepeated(batch(0)).collect()] == [0, 1]
     seen = []
     for i in range(10):
         runs.add(batch(i))
-        seen.append(runs.covered())
+        seen.append([r[:2] for r in runs.covered()])
     assert seen[1] == [(0, 0), (1, 1)] and seen[2] == [(0, 2)] and seen[7] == [(0, 2), (3, 5), (6, 6), (7, 7)] and seen[9] == [(0, 8), (9, 9)]
-    assert [r.line for r in LineRuns(spark, runs.folder, buckets=4, fan_in=3).unrepeated(batch(5)).collect()] == [1]
+    assert [r.line for r in LineRuns(spark, runs.folder, fan_in=3).unrepeated(batch(5)).collect()] == [1]
     assert [r.line for r in runs.unrepeated(batch(9)).orderBy("line").collect()] == [0, 1]
