@@ -1,4 +1,4 @@
-"""Release-date parsing.
+"""Release-date parsing and calendar days.
 
 Store dates read like ``Mar 5, 2019``: an English three-letter month in any
 case, a day of one or two digits, a comma and a four-digit year, where runs of
@@ -28,3 +28,8 @@ def parse_store_date(col: Column | str) -> Column:
     iso = F.concat_ws("-", year, month.cast("string"), day)
     valid = text.rlike(_STORE_DATE) & (month > 0) & (year.cast("int") >= 1)
     return F.when(valid, F.try_to_date(iso, "yyyy-M-d"))
+
+
+def utc_day(col: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(col) if isinstance(col, str) else col) / 86_400).cast("int"))

@@ -8,6 +8,7 @@
   single-partition window: range-sort, checkpoint, count rows per partition,
   and add each partition's offset (one row per partition, broadcast).
 * ``bounded_broadcast``: broadcast a side only after checking its row count.
+* ``computed_once``: columns that later steps use without computing them again.
 """
 
 from __future__ import annotations
@@ -77,3 +78,12 @@ def with_rows_before(df: DataFrame, order: Sequence[ColumnOrName], count_col: st
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast a reference table if it has at most ``max_rows`` rows, else leave it to the planner."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, with every column computed here and not again in each later expression that uses it.
+
+    The optimiser copies cheap-looking expressions into all their users, which parses a JSON text once for each field
+    read from it; it doesn't look through a generator.
+    """
+    return df.select(F.explode(F.array(F.struct(*df.columns))).alias("_row")).select("_row.*")

@@ -12,18 +12,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludex.operators.as_of import with_last_value
 from ludex.operators.details import SUCCESS, classify_responses
 from ludex.operators.documents import prune_documents
+from ludex.operators.ordering import computed_once
+from ludex.operators.pricing import convert_to_usd, with_price_usd, with_revenue
+from ludex.operators.stats import owners_columns, project_stats, qualifying_responses
 from ludex.operators.tables import pricing_info
 
 PRICE_FIELDS = ["is_free", "currency", "discount_percent", "initial_price", "final_price"]
 
 
+def returned_games(responses: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The classified responses, whatever their attempt, that returned the document of a game with an id."""
+    answered = computed_once(classify_responses(responses.where(F.col("http_status") == 200), carry=carry))
+    return answered.where((F.col("status") == SUCCESS) & F.col("doc_appid").isNotNull())
+
+
 def observed_prices(responses: DataFrame) -> DataFrame:
     """(steam_appid, price, requested_at, response_id) of every response that returned a game."""
-    answered = classify_responses(responses.where(F.col("http_status") == 200), carry=["requested_at", "response_id"])
-    games = answered.where((F.col("status") == SUCCESS) & F.col("doc_appid").isNotNull())
     asked = ["requested_at", "response_id"]
+    games = returned_games(responses, carry=asked)
     priced = pricing_info(prune_documents(games, keep=["steam_appid", "is_free", "price_overview"], carry=asked), carry=asked)
     return priced.select("steam_appid", F.struct(*PRICE_FIELDS).alias("price"), *asked)
 
@@ -54,3 +63,28 @@ def price_periods(observed: DataFrame) -> DataFrame:
     )
     following = F.lead("valid_from").over(Window.partitionBy("steam_appid").orderBy("period"))
     return periods.select("steam_appid", "period", "valid_from", following.alias("valid_to"), "price.*", "observations")
+
+
+def _converted(observed: DataFrame, rates: DataFrame) -> DataFrame:
+    """Observed prices as flat rows, in US cents where the currency has a rate."""
+    flat = observed.select("steam_appid", "requested_at", "response_id", "price.currency", F.col("price.final_price").alias("price_final"))
+    return convert_to_usd(flat, rates)
+
+
+def dollar_prices(observed: DataFrame, rates: DataFrame) -> DataFrame:
+    """(requested_at, price_usd) of every response with a price above 0; copies of a response count once."""
+    once = observed.where("price.final_price > 0").dropDuplicates(["response_id"])
+    return with_price_usd(_converted(once, rates)).select("requested_at", "price_usd")
+
+
+def priced_statistics(responses: DataFrame, observed: DataFrame, rates: DataFrame) -> DataFrame:
+    """Owners of each statistics response and the price that its game had then, with the revenue that both give.
+
+    The price is that of the game's last detail response requested at or before the statistics, also if it had none.
+    """
+    told = project_stats(qualifying_responses(responses).dropDuplicates(["response_id"]))
+    owners = told.select("response_id", "steam_appid", "fetched_at", owners_columns("owners", "mid")["owners_estimate"].alias("owners"))
+    asked = _converted(observed, rates).withColumnRenamed("response_id", "asked_id")
+    joined = with_last_value(owners, asked, "steam_appid", "fetched_at", "requested_at", "asked_id", "_last")
+    priced = joined.select(*owners.columns, F.col("_last.requested_at").alias("priced_at"), "_last.currency", "_last.price_final")
+    return with_revenue(with_price_usd(priced))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.config import new_run_dir
-from ludex.operators import applist, details, documents, languages, pricing, reports, stats, tables, trends
+from ludex.operators import applist, details, documents, languages, price_history, pricing, reports, stats, tables, trends
 from ludex.plans import jobs
 from ludex.sources.files import replace_table
 from ludex.sources.landed import folder_fingerprint, qualified_folder, read_landed
@@ -86,6 +86,11 @@ class Catalogue:
     def classified(self) -> DataFrame:
         return self._store("classified", details.classify_responses(self.resolved))
 
+    @layer
+    def observed_prices(self) -> DataFrame:
+        """What every response that returned a game says about its price; read by all price reports."""
+        return self._store("observed_prices", price_history.observed_prices(self.landed("detail_responses")))
+
     @layer
     def prior_ledger(self) -> DataFrame:
         return self.landed("prior_ledger").select("appid", "name", "status")

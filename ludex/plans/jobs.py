@@ -35,6 +35,7 @@ from ludex.sources.files import (
 log = logging.getLogger(__name__)
 
 _RUN = re.compile(r"^run=(\d+)$")
+_SNAPSHOT = re.compile(r"^before=(\d+)$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -42,26 +43,46 @@ def _fs(spark: SparkSession, path: str):
     return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def committed_runs(spark: SparkSession, folder: str) -> list[int]:
-    """Run numbers under ``folder`` whose write finished (``run=<n>/_SUCCESS``)."""
+def _committed(spark: SparkSession, folder: str, name: re.Pattern) -> list[int]:
+    """Numbers of the subfolders of that name whose write finished (``<name>/_SUCCESS``)."""
     jpath, fs = _fs(spark, folder)
     if not fs.exists(jpath):
         return []
-    runs = []
+    found = []
     for status in fs.listStatus(jpath):
-        m = _RUN.match(status.getPath().getName())
+        m = name.match(status.getPath().getName())
         if m and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            runs.append(int(m.group(1)))
-    return sorted(runs)
+            found.append(int(m.group(1)))
+    return sorted(found)
+
+
+def committed_runs(spark: SparkSession, folder: str) -> list[int]:
+    """Run numbers under ``folder`` whose write finished (``run=<n>/_SUCCESS``)."""
+    return _committed(spark, folder, _RUN)
+
+
+def committed_pieces(spark: SparkSession, folder: str, below: int | None = None) -> list[str]:
+    """The subfolders that together hold every committed run (optionally only those below ``below``) once.
+
+    A snapshot ``before=<n>`` holds all runs below n; the latest one stands for them and for earlier snapshots.
+    """
+    inside = lambda n, limit: below is None or n <= limit
+    # runs are listed first: a snapshot that is completed meanwhile only makes some of them superfluous
+    runs = [r for r in committed_runs(spark, folder) if inside(r + 1, below)]
+    snapshots = [n for n in _committed(spark, folder, _SNAPSHOT) if inside(n, below)]
+    start = max(snapshots, default=0)
+    return [f"before={start}"] * bool(snapshots) + [f"run={r}" for r in runs if r >= start]
 
 
 def read_runs(spark: SparkSession, folder: str, schema: str, below: int | None = None) -> DataFrame:
     """Union of committed runs (optionally only those below ``below``), without the run column."""
-    runs = [r for r in committed_runs(spark, folder) if below is None or r < below]
-    if not runs:
-        return spark.createDataFrame([], schema)
-    paths = [os.path.join(folder, f"run={r}") for r in runs]
-    return spark.read.schema(schema).parquet(*paths)
+    paths = [os.path.join(folder, piece) for piece in committed_pieces(spark, folder, below)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def write_snapshot(df: DataFrame, folder: str, below: int) -> None:
+    """Write all rows of the runs below ``below`` as one piece; files are as large as AQE's advisory size."""
+    df.hint("rebalance").write.mode("overwrite").parquet(os.path.join(folder, f"before={below}"))
 
 
 def write_run(df: DataFrame, folder: str, run: int) -> None:

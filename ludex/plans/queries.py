@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.config import new_run_dir
-from ludex.operators import applist, details, distribution, documents, languages, market, price_history as prices, pricing
-from ludex.operators import reports, similar, stats, tables, trends, words
-from ludex.plans import jobs
+from ludex.operators import aliases, applist, bundles, details, distribution, documents, intervals, languages, market
+from ludex.operators import price_history as prices
+from ludex.operators import pricing, reports, similar, sketches, stats, tables, text_search, trends, words
+from ludex.plans import jobs, refresh
 from ludex.plans.catalogue import Catalogue, catalogue
 from ludex.schemas import GAME_FIELDS
 from ludex.sources.files import run_concurrently
+from ludex.sources.landed import read_landed
 from ludex.streaming.ingest import detail_stream, stats_stream
+from ludex.streaming.monitor import collector_sessions as session_stream
 from ludex.streaming.monitor import request_rates
 
 # ---------------------------------------------------------------- application list
@@ -100,7 +103,33 @@ def request_rate_monitor(spark: SparkSession, src: str, state_dir: str | None =
 
 def price_history(spark: SparkSession, src: str) -> DataFrame:
     """The periods in which each game's price and discount stayed the same."""
-    return prices.price_periods(prices.observed_prices(catalogue(spark, src).landed("detail_responses")))
+    return prices.price_periods(catalogue(spark, src).observed_prices)
+
+
+def collector_sessions(spark: SparkSession, src: str, state_dir: str | None = None) -> DataFrame:
+    """The collector's working sessions between its pauses, from a stream of the landed files not read yet."""
+    landed = os.path.join(src, "detail_responses.parquet*")
+    return session_stream(spark, landed, state_dir or new_run_dir(spark, "collector-sessions"))
+
+
+def discount_calendar(spark: SparkSession, src: str) -> DataFrame:
+    """How many games are on sale at any moment: one row per span in which their number stays the same."""
+    sales = price_history(spark, src).where("discount_percent > 0")
+    return intervals.open_intervals(sales, "valid_from", "valid_to", "games_on_sale")
+
+
+def price_at_statistics(spark: SparkSession, src: str) -> DataFrame:
+    """Each statistics response with the last price seen before it, and the revenue that owners and price give."""
+    cat = catalogue(spark, src)
+    return prices.priced_statistics(cat.landed("stats_responses"), cat.observed_prices, cat.rates)
+
+
+def daily_price_sketches(spark: SparkSession, src: str, out_dir: str | None = None) -> DataFrame:
+    """Price quantiles of each day, week and month, from one small stored summary per day."""
+    cat = catalogue(spark, src)
+    folder = os.path.join(out_dir or new_run_dir(spark, "price-sketches"), "days")
+    sketches.write_daily_sketches(prices.dollar_prices(cat.observed_prices, cat.rates), folder)
+    return sketches.period_quantiles(spark, folder)
 
 
 # ---------------------------------------------------------------- documents
@@ -201,6 +230,15 @@ def build_game_tables(spark: SparkSession, src: str, out_dir: str | None = None)
     return tables.table_row_counts(built)
 
 
+def refresh_game_tables(spark: SparkSession, src: str, out_dir: str | None = None, built: str = "2025-02-01T00:00:00Z") -> DataFrame:
+    """Build the game tables from the responses landed before ``built``, refresh them with the others; returns what changed."""
+    folder = out_dir or new_run_dir(spark, "refreshed-tables")
+    responses, first = read_landed(spark, src, "detail_responses"), F.col("landed_at") < F.to_timestamp(F.lit(built))
+    refresh.refresh_game_tables(responses.where(first), folder)
+    refresh.refresh_game_tables(responses.where(~first), folder)
+    return refresh.changed_games(spark, folder)
+
+
 def normalised_table_counts(spark: SparkSession, src: str) -> DataFrame:
     """Row count of each normalised table."""
     return tables.table_row_counts(catalogue(spark, src).normalised())
@@ -317,6 +355,12 @@ def invalid_language_report(spark: SparkSession, src: str, repaired: bool = Fals
     return languages.invalid_languages(rows, cat.language_names)
 
 
+def suggest_language_aliases(spark: SparkSession, src: str) -> DataFrame:
+    """The nearest valid language name for every unknown one."""
+    names = invalid_language_report(spark, src).groupBy(F.col("supported_language").alias("name")).agg(F.count(F.lit(1)).alias("occurrences"))
+    return aliases.nearest_names(names, catalogue(spark, src).language_names)
+
+
 def language_support_table(spark: SparkSession, src: str, out_dir: str | None = None) -> DataFrame:
     """Every language a game supports, voice-over included, written with a report of unknown names."""
     cat = catalogue(spark, src)
@@ -412,6 +456,18 @@ def tag_year_trend(spark: SparkSession, src: str) -> DataFrame:
     return market.tag_year_shares(cat.overall, cat.tags)
 
 
+def tag_bundles(spark: SparkSession, src: str) -> DataFrame:
+    """Frequent combinations of player tags, with how much more often than chance they occur."""
+    return bundles.tag_bundles(catalogue(spark, src).tags)
+
+
+def game_text_search(spark: SparkSession, src: str, k: int = 10) -> DataFrame:
+    """The games whose descriptions best match the words of each tag."""
+    cat = catalogue(spark, src)
+    texts = cat.overall_info.select("steam_appid", F.when(F.col("about_the_game") != tables.NA, F.col("about_the_game")).otherwise("").alias("text"))
+    return text_search.search_texts(texts, cat.tags, "steam_appid", "text", "tag", k)
+
+
 def similar_games(spark: SparkSession, src: str, k: int = 10) -> DataFrame:
     """For every game, the games whose player tags are most alike."""
     return similar.similar_games(catalogue(spark, src).tags, k)

@@ -464,3 +464,24 @@ def gametype_all(g):
 def invalid_languages(folder):
     valid = set(load(folder, "language_names").language)
     return [r for r in languages_table(folder) if r[3] is not None and r[3] not in valid]
+
+
+# ------------------------------------------------------------------ every response that returned a game
+
+
+def answers(folder):
+    """response_id -> (steam_appid, requested_at, landed_at, pruned document), whatever the attempt."""
+    found = {}
+    for r in load(folder, "detail_responses").itertuples():
+        verdict, data = classify(r.appid, _none(r.http_status), r.body)
+        if verdict == "Success" and _int(data.get("steam_appid")) is not None:
+            found[r.response_id] = (_int(data["steam_appid"]), _ts(r.requested_at), _ts(r.landed_at), prune(data))
+    return found
+
+
+def in_cents(folder, currency, price):
+    """Currency and price after conversion with the exact rate, rounded half away from zero."""
+    rates = dict(zip(*load(folder, "currency_rates")[["currency", "rate"]].to_numpy().T))
+    if price is None or price <= 0 or currency not in rates:
+        return currency, price
+    return "USD", int((Decimal(price) * Decimal(rates[currency])).quantize(Decimal(1), ROUND_HALF_UP))
