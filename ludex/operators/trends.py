@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludex.operators.ordering import ranked_top
+from ludex.operators.ordering import computed_once, ranked_top
 
 # The six most common interface languages, left out of the uncommon trend.
 COMMON_LANGUAGES = ["English", "French", "Italian", "German", "Spanish - Spain", "Spanish - Latin America"]
@@ -85,16 +85,9 @@ def keep_top_languages(counts: DataFrame, top: DataFrame) -> DataFrame:
     )
 
 
-#: Columns that a matrix of languages may have.
-MAX_LANGUAGE_COLUMNS = 5_000
-
-
-def language_columns(counts: DataFrame, limit: int = MAX_LANGUAGE_COLUMNS) -> list[str]:
-    """Every counted language in order of name; more than ``limit`` is an error, since none may be left out."""
-    names = [r[0] for r in counts.select("supported_language").distinct().orderBy("supported_language").limit(limit + 1).collect()]
-    if len(names) > limit:
-        raise ValueError(f"more than {limit} languages can't each have a column; repair the language names first")
-    return names
+def language_columns(counts: DataFrame) -> list[str]:
+    """Every counted language in order of name: each is to be a column, so the plan has to know them all."""
+    return [r[0] for r in counts.select("supported_language").distinct().orderBy("supported_language").collect()]
 
 
 def language_year_pivot(counts: DataFrame, languages: list[str]) -> DataFrame:
@@ -103,16 +96,19 @@ def language_year_pivot(counts: DataFrame, languages: list[str]) -> DataFrame:
     Column names ignore case, language names don't: of names that differ in
     case only, the second and later ones carry their number, as ``name (2)``.
     """
+    if not languages:
+        return counts.select("release_year").distinct().orderBy("release_year")
     seen: Counter[str] = Counter()
-    columns = []
+    labels = []
     for name in languages:
         seen[name.lower()] += 1
-        label = name if seen[name.lower()] == 1 else f"{name} ({seen[name.lower()]})"
-        games = F.sum(F.when(F.col("supported_language") == F.lit(name), F.col("game_count")))
-        columns.append(F.coalesce(games, F.lit(0)).cast("bigint").alias(label))
-    by_year = counts.groupBy("release_year")
-    wide = by_year.agg(*columns) if columns else counts.select("release_year").distinct()
-    return wide.orderBy("release_year")
+        labels.append(name if seen[name.lower()] == 1 else f"{name} ({seen[name.lower()]})")
+    entries = F.map_from_entries(F.collect_list(F.struct("supported_language", "game_count")))
+    by_year = counts.groupBy("release_year", "supported_language").agg(F.sum("game_count").alias("game_count")).groupBy("release_year").agg(entries.alias("_games"))
+    # one list of counts for each year, in the order of the columns, which then only pick their place
+    listed = F.transform(F.lit(languages), lambda name: F.coalesce(F.try_element_at("_games", name), F.lit(0)).cast("bigint"))
+    years = computed_once(by_year.select("release_year", listed.alias("_listed")))
+    return years.select("release_year", *[F.get("_listed", F.lit(i)).alias(label) for i, label in enumerate(labels)]).orderBy("release_year")
 
 
 def trend_endpoints(trend: DataFrame, top: DataFrame) -> DataFrame:

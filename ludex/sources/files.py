@@ -87,13 +87,17 @@ def write_json_documents(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
 
 
+#: Chunk files that share a folder.
+CHUNKS_IN_FOLDER = 1000
+
+
 def write_json_chunks(df: DataFrame, path: str, seq_col: str = "ingest_seq", size: int = 1000) -> None:
     """Write documents as JSON-array files of ``size`` consecutive documents each.
 
     ``seq_col`` must be a dense 0-based number; chunk ``c`` holds numbers
-    ``c*size .. c*size+size-1`` and lands in its own ``chunk=<c>`` folder, zero
-    padded so that paths of the first million sort in chunk order.  A chunk is at most ``size``
-    documents, so gathering one chunk into one task is bounded.
+    ``c*size .. c*size+size-1`` and is one file.  A folder ``chunks=<first>``
+    holds up to a thousand files, so few folders are listed to read them.  A
+    chunk is at most ``size`` documents, so gathering one chunk into one task is bounded.
     """
     doc = F.to_json(F.struct(*df.columns), JSON_OPTIONS)
     chunks = (
@@ -101,16 +105,16 @@ def write_json_chunks(df: DataFrame, path: str, seq_col: str = "ingest_seq", siz
         .groupBy("_chunk")
         .agg(F.array_sort(F.collect_list(F.struct(F.col(seq_col).alias("seq"), doc.alias("doc")))).alias("docs"))
         .select(
-            F.format_string("%06d", "_chunk").alias("chunk"),
+            F.format_string("%09d", F.floor(F.col("_chunk") / CHUNKS_IN_FOLDER) * CHUNKS_IN_FOLDER).alias("chunks"),
             F.concat(F.lit("["), F.array_join(F.transform("docs", lambda d: d["doc"]), ","), F.lit("]")).alias("value"),
         )
     )
-    chunks.write.mode("overwrite").partitionBy("chunk").text(path)
+    chunks.write.mode("overwrite").option("maxRecordsPerFile", 1).partitionBy("chunks").text(path)
 
 
 def load_collection(spark: SparkSession, chunk_dir: str, schema: str | StructType, collection_path: str) -> DataFrame:
     """Append every chunk file under ``chunk_dir`` to one collection table, keeping duplicates."""
-    docs = read_json_documents(spark, os.path.join(chunk_dir, "chunk=*"), schema, lines=False)
+    docs = read_json_documents(spark, os.path.join(chunk_dir, "chunks=*"), schema, lines=False)
     docs.write.mode("append").parquet(collection_path)
     return spark.read.parquet(collection_path)
 

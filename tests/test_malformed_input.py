@@ -55,11 +55,10 @@ def test_coverage_has_a_row_for_each_table_without_games(spark):
 
 
 def test_every_language_has_a_column(spark):
-    counts = spark.createDataFrame([(2020, f"L{i:02}", 1) for i in range(30)], "release_year int, supported_language string, game_count long")
+    counts = spark.createDataFrame([(2020, f"L{i:02}", 1) for i in range(5001)], "release_year int, supported_language string, game_count long")
     names = trends.language_columns(counts)
-    assert len(names) == 30 and trends.language_year_pivot(counts, names).columns == ["release_year", *names]
-    with pytest.raises(ValueError):
-        trends.language_columns(counts, limit=29)
+    wide = trends.language_year_pivot(counts, names)
+    assert len(names) == 5001 and wide.columns == ["release_year", *names] and tuple(wide.first()) == (2020, *[1] * 5001)
     alike = spark.createDataFrame([(2020, "Thai", 1), (2020, "thai", 2)], "release_year int, supported_language string, game_count long")
     assert trends.language_year_pivot(alike, trends.language_columns(alike)).first().asDict() == {"release_year": 2020, "Thai": 1, "thai (2)": 2}
 

@@ -59,16 +59,13 @@ def test_chunks_of_one_thousand(spark, tmp_path):
     numbered = documents.number_arrivals(docs, ["appid"], "ingest_seq", 1000)
     chunk_dir = str(tmp_path / "chunks")
     files.write_json_chunks(numbered, chunk_dir, "ingest_seq", 1000)
-    folders = sorted(glob.glob(os.path.join(chunk_dir, "chunk=*")))
-    assert [os.path.basename(f) for f in folders] == ["chunk=000000", "chunk=000001", "chunk=000002"]
-    sizes = []
-    for folder in folders:
-        parts = glob.glob(os.path.join(folder, "part-*"))
-        assert len(parts) == 1
-        arr = json.loads(open(parts[0], encoding="utf-8").read())
-        assert [d["ingest_seq"] for d in arr] == sorted(d["ingest_seq"] for d in arr)
-        sizes.append(len(arr))
-    assert sizes == [1000, 1000, 500]
+    assert [os.path.basename(f) for f in glob.glob(os.path.join(chunk_dir, "chunks=*"))] == ["chunks=000000000"]
+    chunks = []
+    for part in glob.glob(os.path.join(chunk_dir, "*", "part-*")):
+        numbers = [d["ingest_seq"] for d in json.loads(open(part, encoding="utf-8").read())]
+        assert numbers == list(range(numbers[0], numbers[0] + len(numbers)))
+        chunks.append((numbers[0], len(numbers)))
+    assert sorted(chunks) == [(0, 1000), (1000, 1000), (2000, 500)]
     schema = "appid bigint, name string, ingest_seq bigint, chunk bigint"
     loaded = files.load_collection(spark, chunk_dir, schema, str(tmp_path / "collection"))
     assert spark_rows(loaded.select("appid", "name", "ingest_seq", "chunk")) == spark_rows(numbered.select("appid", "name", "ingest_seq", "chunk"))
@@ -76,6 +73,16 @@ def test_chunks_of_one_thousand(spark, tmp_path):
     assert again.count() == 5000
 
 
+def test_a_folder_holds_a_thousand_chunks(spark, tmp_path):
+    numbered = spark.range(0, 2010, 1, 3).select(F.col("id").alias("appid"), F.col("id").alias("ingest_seq"))
+    chunk_dir = str(tmp_path / "chunks")
+    files.write_json_chunks(numbered, chunk_dir, "ingest_seq", 2)
+    counts = {os.path.basename(f): len(glob.glob(os.path.join(f, "part-*"))) for f in glob.glob(os.path.join(chunk_dir, "chunks=*"))}
+    assert counts == {"chunks=000000000": 1000, "chunks=000001000": 5}
+    loaded = files.load_collection(spark, chunk_dir, "appid bigint, ingest_seq bigint", str(tmp_path / "collection"))
+    assert spark_rows(loaded) == spark_rows(numbered)
+
+
 def test_replace_table_gives_the_same_table_on_rerun(spark, tmp_path):
     df = spark.createDataFrame(AWKWARD, LEDGER)
     path = str(tmp_path / "table")
