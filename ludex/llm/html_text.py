@@ -4,7 +4,7 @@ Markup is stripped into lines, one for each block element. Menus, adverts and th
 or by what their classes, ids and roles say, leave no lines. Of the others, the number of characters outside links
 is summed over windows of neighbouring lines. The text reaches from the surge before the first dense window to the dive
 after the last, where a window holds nothing but links; what lies between is kept whole. If a page marks its article,
-all lines inside are kept and no others.
+only lines inside count, and any window with text outside links is dense enough.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ _TOKEN = re.compile(
     r"|<[a-z/!?][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_NAMED = re.compile(r"""\b(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.IGNORECASE)
 _PARTS = re.compile(r"[a-z]+")
 
@@ -48,6 +48,7 @@ _SAYS_BESIDE = frozenset(
     "notices popup promo promoted promotion recommended related replies search share sharing sidebar signup skip social "
     "sponsor sponsored subscribe subscription toolbar widget".split()
 )
+_SAYS_COMMENTS = frozenset("comment comments disqus replies".split())
 #: Words that may stand beside those in a name, as in `site-footer`; with any other, as in `has-sidebar`, it says nothing.
 _NEUTRAL = frozenset(
     "area bar block bottom box buttons container content inner left links list main outer page primary right secondary "
@@ -59,13 +60,18 @@ _IN_PARAGRAPH = _INLINE | frozenset("button canvas audio video object select opt
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
-def _is_beside(name: str, attributes: str) -> bool:
+def _is_beside(name: str, attributes: str, in_article: bool) -> bool:
     if name in _BESIDE:
         return True
     if name in ("html", "body", "main") or not attributes:
         return False
-    names = [frozenset(_PARTS.findall(n)) for found in _NAMED.findall(attributes) for n in "".join(found).lower().split()]
-    said = {w for n in names if n <= _SAYS_BESIDE | _NEUTRAL for w in n}
+    said: set[str] = set()
+    for kind, *value in _NAMED.findall(attributes):
+        # ids of an article's headings and sections are targets of links; only comments are told by theirs
+        target = in_article and kind.lower() == "id" and (name in _HEADINGS or name == "section")
+        telling = _SAYS_BESIDE if not target else _SAYS_COMMENTS if name == "section" else frozenset()
+        words = [frozenset(_PARTS.findall(n)) for n in "".join(value).lower().split()]
+        said.update(w for n in words if n <= telling | _NEUTRAL for w in n)
     if name == "article":
         return not said.isdisjoint(("comment", "comments", "ad", "advert", "promo", "related"))
     return not said.isdisjoint(_SAYS_BESIDE) or bool(_HIDDEN.search(attributes))
@@ -111,7 +117,7 @@ def _left_out(html: str, tokens: list[re.Match]) -> dict[int, tuple[int, int]]:
         if name == "li" and opened["li"] and next(n for n, _, _ in reversed(stack) if n in ("li", "ul", "ol", "menu")) == "li":
             close("li", i)
         if name not in _VOID:
-            stack.append((name, i, _is_beside(name, token["attributes"])))
+            stack.append((name, i, _is_beside(name, token["attributes"], opened["article"] + opened["main"] > 0)))
             opened[name] += 1
     close("", len(tokens))
     texts.append(texts[-1] + len(html[at:].strip()))
@@ -189,17 +195,21 @@ def main_text(html: str) -> str:
         lines, marked = (inside, True) if inside else (lines, False)
     if not lines:
         return ""
-    if marked:
-        return " ".join(text for text, _, _ in lines)
     weights = [plain for _, plain, _ in lines]
     blocks = [sum(weights[i : i + WINDOW]) for i in range(max(1, len(weights) - WINDOW + 1))]
-    dense = [i for i, b in enumerate(blocks) if b >= LEAST_CHARACTERS] or [max(range(len(blocks)), key=blocks.__getitem__)]
+    least = 1 if marked else LEAST_CHARACTERS
+    dense = [i for i, b in enumerate(blocks) if b >= least] or [max(range(len(blocks)), key=blocks.__getitem__)]
     first, last = dense[0], dense[-1]
     while first and blocks[first - 1]:
         first -= 1
     while last + 1 < len(blocks) and blocks[last + 1]:
         last += 1
     kept = [i for i in range(first, min(last + WINDOW, len(lines))) if weights[i]]
+    if marked:
+        # single links at either end of an article belong to it, also if it holds nothing else
+        begin = 0 if first == 0 or not kept else kept[0]
+        end = len(lines) if last == len(blocks) - 1 or not kept else kept[-1] + 1
+        return " ".join(text for text, _, _ in lines[begin:end])
     return " ".join(text for text, _, _ in lines[kept[0] : kept[-1] + 1]) if kept else ""
 
 

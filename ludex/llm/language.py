@@ -43,7 +43,9 @@ class LanguageModel:
 
 def _letters(text: str) -> str:
     """Lower-case words with single spaces; digits, marks and markup tell nothing about a language."""
-    return _OTHER.sub(" ", text.lower()).strip()
+    letters = _OTHER.sub(" ", text.lower()).strip()
+    # signs such as ½ and Ⅷ are neither digits nor letters
+    return letters if any(map(str.isalpha, letters)) else ""
 
 
 def _encoder(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:

@@ -18,6 +18,20 @@ def test_leaves_out_what_is_beside_the_article(beside):
     assert main_text(page) == "Head One two & é three x y"
 
 
+@pytest.mark.parametrize("name", ["search", "comments", "navigation", "related", "share"])
+def test_ids_of_headings_and_sections_are_link_targets(name):
+    assert main_text(f"<article><p>x</p><h2 id='{name}'>Head</h2><p>y</p></article>") == "x Head y"
+    section = main_text(f"<article><p>x</p><section id='{name}'><p>z</p></section></article>")
+    assert section == ("x" if name == "comments" else "x z")
+
+
+def test_runs_of_links_at_the_ends_of_an_article():
+    link = "<p><a href='/x'>Link</a></p>"
+    assert main_text(f"<article>{link * 4}<p>x</p>{link * 4}<p>y</p>{link * 4}</article>") == "x Link Link Link Link y"
+    assert main_text(f"<article>{link * 2}<p>x</p>{link * 2}</article>") == "Link Link x Link Link"
+    assert main_text(f"<article>{link}</article>") == "Link"
+
+
 def test_pages_without_an_article_element():
     menu = "".join(f"<div><a href='/{i}'>Link {i}</a></div>" for i in range(9))
     assert main_text(f"<body>{menu}<div>{LONG}</div><div>{LONG}</div>{menu}</body>") == " ".join((LONG * 2).split())

@@ -27,9 +27,9 @@ def test_texts_in_a_language_that_was_not_learned_go(spark, sf001, left_out):
 
 
 def test_texts_without_letters_and_models_without_languages(spark):
-    rows = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (3, "12 !? _", "c"), (4, "the end of the day", "d"), (5, "the " * 60_000, "e")], "doc_id int, text string, score string")
+    rows = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (3, "12 !? _", "c"), (6, "² ½ ⅓", "f"), (7, "Ⅷ ①", "g"), (4, "the end of the day", "d"), (5, "the " * 60_000, "e")], "doc_id int, text string, score string")
     model = LanguageModel({"en": b"the end of the day", "de": b"das ende des tages"})
     found = {r.doc_id: (r.lang_pred, r.accepted) for r in identify_language(rows, model).collect()}
-    assert [found[i] for i in (1, 2, 3)] == [("und", False)] * 3 and found[4] == ("en", True) and 5 in found
+    assert [found[i] for i in (1, 2, 3, 6, 7)] == [("und", False)] * 5 and found[4] == ("en", True) and 5 in found
     none = learn_languages(spark.createDataFrame([(None, "x"), ("en", None)], "lang string, text string"))
     assert {r.lang_pred for r in identify_language(rows, none).collect()} == {"und"}
