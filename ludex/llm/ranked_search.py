@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ludex.llm.frames import map_texts
+from ludex.llm.frames import cut, map_texts, small_or_shuffled
 
 SHARD_POSTINGS = 2_000_000
 #: Terms of searches that are looked up together in a shard.
@@ -78,7 +78,7 @@ def build_index(documents: DataFrame, folder: str, text_column: str = "text", sh
     m = F.expr(f"100 - 25 + (25 * n * {total.documents}L) div {max(total.words, 1)}L")
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(total.shards)).cast("int")
     placed = counts.select(shard.alias("shard"), "doc_id", m.alias("m"), "terms", "counts")
-    schema = f"shard int, term bigint, m {_TERMS}, tf {_TERMS}, size {_TERMS}, docs {_TERMS}"
+    schema = f"shard int, term bigint, holders bigint, m {_TERMS}, tf {_TERMS}, size {_TERMS}, docs {_TERMS}"
     placed.groupBy("shard").applyInArrow(_stratify, schema).write.parquet(os.path.join(folder, "postings"))
 
 
@@ -107,6 +107,7 @@ def _stratify(shard: pa.Table) -> pa.Table:
     return pa.table({
         "shard": pa.repeat(shard["shard"][0], len(terms)),
         "term": term[terms],
+        "holders": np.diff(np.append(terms, len(term))),
         "m": in_group(m[groups]), "tf": in_group(tf[groups]), "size": in_group(np.diff(np.append(groups, len(term)))),
         "docs": pa.ListArray.from_arrays(pa.array(np.append(terms, len(term)), pa.int32()), doc),
     })
@@ -121,15 +122,16 @@ def search_index(spark: SparkSession, folder: str, searches: DataFrame, k: int =
     postings, total = spark.read.parquet(os.path.join(folder, "postings")), spark.read.parquet(os.path.join(folder, "totals")).first()
     asked = count_terms(searches.select("item_id", text_column).distinct(), "item_id", text_column)
     pairs = asked.select("item_id", F.explode(F.arrays_zip("terms", "counts")).alias("t"))
-    pairs = pairs.groupBy("item_id", F.col("t.terms").alias("term")).agg(F.sum("t.counts").alias("times")).cache()
+    pairs = pairs.groupBy("item_id", F.col("t.terms").alias("term")).agg(F.sum("t.counts").alias("times"))
+    pairs = cut(pairs)
     blocks = pairs.count() // BLOCK_TERMS + 1
     block = F.pmod(F.xxhash64("item_id"), F.lit(blocks)).cast("int").alias("block")
 
-    found = postings.join(pairs.select("term").distinct(), "term", "left_semi")
-    holders = found.groupBy("term").agg(F.sum(F.size("docs")).alias("df"))
+    found = postings.select("term", "holders").join(small_or_shuffled(cut(pairs.select("term").distinct())), "term", "left_semi")
+    holders = found.groupBy("term").agg(F.sum("holders").alias("df"))
     weight = F.floor(1000 * F.log(F.lit(2.0 * total.documents + 2) / (2.0 * F.col("df") + 1)))
     wanted = pairs.select("term", block).distinct().join(holders, "term").select("term", "block", weight.alias("weight"))
-    entries = postings.join(wanted.where("weight > 0"), "term")
+    entries = postings.join(small_or_shuffled(cut(wanted.where("weight > 0"))), "term")
 
     lists = pairs.groupBy("item_id").agg(F.collect_list("term").alias("terms"), F.collect_list("times").alias("times"))
     everywhere = lists.select("item_id", "terms", "times", block, F.explode(F.sequence(F.lit(0), F.lit(total.shards - 1))).alias("shard"))
