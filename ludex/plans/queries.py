@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ludex.config import new_run_dir
 from ludex.operators import aliases, applist, bundles, details, distribution, documents, intervals, languages, market
 from ludex.operators import price_history as prices
-from ludex.operators import pricing, reports, similar, sketches, stats, tables, text_search, trends, words
+from ludex.operators import pricing, reports, schema_profile, similar, sketches, stats, tables, text_search, trends, words
 from ludex.plans import jobs, refresh
 from ludex.plans.catalogue import Catalogue, catalogue
 from ludex.schemas import GAME_FIELDS
@@ -176,6 +176,13 @@ def load_document_collection(spark: SparkSession, src: str) -> DataFrame:
     return catalogue(spark, src).collection.select("appid", "steam_appid", "ingest_seq", "chunk")
 
 
+def document_schema_profile(spark: SparkSession, src: str) -> DataFrame:
+    """Every path that returned documents have, with its types, how common it is and when it first appeared."""
+    answered = details.classify_responses(read_landed(spark, src, "detail_responses").where("http_status = 200"), carry=["requested_at", "response_id"])
+    returned = answered.select("response_id", "requested_at", "game_json").where("game_json is not null")
+    return schema_profile.schema_profile(returned.dropDuplicates(["response_id"]))
+
+
 def dedup_game_documents(spark: SparkSession, src: str) -> DataFrame:
     """The first stored document per game id."""
     return catalogue(spark, src).deduped.select(*GAME_FIELDS, "ingest_seq", "appid")
