@@ -2,7 +2,7 @@
 
 Numbers, units and names become typed placeholders, so that a question and its re-parameterised copy share
 one template. A second template leaves names as they are, since they can't be told in texts of another case. Windows of template words are hashed and joined; what filled the placeholders is then compared:
-where the question repeats a value, the copy has to repeat its own.
+where the question repeats a value, the copy has to repeat its own, or else windows with that value don't count.
 """
 
 from __future__ import annotations
@@ -105,18 +105,19 @@ def benchmark_leaks(
     benchmark: DataFrame,
     window: int = 8,
     share: float = 0.5,
+    least_words: int = LEAST_WORDS,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Return doc_id, item_id, windows and share for each document that holds at least `share` of an item's windows.
 
     Windows that are mostly placeholders have to match word for word. Items of fewer than `window` words are one window
-    of their whole length; null texts and items of fewer than three words take no part. Rows that repeat an id count
+    of their whole length; null texts and items of fewer than `least_words` words take no part (1 leaves out none but empty ones). Rows that repeat an id count
     as one document or item. A null id is reported like any other.
     """
     literal = window - window // 2
     items = benchmark.select("item_id", _marked(F.col("text"), "s").alias("text")).withColumn("words", _words(F.col("text")))
-    items = items.where(F.size("words") >= LEAST_WORDS).withColumn("length", F.least(F.size("words"), F.lit(window)))
+    items = items.where(F.size("words") >= max(1, least_words)).withColumn("length", F.least(F.size("words"), F.lit(window)))
     lengths = sorted({window, *(r["length"] for r in items.select("length").distinct().collect())})
     length = F.get(F.array(*map(F.lit, lengths)), F.floor(F.col("form") / 3).cast("int"))
     kind = F.col("form") % 3
@@ -142,7 +143,8 @@ def benchmark_leaks(
     marked = found.groupBy("key").agg(F.first("text").alias("text")).select("key", _marked(F.col("text")).alias("text")).select(
         "key", F.array(_words(F.col("text")), _words(_without_names(F.col("text"))), _words(_bare(F.col("text")))).alias("marked")
     )
-    # Windows of one copy lie equally far from their places in the item; a copy fills equal slots alike.
+    # Windows of one copy lie equally far from their places in the item. A copy fills equal slots alike; where it
+    # doesn't, the values may be unrelated, so that only windows with such a slot go.
     filled = _slots(F.get("marked", kind), F.col("place"), length)
     matched = hits.join(marked, "key").select(
         "key", "item_id", "form", "at", (F.col("place") - F.col("at")).alias("shift"),
@@ -152,12 +154,11 @@ def benchmark_leaks(
     stays = lambda p: ~p["slots"].startswith(f"{_MARK}s") | (F.substring(p["slots"], 3, 1_000) == F.substring(p["filled"], 3, 1_000))
     matched = matched.where(F.forall("pairs", stays))
     copy = ["key", "item_id", "form", "shift"]
-    unlike = (
-        matched.select(*copy, F.explode("pairs").alias("p")).groupBy(*copy, "p.slots")
-        .agg(F.min("p.filled").alias("least"), F.max("p.filled").alias("most")).where("least < most")
-    )
+    filled = matched.select(*copy, "at", F.explode("pairs").alias("p")).select(*copy, "at", "p.*")
+    unlike = filled.groupBy(*copy, "slots").agg(F.min("filled").alias("least"), F.max("filled").alias("most")).where("least < most")
+    broken = filled.join(unlike, [*copy, "slots"], "left_semi").select(*copy, "at").distinct()
     leaks = (
-        matched.join(unlike.select(*copy).distinct(), copy, "left_anti")
+        matched.join(broken, [*copy, "at"], "left_anti")
         .select("key", "item_id", "at", sets).groupBy("key", "item_id", "set").agg(F.countDistinct("at").alias("windows"))
         .join(sizes, ["item_id", "set"])
         .where(F.col("windows") >= share * F.col("all"))

@@ -58,5 +58,19 @@ def test_short_items_and_items_of_numbers(spark):
     assert leaks(spark, texts, [(1, short), (2, "Who is Tom?"), (3, numbers)]) == {(1, 1), (3, 2), (5, 3)}
 
 
+def test_equal_numbers_that_have_nothing_to_do_with_each_other(spark):
+    item = (
+        "A shop sells 3 red pens and gives 3 blue books to each child who comes along with a parent on the first morning "
+        "after the long summer holidays have ended"
+    )
+    one, both = item.replace("3 red", "4 red"), item.replace("3 red", "5 red").replace("3 blue", "7 blue")
+    assert leaks(spark, [(1, one), (2, both), (3, item), (4, "a shop sells 3 red pens and gives 3 blue books")], [(1, item)]) == {(1, 1), (2, 1), (3, 1)}
+
+
+def test_items_of_one_word_if_wanted(spark):
+    texts, items = [(1, "They said: Abracadabra! Then they left."), (2, "nothing"), (3, "open  SESAME")], [(1, "abracadabra"), (2, "Open sesame"), (3, "")]
+    assert leaks(spark, texts, items, least_words=1) == {(1, 1), (3, 2)} and leaks(spark, texts, items) == set()
+
+
 def test_no_documents(spark):
     assert leaks(spark, []) == set()
