@@ -16,6 +16,22 @@ def test_held_out_accuracy(spark, sf001):
     assert right > 0.97 and accepted > 0.99
 
 
+@pytest.mark.parametrize("length, least", [(12, 0.9), (25, 0.95), (39, 0.97), (41, 0.97), (80, 0.97)])
+def test_short_texts_are_told_in_the_same_way(spark, sf001, length, least):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).where("text is not null and lang is not null")
+    pieces = docs.where("doc_id % 3 = 0 and length(text) >= 200").withColumn("text", F.expr(f"substring(text, 101, {length})"))
+    found = identify_language(pieces.where(r"text rlike '\\p{L}{4}'"), learn_languages(docs.where("doc_id % 3 != 0")))
+    right, accepted = found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.avg(F.col("accepted").cast("int"))).first()
+    assert right > least and accepted > 0.95
+
+
+def test_only_the_most_frequent_labels_are_learned(spark):
+    # made-up labels, as dirty data may hold them
+    stray = [(f"stray {i}", f"word{chr(97 + i % 26)} number") for i in range(300)]
+    rows = spark.createDataFrame([("en", "the end of the day")] * 3 + [("de", "das ende des tages")] * 2 + stray, "lang string, text string")
+    assert learn_languages(rows, languages=3).dictionaries.keys() == {"en", "de", "stray 0"}
+
+
 @pytest.mark.parametrize("left_out", ["de", "en", "es", "fr"])
 def test_texts_in_a_language_that_was_not_learned_go(spark, sf001, left_out):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).where("text is not null and lang is not null")
