@@ -8,16 +8,15 @@ leaves out more than that, at the price of some neighbours; factor one is exact.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors of a shard and of a leaf, and queries that search together.
-SHARD, LEAF, BLOCK = 8_192, 256, 2_048
-_PACKED = "size int, number int, ids binary, vectors binary"
+#: Vectors of a shard and of a leaf, queries that meet a shard in one task, and those of them that search together.
+SHARD, LEAF, PART, BLOCK = 8_192, 256, 16_384, 2_048
 
 
 def usable(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -28,40 +27,26 @@ def usable(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "
     return rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0)).distinct()
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, factor: float = 1.0) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, factor: float = 1.0, shard: int = SHARD, part: int = PART) -> DataFrame:
     """Return query_id, rank, vec_id and score for the `k` largest inner products of each query.
 
     Both tables come from `usable`. A vector with the query's own id is no neighbour; ties go to the smaller id; only
-    vectors of the query's dimension count. Shards are filled by a hash of the id, so that copies of one vector
-    spread over all. Every block of queries meets every shard, and only `k` rows a query and shard move on.
+    vectors of the query's dimension count. Vectors are dealt into shards, and queries into parts, by a hash of the
+    id, so that copies of one vector spread over all. Every part meets every shard in a task of its own, which holds
+    about `shard` vectors and `part` queries however large the tables are, and grows one tree for all of them. Only
+    `k` rows a query and shard move on.
     """
-    shards, blocks = _packed(vectors, SHARD), _packed(queries, BLOCK).withColumnsRenamed(
-        {"number": "block", "ids": "query_ids", "vectors": "query_vectors"})
-    found = (
-        shards.join(blocks, "size").repartition("number", "block")
-        .mapInArrow(_search(k, factor), "query_id long, vec_id long, score double")
-    )
+    shards, parts = (max(1, -(-rows.count() // most)) for rows, most in ((vectors, shard), (queries, part)))
+    dealt = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    cell = ["size", "shard", "part"]
+    searched = vectors.select(F.size("vector").alias("size"), dealt(shards).alias("shard"), each(parts).alias("part"), "id", "vector")
+    asked = queries.select(F.size("vector").alias("size"), each(shards).alias("shard"), dealt(parts).alias("part"), "id", "vector")
+    found = searched.groupBy(*cell).cogroup(asked.groupBy(*cell)).applyInArrow(_search(k, factor), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _packed(rows: DataFrame, most: int) -> DataFrame:
-    """Rows of about `most` vectors each, as arrays of numbers."""
-    parts = max(1, -(-rows.count() // most))
-
-    def pack(group: pa.Table) -> pa.Table:
-        order = np.argsort(group["id"].to_numpy(), kind="stable")
-        size = group["size"][0].as_py()
-        vectors = group["vector"].combine_chunks().flatten().to_numpy().reshape(-1, size)[order]
-        return pa.table({
-            "size": pa.array([size], pa.int32()), "number": pa.array([group["number"][0].as_py()], pa.int32()),
-            "ids": [group["id"].to_numpy()[order].tobytes()], "vectors": [vectors.tobytes()],
-        })
-
-    placed = rows.select(F.size("vector").alias("size"), F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("number"), "id", "vector")
-    return placed.groupBy("size", "number").applyInArrow(pack, _PACKED)
-
-
 class VantagePointTree:
     """A tree over the rows of a matrix, searched for many queries at once."""
 
@@ -121,17 +106,24 @@ class VantagePointTree:
         return ids[q[kept]], self.ids[x[kept]], score[kept]
 
 
-def _search(k: int, factor: float) -> Callable:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                matrix = lambda name, row=row: np.frombuffer(row[name]).reshape(-1, row["size"])
-                tree = VantagePointTree(np.frombuffer(row["ids"], np.int64), matrix("vectors"))
-                query, vec, score = tree.search(np.frombuffer(row["query_ids"], np.int64), matrix("query_vectors"), k, factor)
+def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Ids in ascending order and their vectors."""
+    ids = rows["id"].to_numpy()
+    order = np.argsort(ids, kind="stable")
+    return ids[order], rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)[order]
+
+
+def _search(k: int, factor: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def search(shard: pa.Table, queries: pa.Table) -> pa.Table:
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        if len(shard) and len(queries):
+            tree, (ids, vectors) = VantagePointTree(*_matrix(shard)), _matrix(queries)
+            for at in range(0, len(ids), BLOCK):
+                query, vec, score = tree.search(ids[at : at + BLOCK], vectors[at : at + BLOCK], k, factor)
                 order = np.lexsort((vec, -score, query))
                 query, vec, score = query[order], vec[order], score[order]
-                first = np.searchsorted(query, query)
-                kept = np.arange(len(query)) - first < k
-                yield pa.RecordBatch.from_arrays([pa.array(x[kept]) for x in (query, vec, score)], ["query_id", "vec_id", "score"])
+                kept = np.arange(len(query)) - np.searchsorted(query, query) < k
+                found.append((query[kept], vec[kept], score[kept]))
+        return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
     return search

@@ -16,11 +16,12 @@ def table(spark):
     return rows, frame
 
 
-def test_exact_with_factor_one(spark):
+@pytest.mark.parametrize("shard, part", [(8_192, 16_384), (100, 10)])
+def test_exact_with_factor_one(spark, shard, part):
     rows, frame = table(spark)
     vectors = usable(frame)
     found = {}
-    for r in nearest(vectors, vectors.where("id % 20 = 0"), k=20).collect():
+    for r in nearest(vectors, vectors.where("id % 20 = 0"), k=20, shard=shard, part=part).collect():
         found.setdefault(r.query_id, []).append((r.rank, r.vec_id, r.score))
     known = dict(rows)
     assert found.keys() == {i for i in known if i % 20 == 0}
