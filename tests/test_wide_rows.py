@@ -1,5 +1,9 @@
 """Documents and responses are chosen by their ids, without sorting or shuffling all texts (all rows are made up)."""
 
+import glob
+import os
+
+import pyarrow.parquet as pq
 import pytest
 
 from compare import spark_rows
@@ -39,3 +43,8 @@ def test_rows_with_a_listed_id(spark, stored, most):
     ids = spark.createDataFrame([(1,), (3,), (3,), (9,), (None,)], "steam_appid bigint")
     want = stored.join(ids, "steam_appid", "left_semi")
     assert spark_rows(ordering.with_id_in(stored, ids, "steam_appid", most)) == spark_rows(want)
+
+
+def test_stored_tables_are_compressed_well(stored, tmp_path):
+    files = glob.glob(os.path.join(tmp_path, "stored", "*.parquet"))
+    assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files if pq.ParquetFile(f).metadata.num_row_groups} == {"ZSTD"}
