@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import spark_rows
-from ludex.operators import documents, ordering
+from ludex.operators import details, documents, ordering
 from ludex.sources.files import replace_table
 
 ROWS = "steam_appid bigint, ingest_seq bigint, name string"
@@ -45,6 +45,12 @@ def test_rows_with_a_listed_id(spark, stored, most):
     assert spark_rows(ordering.with_id_in(stored, ids, "steam_appid", most)) == spark_rows(want)
 
 
+def test_games_of_pending_requests_are_not_shuffled(spark):
+    classified = spark.range(5).selectExpr("id as appid", "'Success' as status", "id as doc_appid", "now() as landed_at", "'{}' as game_json")
+    games = details.new_games(classified, spark.range(1, 9).withColumnRenamed("id", "appid").hint("merge"))
+    assert sorted(r["appid"] for r in games.collect()) == [1, 2, 3, 4] and not shuffled_texts(games, "game_json")
+
+
 def test_stored_tables_are_compressed_well(stored, tmp_path):
     files = glob.glob(os.path.join(tmp_path, "stored", "*.parquet"))
     assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files if pq.ParquetFile(f).metadata.num_row_groups} == {"ZSTD"}
