@@ -19,17 +19,49 @@ PATHS = "path string, type string, documents bigint, first_day date"
 _TYPES = {dict: "object", list: "list", str: "text", bool: "boolean", int: "number", float: "number", type(None): "null"}
 
 
-def paths_of(document: object) -> set[tuple[str | None, str]]:
-    """Every (path, type) within a JSON value: keys joined with ``.``, ``[]`` for elements of a list, None for itself."""
-    found, left = set(), [(None, document)]
+class Path:
+    """A path within documents: the paths below it by key, and how many documents have which type there since when."""
+
+    def __init__(self, name: str | None, known: dict[str | None, Path]):
+        self.name, self.known = name, known
+        self.below: dict[str, Path] = {}
+        self.elements: Path | None = None
+        self.seen: dict[str, list] = {}  # by type: documents, first day, number of the last document
+        known[name] = self
+
+    def key(self, key: str) -> Path:
+        """The path of a key; different keys may lead to one, as ``a.b`` does and ``b`` below ``a``."""
+        name = key if self.name is None else f"{self.name}.{key}"
+        found = self.below[key] = self.known.get(name) or Path(name, self.known)
+        return found
+
+    def element(self) -> Path:
+        """The path of the elements of a list."""
+        name = f"{self.name or ''}[]"
+        self.elements = self.known.get(name) or Path(name, self.known)
+        return self.elements
+
+
+def count_paths(document: object, number: int, day: object, top: Path) -> None:
+    """Count every path and type within a JSON value once: keys joined with ``.``, ``[]`` for elements of a list."""
+    left = [(top, document)]
     while left:
         path, value = left.pop()
-        found.add((path, _TYPES[type(value)]))
-        if isinstance(value, dict):
-            left += ((key if path is None else f"{path}.{key}", v) for key, v in value.items())
-        elif isinstance(value, list):
-            left += ((f"{path or ''}[]", v) for v in value)
-    return found
+        kind = _TYPES[type(value)]
+        entry = path.seen.get(kind)
+        if entry is None:
+            path.seen[kind] = [1, day, number]
+        elif entry[2] != number:
+            entry[0] += 1
+            entry[2] = number
+            if day < entry[1]:
+                entry[1] = day
+        if kind == "object":
+            below = path.below
+            left += [(below.get(key) or path.key(key), v) for key, v in value.items()]
+        elif kind == "list" and value:
+            elements = path.elements or path.element()
+            left += [(elements, v) for v in value]
 
 
 def schema_profile(documents: DataFrame, text: str = "game_json", at: str = "requested_at") -> DataFrame:
@@ -40,13 +72,11 @@ def schema_profile(documents: DataFrame, text: str = "game_json", at: str = "req
 
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            seen: dict[tuple[str | None, str], list] = {}
-            for value, day in zip(batch["text"], batch["day"], strict=True):
-                for key in paths_of(json.loads(value)):
-                    entry = seen.setdefault(key, [0, day])
-                    entry[0] += 1
-                    entry[1] = min(entry[1], day)
-            yield pd.DataFrame([(*key, *entry) for key, entry in seen.items()], columns=["path", "type", "documents", "first_day"])
+            top = Path(None, {})
+            for number, (value, day) in enumerate(zip(batch["text"], batch["day"], strict=True)):
+                count_paths(json.loads(value), number, day, top)
+            found = [(p.name, kind, *entry[:2]) for p in top.known.values() for kind, entry in p.seen.items()]
+            yield pd.DataFrame(found, columns=["path", "type", "documents", "first_day"])
 
     rows = documents.select(F.col(text).alias("text"), utc_day(at).alias("day"))
     counted = rows.mapInPandas(profile, PATHS).groupBy("path", "type").agg(

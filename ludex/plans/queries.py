@@ -18,6 +18,7 @@ from ludex.config import new_run_dir
 from ludex.operators import aliases, applist, bundles, details, distribution, documents, intervals, languages, market
 from ludex.operators import price_history as prices
 from ludex.operators import pricing, reports, schema_profile, similar, sketches, stats, tables, text_search, trends, words
+from ludex.operators.ordering import by_repetition, computed_once
 from ludex.plans import jobs, refresh
 from ludex.plans.catalogue import Catalogue, catalogue
 from ludex.schemas import GAME_FIELDS
@@ -178,9 +179,13 @@ def load_document_collection(spark: SparkSession, src: str) -> DataFrame:
 
 def document_schema_profile(spark: SparkSession, src: str) -> DataFrame:
     """Every path that returned documents have, with its types, how common it is and when it first appeared."""
-    answered = details.classify_responses(read_landed(spark, src, "detail_responses").where("http_status = 200"), carry=["requested_at", "response_id"])
-    returned = answered.select("response_id", "requested_at", "game_json").where("game_json is not null")
-    return schema_profile.schema_profile(returned.dropDuplicates(["response_id"]))
+
+    def returned(responses: DataFrame) -> DataFrame:
+        answered = computed_once(details.classify_responses(responses, carry=["requested_at", "response_id"]))
+        return answered.select("response_id", "requested_at", "game_json").where("game_json is not null")
+
+    copied, single = by_repetition(read_landed(spark, src, "detail_responses").where("http_status = 200"), "response_id")
+    return schema_profile.schema_profile(returned(copied).dropDuplicates(["response_id"]).union(returned(single)))
 
 
 def dedup_game_documents(spark: SparkSession, src: str) -> DataFrame:
