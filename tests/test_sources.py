@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from compare import spark_rows
 from ludex.operators import documents
+from ludex.plans import jobs
 from ludex.sources import files
 
 AWKWARD = [
@@ -133,3 +134,14 @@ def test_landed_folder_key_and_fingerprint(spark, tmp_path):
     assert dict((n, s) for n, s, _ in before)["currency_rates"] is None
     files.write_csv_table(spark.createDataFrame([("EUR", 1.1)], "currency string, rate double"), str(folder / "currency_rates.parquet"))
     assert folder_fingerprint(spark, plain) != before
+
+
+def test_cleaned_documents_and_chunks_are_stored_compressed(spark, tmp_path):
+    text = F.concat(F.lit('{"steam_appid": '), F.col("id"), F.lit(', "type": "game", "about_the_game": "'), F.repeat(F.lit("A quiet game. "), 100), F.lit('"}'))
+    stored = spark.range(300).select(F.col("id").alias("appid"), F.timestamp_seconds("id").alias("landed_at"), text.alias("game_json"))
+    cleaned = jobs.clean_game_details(stored, str(tmp_path / "cleaned"), carry=["landed_at"])
+    collection = jobs.load_document_collection(cleaned, str(tmp_path / "chunks"), str(tmp_path / "collection"), 100)
+    assert [tuple(r) for r in collection.select("appid", "ingest_seq").orderBy("appid").collect()] == [(i, i) for i in range(300)]
+    for folder in ("cleaned", "chunks"):
+        parts = glob.glob(str(tmp_path / folder / "**" / "part-*"), recursive=True)
+        assert parts and sum(os.path.getsize(p) for p in parts) < 300 * 1400 / 4
