@@ -17,7 +17,7 @@ from ludex.llm.tokens import word_encoder
 #: Pieces that are divided into windows together.
 PIECES = 512
 #: Texts that a task encodes together.
-TEXTS = 128
+TEXTS = 1024
 _SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 

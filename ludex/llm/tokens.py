@@ -5,19 +5,33 @@ from __future__ import annotations
 import functools
 import os
 import re
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
-#: Words whose ids a Python worker remembers; beyond that it keeps those it has met in several batches.
+#: Words whose ids a Python worker remembers; beyond that it keeps those that the next texts hold again.
 REMEMBERED_WORDS = 300_000
 #: A cut before a space that something visible follows never parts a token of the tokenizers read here.
-_CUT = re.compile(r"(?= \S)")
+_CUT = re.compile(r" (?=\S)")
 _ODD = re.compile(r" \s| \Z")
 #: Any of these that is a single token parts the words that are encoded in one go.
 _MARKS = "§¶©®™•£€"
 
+#: How tokenizers part a word of ASCII signs without an apostrophe: the words it holds for, what stands for the space
+#: before a word, and the pieces, which never share a token.
+_PARTINGS = [
+    (re.compile(r"[!-&(-~]+"), "Ġ", r"Ġ?(?:[A-Za-z]+|[0-9]+|[!-/:-@\[-`{-~]+)"),
+    (re.compile(r"[!-&(-~\t\n\r]+"), "", r"[A-Za-z]+|[0-9]|[!-/:-@\[-`{-~]+"),
+]
+_SAMPLE = [*"aZ7-", "Abc", "WORD.", "(x)", "a1b22,333;d", "$$$w&&&", "e-mail@host.org", "_a_", "x=[1]{2}~`^|<3>"]
+
+
+def _parts(words: list[str], size: int = 500) -> list[list[str]]:
+    return [words[i : i + size] for i in range(0, len(words), size)]
+
 
 class WordEncoder:
     """Encodes texts with a tokenizer file whose tokens never span the start of a word.
@@ -33,41 +47,109 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = not special_tokens
         ids = {m: self.tokenizer.encode(f" {m}", add_special_tokens=False).ids for m in _MARKS}
         self.mark = next(((m, i[0]) for m, i in ids.items() if len(i) == 1), None)
+        self.parting = self._parting()
+        vocabulary = self.tokenizer.get_vocab()
+        #: Tokens that begin with the space before a word, if the tokenizer keeps it.
+        self.begins = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.begins[[i for t, i in vocabulary.items() if t.startswith("Ġ")]] = True
+        self.names = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.after_space: dict[str, bytes] = {}
-        self.repeated: set[str] = set()
+
+    def _parting(self) -> tuple | None:
+        """Which of the known ways this tokenizer parts words, if any, with a tokenizer that takes ready pieces."""
+        if self.tokenizer.pre_tokenizer is None:
+            return None
+        normal = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+        lower = normal("AZ") == "az"
+        pieces = Tokenizer(self.tokenizer.model)
+        pieces.pre_tokenizer = CharDelimiterSplit(" ")
+        marks = {m: pieces.encode(m).ids for m in _MARKS}
+        mark = next(((m, i[0]) for m, i in marks.items() if len(i) == 1), None)
+        for fits, space, piece in _PARTINGS:
+            found = [[t for t, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal(" " + w))] for w in _SAMPLE]
+            if mark and found == [re.findall(piece, space + (w.lower() if lower else w)) for w in _SAMPLE]:
+                return fits.fullmatch, space, re.compile(f"{piece}|{mark[0]}").findall, lower, pieces, *mark
+        return None
 
     def _words(self, words: list[str]) -> dict[str, bytes]:
         """The ids of each word after a space. Encoding many at once saves the cost of single calls."""
+        found: dict[str, bytes] = {}
+        if self.parting:
+            fits, space, parted, lower, pieces, mark, mark_id = self.parting
+            simple = [w for w in words if fits(w)]
+            text = "\n".join(simple).lower()
+            if any(name in text for name in self.names):
+                simple = [w for w in simple if not any(name in w.lower() for name in self.names)]
+            parts = _parts(simple)
+            if space:
+                texts = [" ".join(parted(space + space.join(p))) for p in parts]
+                self._from_begins(parts, self._plain(texts, pieces), found)
+                parts = _parts([w for w in words if w not in found and " " not in w])
+                self._from_begins(parts, self._plain([" " + " ".join(p) for p in parts]), found)
+            else:
+                texts = [mark.join([*p, ""]) for p in parts]
+                texts = [" ".join(parted(t.lower() if lower else t)) for t in texts]
+                self._between_marks(parts, self._plain(texts, pieces), mark_id, found)
+            words = [w for w in words if w not in found]
         alone = [w for w in words if self.mark is None or self.mark[0] in w]
-        found = dict(zip(alone, self._plain([" " + w for w in alone]), strict=True))
-        rest = [w for w in words if w not in found] if alone else words
-        parts = [rest[i : i + 500] for i in range(0, len(rest), 500)]
+        found.update(zip(alone, self._plain([" " + w for w in alone]), strict=True))
+        parts = _parts([w for w in words if w not in found] if alone else words)
         mark, mark_id = self.mark or (None, None)
-        for part, ids in zip(parts, self._plain(["".join(f" {w} {mark}" for w in p) for p in parts]), strict=True):
+        self._between_marks(parts, self._plain(["".join(f" {w} {mark}" for w in p) for p in parts]), mark_id, found)
+        return found
+
+    @staticmethod
+    def _between_marks(parts: list[list[str]], encoded: list[bytes], mark_id: int | None, found: dict[str, bytes]) -> None:
+        for part, ids in zip(parts, encoded, strict=True):
             at = 0
             for w, end in zip(part, (4 * np.flatnonzero(np.frombuffer(ids, dtype="<u4") == mark_id)).tolist(), strict=True):
                 found[w] = ids[at:end]
                 at = end + 4
-        return found
 
-    def _plain(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _from_begins(self, parts: list[list[str]], encoded: list[bytes], found: dict[str, bytes]) -> None:
+        """Part the ids where a token begins with a space: at most once for a word, so as many as words means once each."""
+        for part, ids in zip(parts, encoded, strict=True):
+            starts = (4 * np.flatnonzero(self.begins[np.frombuffer(ids, dtype="<u4")])).tolist()
+            if len(starts) == len(part):
+                found.update((w, ids[a:b]) for w, a, b in zip(part, starts, [*starts[1:], len(ids)], strict=True))
+
+    def _plain(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[bytes]:
+        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = [[p[i > 0 :] for i, p in enumerate(_CUT.split(t))] if _ODD.search(t) else t.split(" ") for t in texts]
+        if not texts:
+            return []
+        odd = {i: _CUT.split(t) for i, t in enumerate(texts) if _ODD.search(t)}
+        split = pc.split_pattern(pa.array(["" if i in odd else t for i, t in enumerate(texts)], pa.large_string()), " ")
+        if odd:
+            rows = [pa.array([odd[i]], split.type) if i in odd else split.slice(i, 1) for i in range(len(texts))]
+            split = pa.concat_arrays(rows)
+        firsts = split.offsets.to_numpy()
+        flat = split.values
+        coded = flat.dictionary_encode()
+        heads = self._plain(flat.take(pa.array(firsts[:-1])).to_pylist())
+        # the first word has no space before it, so it has ids of its own
+        places = coded.indices.to_numpy().copy()
+        places[firsts[:-1]] = len(coded.dictionary) + np.arange(len(texts))
+        ids = pa.array(self._known(coded.dictionary.to_pylist()) + heads, pa.large_binary()).take(pa.array(places))
+        ends = np.frombuffer(ids.buffers()[1], dtype=np.int64)[firsts].tolist()
+        joined = ids.buffers()[2].to_pybytes() if ends[-1] else b""
+        return [joined[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+
+    def _known(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words after a space, most of them from memory."""
         known = self.after_space
         if len(known) > REMEMBERED_WORDS:
-            often = self.repeated if len(self.repeated) < REMEMBERED_WORDS // 2 else set()
-            known = self.after_space = {w: known[w] for w in often}
-            self.repeated = set()
-        words = set(chain.from_iterable(s[1:] for s in split))
-        new = list(words - known.keys())
-        self.repeated |= words.difference(new)
-        known.update(self._words(new))
-        heads = self._plain([s[0] for s in split])
-        return [h + b"".join(map(known.__getitem__, s[1:])) for h, s in zip(heads, split, strict=True)]
+            known = self.after_space = {w: known[w] for w in words if w in known}
+        ids = [known.get(w) for w in words]
+        new = [i for i, found in enumerate(ids) if found is None]
+        found = self._words([words[i] for i in new])
+        known.update(found)
+        for i in new:
+            ids[i] = found[words[i]]
+        return ids
 
 
 @functools.lru_cache(maxsize=2)

@@ -39,6 +39,22 @@ def test_encoding_by_words_equals_encoding_whole_texts(name):
     assert [np.frombuffer(f, "<u4").tolist() for f in found] == [e.ids for e in whole]
 
 
+@pytest.mark.parametrize("special_tokens", [True, False])
+@pytest.mark.parametrize("name", FILES)
+def test_words_in_ready_pieces_have_the_same_ids(name, special_tokens):
+    rng = random.Random(7)
+    signs = ["a", "B", "the", "Zeb", "ing", "1", "23", ".", ",", "$$", "'s", "'", "-", "_", "(", "\n", "\t", "\r", "\x0b", "\x01", "\x7f", "§", "é", "Ġ", "<|endoftext|>"]
+    texts = [" ".join("".join(rng.choices(signs, k=rng.randrange(1, 5))) for _ in range(40)) for _ in range(300)]
+    encoder = WordEncoder(path(name), special_tokens)
+    assert encoder.parting is not None
+    whole = Tokenizer.from_file(path(name))
+    whole.encode_special_tokens = not special_tokens
+    expected = [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(f, "<u4").tolist() for f in encoder.encode(texts)] == expected
+    assert [np.frombuffer(f, "<u4").tolist() for f in encoder.encode(texts[::-1])] == expected[::-1]
+    assert encoder.encode([]) == []
+
+
 def test_token_files_round_trip(spark):
     rows, docs = documents(spark)
     folder = new_run_dir(spark, "test-token-files")
