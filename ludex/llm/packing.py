@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Callable, Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,7 @@ def differencing(lengths: list[int], windows: int) -> list[list[int]]:
             onto = len(b) - free
             low = [(x + y, (p, q)) for (x, p), (y, q) in zip(reversed(a[-onto:]), b[free:], strict=True)] if onto <= len(a) else None
             merged = a[: len(a) - onto] + b[:free] + low
-        merged.sort(key=lambda w: -w[0])
+        merged.sort(key=itemgetter(0), reverse=True)
         least = merged[-1][0] if len(merged) == windows else 0
         heapq.heappush(heap, (least - merged[0][0], tie, merged))
         tie += 1
