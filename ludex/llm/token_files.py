@@ -31,7 +31,7 @@ from ludex.llm.tokens import word_encoder
 MAGIC = b"TOKP"
 BLOCK = 1 << 16
 #: Texts that a task encodes together.
-TEXTS = 128
+TEXTS = 1024
 
 
 def write_token_files(
