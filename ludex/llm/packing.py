@@ -17,8 +17,6 @@ from ludex.llm.tokens import word_encoder
 
 #: Pieces that are divided into windows together.
 PIECES = 512
-#: Texts that a task encodes together.
-TEXTS = 1024
 _SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -114,19 +112,18 @@ def _packer(tokenizer: str, capacity: int, end_id: int) -> Callable:
             tails.clear()
 
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS):
-                part = batch.slice(at, TEXTS)
-                for doc, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"].to_pylist()), strict=True):
-                    ids += end
-                    n = len(ids) // 4
-                    for start in range(0, n - capacity + 1, capacity):
-                        rows.append((doc, start, capacity, ids[4 * start : 4 * (start + capacity)], n, sequence, 0))
-                        sequence += 1
-                    if start := n % capacity:
-                        tails.append((doc, n - start, start, ids[4 * (n - start) :], n))
-                    if len(tails) == PIECES:
-                        place()
-                yield out()
+            # a batch holds few bytes of text; the more texts are encoded together, the more words they share
+            for doc, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist()), strict=True):
+                ids += end
+                n = len(ids) // 4
+                for start in range(0, n - capacity + 1, capacity):
+                    rows.append((doc, start, capacity, ids[4 * start : 4 * (start + capacity)], n, sequence, 0))
+                    sequence += 1
+                if start := n % capacity:
+                    tails.append((doc, n - start, start, ids[4 * (n - start) :], n))
+                if len(tails) == PIECES:
+                    place()
+            yield out()
         place()
         yield out()
 

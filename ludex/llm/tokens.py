@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import CharDelimiterSplit
 
-#: Words whose ids a Python worker remembers; beyond that it keeps those that the next texts hold again.
+#: New words after which a Python worker forgets those that it met neither among them nor among as many before.
 REMEMBERED_WORDS = 300_000
 #: A cut before a space that something visible follows never parts a token of the tokenizers read here.
 _CUT = re.compile(r" (?=\S)")
@@ -33,6 +34,43 @@ def _parts(words: list[str], size: int = 500) -> list[list[str]]:
     return [words[i : i + size] for i in range(0, len(words), size)]
 
 
+def _strings(array: pa.Array) -> list[str]:
+    """As `to_pylist`, ten times as fast."""
+    return array.to_numpy(zero_copy_only=False).tolist()
+
+
+def _joined(ids: list[bytes], places: np.ndarray, cuts: np.ndarray) -> list[bytes]:
+    """The ids at these places in a row, cut before the places with these numbers."""
+    taken = pa.array(ids, pa.large_binary()).take(pa.array(places))
+    ends = np.frombuffer(taken.buffers()[1], dtype=np.int64)[cuts].tolist()
+    joined = taken.buffers()[2].to_pybytes() if ends[-1] else b""
+    return [joined[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+
+
+class _Memory:
+    """Remembers what `encode` makes of distinct strings that come again and again."""
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+        self.encode = encode
+        self.recent: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+
+    def ids(self, strings: list[str]) -> list[bytes]:
+        if len(self.recent) > REMEMBERED_WORDS:
+            self.earlier, self.recent = self.recent, {}
+        recent, earlier = self.recent, self.earlier
+        ids = list(map(recent.get, strings))
+        new = []
+        for i in [i for i, known in enumerate(ids) if known is None]:
+            if (known := earlier.get(strings[i])) is None:
+                new.append(i)
+            else:
+                ids[i] = recent[strings[i]] = known
+        for i, found in zip(new, self.encode([strings[i] for i in new]), strict=True):
+            ids[i] = recent[strings[i]] = found
+        return ids
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer file whose tokens never span the start of a word.
 
@@ -53,7 +91,8 @@ class WordEncoder:
         self.begins = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.begins[[i for t, i in vocabulary.items() if t.startswith("Ġ")]] = True
         self.names = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.after_space: dict[str, bytes] = {}
+        self.after_space = _Memory(self._words)
+        self.pieces = _Memory(self._pieces)
 
     def _parting(self) -> tuple | None:
         """Which of the known ways this tokenizer parts words, if any, with a tokenizer that takes ready pieces."""
@@ -71,32 +110,48 @@ class WordEncoder:
                 return fits.fullmatch, space, re.compile(f"{piece}|{mark[0]}").findall, lower, pieces, *mark
         return None
 
-    def _words(self, words: list[str]) -> dict[str, bytes]:
+    def _words(self, words: list[str]) -> list[bytes]:
         """The ids of each word after a space. Encoding many at once saves the cost of single calls."""
         found: dict[str, bytes] = {}
+        left = words
         if self.parting:
-            fits, space, parted, lower, pieces, mark, mark_id = self.parting
+            fits, space, *_ = self.parting
             simple = [w for w in words if fits(w)]
             text = "\n".join(simple).lower()
             if any(name in text for name in self.names):
                 simple = [w for w in simple if not any(name in w.lower() for name in self.names)]
-            parts = _parts(simple)
+            found.update(zip(simple, self._from_pieces(simple), strict=True))
             if space:
-                texts = [" ".join(parted(space + space.join(p))) for p in parts]
-                self._from_begins(parts, self._plain(texts, pieces), found)
                 parts = _parts([w for w in words if w not in found and " " not in w])
                 self._from_begins(parts, self._plain([" " + " ".join(p) for p in parts]), found)
-            else:
-                texts = [mark.join([*p, ""]) for p in parts]
-                texts = [" ".join(parted(t.lower() if lower else t)) for t in texts]
-                self._between_marks(parts, self._plain(texts, pieces), mark_id, found)
-            words = [w for w in words if w not in found]
-        alone = [w for w in words if self.mark is None or self.mark[0] in w]
+            left = [w for w in words if w not in found]
+        alone = [w for w in left if self.mark is None or self.mark[0] in w]
         found.update(zip(alone, self._plain([" " + w for w in alone]), strict=True))
-        parts = _parts([w for w in words if w not in found] if alone else words)
+        parts = _parts([w for w in left if w not in found] if alone else left)
         mark, mark_id = self.mark or (None, None)
         self._between_marks(parts, self._plain(["".join(f" {w} {mark}" for w in p) for p in parts]), mark_id, found)
-        return found
+        return [found[w] for w in words]
+
+    def _from_pieces(self, words: list[str]) -> list[bytes]:
+        """The ids of words that fit the known way of parting. Many words share pieces, so each piece is encoded once."""
+        if not words:
+            return []
+        _, space, parted, lower, _, mark, _ = self.parting
+        text = space + f"{mark}{space}".join(words) + mark
+        coded = pa.array(parted(text.lower() if lower else text), pa.large_string()).dictionary_encode()
+        pieces, places = _strings(coded.dictionary), coded.indices.to_numpy()
+        between = pieces.index(mark)
+        ids = self.pieces.ids(pieces[:between] + pieces[between + 1 :])
+        ids.insert(between, b"")
+        return _joined(ids, places, np.append(0, np.flatnonzero(places == between)))
+
+    def _pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece."""
+        *_, tokenizer, mark, mark_id = self.parting
+        found: dict[str, bytes] = {}
+        parts = _parts(pieces)
+        self._between_marks(parts, self._plain([f" {mark} ".join([*p, ""]) for p in parts], tokenizer), mark_id, found)
+        return [found[p] for p in pieces]
 
     @staticmethod
     def _between_marks(parts: list[list[str]], encoded: list[bytes], mark_id: int | None, found: dict[str, bytes]) -> None:
@@ -129,27 +184,11 @@ class WordEncoder:
         firsts = split.offsets.to_numpy()
         flat = split.values
         coded = flat.dictionary_encode()
-        heads = self._plain(flat.take(pa.array(firsts[:-1])).to_pylist())
+        heads = self._plain(_strings(flat.take(pa.array(firsts[:-1]))))
         # the first word has no space before it, so it has ids of its own
         places = coded.indices.to_numpy().copy()
         places[firsts[:-1]] = len(coded.dictionary) + np.arange(len(texts))
-        ids = pa.array(self._known(coded.dictionary.to_pylist()) + heads, pa.large_binary()).take(pa.array(places))
-        ends = np.frombuffer(ids.buffers()[1], dtype=np.int64)[firsts].tolist()
-        joined = ids.buffers()[2].to_pybytes() if ends[-1] else b""
-        return [joined[a:b] for a, b in zip(ends, ends[1:], strict=False)]
-
-    def _known(self, words: list[str]) -> list[bytes]:
-        """The ids of distinct words after a space, most of them from memory."""
-        known = self.after_space
-        if len(known) > REMEMBERED_WORDS:
-            known = self.after_space = {w: known[w] for w in words if w in known}
-        ids = [known.get(w) for w in words]
-        new = [i for i, found in enumerate(ids) if found is None]
-        found = self._words([words[i] for i in new])
-        known.update(found)
-        for i in new:
-            ids[i] = found[words[i]]
-        return ids
+        return _joined(self.after_space.ids(_strings(coded.dictionary)) + heads, places, firsts)
 
 
 @functools.lru_cache(maxsize=2)

@@ -43,7 +43,7 @@ def test_encoding_by_words_equals_encoding_whole_texts(name):
 @pytest.mark.parametrize("name", FILES)
 def test_words_in_ready_pieces_have_the_same_ids(name, special_tokens):
     rng = random.Random(7)
-    signs = ["a", "B", "the", "Zeb", "ing", "1", "23", ".", ",", "$$", "'s", "'", "-", "_", "(", "\n", "\t", "\r", "\x0b", "\x01", "\x7f", "§", "é", "Ġ", "<|endoftext|>"]
+    signs = ["a", "B", "the", "Zeb", "ing", "1", "23", ".", ",", "$$", "'s", "'", "-", "_", "(", "\n", "\t", "\r", "\x0b", "\x01", "\x7f", "§", "é", "Ġ", "<|endoftext|>", "Ā", "ā", "ç", "À", "ÿ", "×", "e\u0301", "\nx"]
     texts = [" ".join("".join(rng.choices(signs, k=rng.randrange(1, 5))) for _ in range(40)) for _ in range(300)]
     encoder = WordEncoder(path(name), special_tokens)
     assert encoder.parting is not None
@@ -55,6 +55,17 @@ def test_words_in_ready_pieces_have_the_same_ids(name, special_tokens):
     assert encoder.encode([]) == []
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_a_piece_that_many_words_share_is_encoded_once(name, monkeypatch):
+    encoder, encoded = WordEncoder(path(name)), []
+    plain = encoder._plain
+    monkeypatch.setattr(encoder, "_plain", lambda texts, *rest: encoded.extend(texts) or plain(texts, *rest))
+    words = [f"{a}zebra{b}stone" for a in "-+(=$" for b in ".,:;!?"]
+    encoder.encode(["first " + " ".join(words)])
+    encoder.encode(["first " + " ".join(w + "(zebra" for w in words)])
+    assert sum(text.count("zebra") for text in encoded) <= 2
+
+
 def test_token_files_round_trip(spark):
     rows, docs = documents(spark)
     folder = new_run_dir(spark, "test-token-files")
