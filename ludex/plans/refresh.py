refresh_game_tables: parse each changed document once

Symptom: A refresh parsed the text of every changed game once for each of its five tables, and joined the first build with empty stored tables.
Evidence: On tables ten times sf0.1 its plans had 49 table scans and 16 parsing steps, and it read 2,143,394 rows.
Fix: The pruned documents are stored as the list of changes, and each table reads only its columns of them. The first build reads no stored tables, and the list of parts is read once for each refresh or report.
Effect: at 1 GB of input CPU 798 -> 650 s, shuffle 2.92 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 2.06 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 2932 -> 2000 s, shuffle 17.58 -> 17.51 GB, spill 0.00 -> 0.00 GB, read 36.40 -> 12.22 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 1 GB of input CPU 672 -> 550 s, shuffle 2.92 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 2.06 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -22,7 +22,7 @@ from ludex.sources.files import path_exists, run_concurrently
 
 PARTS = 32
 ASKED = ["requested_at", "response_id"]
-DOCUMENTS = "appid bigint, doc_appid bigint, game_json string, requested_at timestamp, response_id bigint, part int"
+PART_LIST = "part int, version int"
 TABLES = {
     "sources": "steam_appid bigint, requested_at timestamp, response_id bigint",
     "overall_info": "steam_appid bigint, type string, name string, release_date date, coming_soon boolean, about_the_game string, developers string, publishers string",
@@ -34,11 +34,10 @@ TABLES = {
 }
 
 
-def _tables_of(documents: DataFrame) -> dict[str, DataFrame]:
-    """The tables' rows of some games, from one document each."""
-    games = computed_once(prune_documents(documents))
+def _tables_of(games: DataFrame) -> dict[str, DataFrame]:
+    """The tables' rows of some games, from one pruned document each."""
     return {
-        "sources": documents.select(F.col("doc_appid").alias("steam_appid"), *ASKED),
+        "sources": games.select(F.col("doc_appid").alias("steam_appid"), *ASKED),
         "overall_info": tables.overall_info(games),
         "pricing_info": tables.pricing_info(games),
         "gametype_info": tables.gametype_info(games),
@@ -54,13 +53,18 @@ def _versions(spark: SparkSession, folder: str, version: int | None = None) -> d
     if not done:
         return {}
     chosen = done[-1] if version is None else version
-    return {r["part"]: r["version"] for r in spark.read.parquet(os.path.join(listed, f"run={chosen}")).collect()}
+    return {r["part"]: r["version"] for r in spark.read.schema(PART_LIST).parquet(os.path.join(listed, f"run={chosen}")).collect()}
 
 
 def game_table(spark: SparkSession, folder: str, name: str, version: int | None = None, parts: list[int] | None = None) -> DataFrame:
     """A table as of the last refresh or of a given one; ``parts`` limits it to some parts."""
     wanted = {p: v for p, v in _versions(spark, folder, version).items() if parts is None or p in parts}
-    paths = [os.path.join(folder, f"version={v}", name, f"part={p}") for p, v in wanted.items()]
+    return _read_parts(spark, folder, name, wanted)
+
+
+def _read_parts(spark: SparkSession, folder: str, name: str, versions: dict[int, int]) -> DataFrame:
+    """The rows of a table in the given parts, each of its given version."""
+    paths = [os.path.join(folder, f"version={v}", name, f"part={p}") for p, v in versions.items()]
     # a part without rows has no folder
     found = [path for path in paths if path_exists(spark, path)]
     return spark.read.schema(TABLES[name]).parquet(*found) if found else spark.createDataFrame([], TABLES[name])
@@ -75,15 +79,18 @@ def refresh_game_tables(responses: DataFrame, folder: str, parts: int = PARTS) -
     spark = responses.sparkSession
     versions = _versions(spark, folder)
     part = F.pmod(F.xxhash64("doc_appid"), F.lit(len(versions) or parts)).cast("int")
-    latest = first_per_key(returned_games(responses, carry=ASKED), ["doc_appid"], [F.desc(c) for c in ASKED])
-    known = game_table(spark, folder, "sources").select(F.col("steam_appid").alias("doc_appid"), F.struct(*ASKED).alias("_known"))
-    newer = F.col("_known").isNull() | (F.struct(*ASKED) > F.col("_known"))
-    changed = latest.join(known, "doc_appid", "left").where(newer).select("appid", "doc_appid", "game_json", *ASKED, part.alias("part"))
+    changed = first_per_key(returned_games(responses, carry=ASKED), ["doc_appid"], [F.desc(c) for c in ASKED])
+    if versions:
+        known = _read_parts(spark, folder, "sources", versions).select(F.col("steam_appid").alias("doc_appid"), F.struct(*ASKED).alias("_known"))
+        newer = F.col("_known").isNull() | (F.struct(*ASKED) > F.col("_known"))
+        changed = changed.join(known, "doc_appid", "left").where(newer)
+    # each document is parsed here, once for all tables
+    changed = computed_once(prune_documents(changed.withColumn("part", part), carry=["doc_appid", *ASKED, "part"]))
 
     version = max(committed_runs(spark, os.path.join(folder, "parts")), default=-1) + 1
     changes = os.path.join(folder, "changes")
     write_run(changed, changes, version)
-    changed = spark.read.schema(DOCUMENTS).parquet(os.path.join(changes, f"run={version}"))
+    changed = spark.read.schema(changed.schema).parquet(os.path.join(changes, f"run={version}"))
     counts = {r["part"]: r["count"] for r in changed.groupBy("part").count().collect()}
     if versions and not counts:
         return 0
@@ -91,26 +98,30 @@ def refresh_game_tables(responses: DataFrame, folder: str, parts: int = PARTS) -
     replaced = changed.select(F.col("doc_appid").alias("steam_appid"))
 
     def write(name: str, rows: DataFrame) -> None:
-        kept = game_table(spark, folder, name, parts=list(counts)).join(replaced, "steam_appid", "left_anti").select(*rows.columns)
+        if versions:
+            stored = _read_parts(spark, folder, name, {p: versions[p] for p in counts})
+            rows = stored.join(replaced, "steam_appid", "left_anti").select(*rows.columns).unionByName(rows)
         home = F.pmod(F.xxhash64("steam_appid"), F.lit(len(versions) or parts)).cast("int")
-        current = kept.unionByName(rows).withColumn("part", home).hint("rebalance", "part")
+        current = rows.withColumn("part", home).hint("rebalance", "part")
         current.write.mode("overwrite").partitionBy("part").parquet(os.path.join(folder, f"version={version}", name))
 
     run_concurrently({name: (lambda name=name, rows=rows: write(name, rows)) for name, rows in _tables_of(changed).items()})
     listed = {p: version for p in range(parts)} if not versions else versions | {p: version for p in counts}
-    write_run(spark.createDataFrame(list(listed.items()), "part int, version int").coalesce(1), os.path.join(folder, "parts"), version)
+    write_run(spark.createDataFrame(list(listed.items()), PART_LIST).coalesce(1), os.path.join(folder, "parts"), version)
     return sum(counts.values())
 
 
 def changed_games(spark: SparkSession, folder: str, since: int = 0) -> DataFrame:
     """Every game of the tables, with what happened to it since version ``since``: 'added', 'updated' or 'kept'."""
+    versions = _versions(spark, folder)
+    table = lambda name: _read_parts(spark, folder, name, versions)
     before = game_table(spark, folder, "sources", since).select("steam_appid", F.col("response_id").alias("_before"))
     change = F.when(F.col("_before").isNull(), "added").when(F.col("_before") != F.col("response_id"), "updated").otherwise("kept")
-    current = game_table(spark, folder, "sources").join(before, "steam_appid", "left").select("steam_appid", change.alias("change"), "response_id")
-    rows = lambda name, count: game_table(spark, folder, name).groupBy("steam_appid").agg(F.count(F.lit(1)).alias(count))
+    current = table("sources").join(before, "steam_appid", "left").select("steam_appid", change.alias("change"), "response_id")
+    rows = lambda name, count: table(name).groupBy("steam_appid").agg(F.count(F.lit(1)).alias(count))
     return (
-        current.join(game_table(spark, folder, "overall_info").select("steam_appid", "name", "release_date"), "steam_appid")
-        .join(game_table(spark, folder, "pricing_info").select("steam_appid", "currency", "final_price"), "steam_appid")
+        current.join(table("overall_info").select("steam_appid", "name", "release_date"), "steam_appid")
+        .join(table("pricing_info").select("steam_appid", "currency", "final_price"), "steam_appid")
         .join(rows("gametype_info", "category_rows"), "steam_appid", "left")
         .join(rows("language_info", "language_rows"), "steam_appid", "left")
         .fillna(0, ["category_rows", "language_rows"])

@@ -56,6 +56,28 @@ def test_refreshed_tables_equal_a_full_build(spark, tmp_path):
     assert refresh.refresh_game_tables(frame(LATER), kept) == 0 and stored(kept) == after
 
 
+def test_documents_are_parsed_once_for_all_tables(spark, tmp_path, monkeypatch):
+    folder, plans, tables_of = str(tmp_path / "tables"), [], refresh._tables_of
+
+    def recorded(documents):
+        made = tables_of(documents)
+        plans.extend(rows._jdf.queryExecution().optimizedPlan().toString() for rows in made.values())
+        return made
+
+    monkeypatch.setattr(refresh, "_tables_of", recorded)
+    odd = answer(201, 5, 9, None, categories=None, genres="none", developers="bare", supported_languages="", release_date=3)
+    no_game = (202, 6, 1, 200, START, START, None)
+    for rows in (FIRST, [odd, odd, no_game]):
+        refresh.refresh_game_tables(spark.createDataFrame(rows, DETAIL_RESPONSES), folder, parts=4)
+    assert len(plans) == 2 * len(refresh.TABLES) and not any("from_json" in plan for plan in plans)
+    row = lambda name: [r[1:] for r in refresh.game_table(spark, folder, name).where("steam_appid = 5").collect()]
+    assert row("sources") == [(START + dt.timedelta(hours=9), 201)]
+    assert row("overall_info") == [("game", "N/A", None, False, "N/A", "N/A", "N/A")]
+    assert (row("pricing_info"), row("content_info")) == ([(False, "N/A", 0, None, None)], [(None, None, None)])
+    assert row("gametype_info") == row("language_info") == []
+    assert refresh.game_table(spark, folder, "sources").count() == 39
+
+
 def test_a_stopped_refresh_leaves_the_tables_and_is_redone(spark, tmp_path, monkeypatch):
     folder = str(tmp_path / "tables")
     refresh.refresh_game_tables(spark.createDataFrame(FIRST, DETAIL_RESPONSES), folder, parts=4)
